@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The event-time format the web servers write, read in the session zone (UTC).
+#: The event-time format the web servers write. Their clocks run on UTC, so the
+#: text is read with an explicit 'Z' offset, whatever the session time zone.
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_EVENT_TIME_UTC_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 #: The same format as a whole-string pattern; ``\z`` so a trailing newline never matches.
 _EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -56,8 +58,12 @@ def line_reject_reason(fields: Column) -> Column:
 
 def event_time(text: Column) -> Column:
     """Strict 'yyyy-MM-dd HH:mm:ss' in UTC; null for any other shape or an impossible date."""
-    return F.when(text.rlike(_EVENT_TIME_SHAPE),
-                  F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)))
+    return F.when(text.rlike(_EVENT_TIME_SHAPE), utc_time(text))
+
+
+def utc_time(text: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' text read as a UTC wall-clock time; null when impossible."""
+    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(_EVENT_TIME_UTC_FORMAT))
 
 
 def is_payment(url: Column, prefix: str = PAY_PREFIX) -> Column:

@@ -44,3 +44,13 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def table_stream_path(folder: str, name: str) -> str:
+    """A path that a streaming file source accepts for one stored table.
+
+    The streaming file source needs a folder or a glob, so a single-file table is
+    named by a glob that matches exactly that file.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return f"{path[:-1]}[{path[-1]}]"
