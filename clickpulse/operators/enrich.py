@@ -1,10 +1,12 @@
 """Enrichment joins: events against the lookup stores and the vendor range table.
 
 Lookups are many-to-one: every lookup table holds one row per key, so a join
-never multiplies events. A lookup side is broadcast only after its row count
-has been checked against a limit; beyond it the join falls back to a shuffle
-join, where adaptive execution splits skewed keys (one gateway address carries
-a large share of all events).
+never multiplies events. The lookup stores carry no broadcast hint: Spark
+broadcasts a side when its size statistics (planning time) or its measured
+shuffle size (adaptive execution) are under the broadcast thresholds, and
+otherwise runs a sort-merge join, where adaptive execution splits skewed keys
+(one gateway address carries a large share of all events). The range segments
+come from the vendor's fixed-size table and are broadcast after a row count.
 """
 
 from __future__ import annotations
@@ -33,27 +35,23 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     return F.broadcast(lookup) if rows <= max_rows else lookup
 
 
-def geo_exact_join(events: DataFrame, geo_table: DataFrame,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def geo_exact_join(events: DataFrame, geo_table: DataFrame) -> DataFrame:
     """Each accepted event with the city and position of its address (exact text match)."""
-    geo = broadcast_if_small(geo_table.select("ip", "city", "lng", "lat", "valid"),
-                             max_broadcast_rows)
+    geo = geo_table.select("ip", "city", "lng", "lat", "valid")
     return events.select(*RECORD_KEY, "ip", "ts").join(geo, "ip", "left").select(
         *RECORD_KEY, "ip", "ts", "city", "lng", "lat", "valid")
 
 
-def priced_payments(payments: DataFrame, price_table: DataFrame,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def priced_payments(payments: DataFrame, price_table: DataFrame) -> DataFrame:
     """Each payment with the current price of its goods id (exact text), null when unknown."""
-    prices = broadcast_if_small(price_table.select("goods_id", "price"), max_broadcast_rows)
+    prices = price_table.select("goods_id", "price")
     return payments.select(*RECORD_KEY, "goods_id").join(prices, "goods_id", "left").select(
         *RECORD_KEY, "goods_id", "price")
 
 
-def events_with_sex(events: DataFrame, user_table: DataFrame,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def events_with_sex(events: DataFrame, user_table: DataFrame) -> DataFrame:
     """Each accepted event with its user's sex bucket; null for unknown users."""
-    users = broadcast_if_small(user_table.select("user_id", "sex"), max_broadcast_rows)
+    users = user_table.select("user_id", "sex")
     return events.select(*RECORD_KEY, "user_id").join(users, "user_id", "left").select(
         *RECORD_KEY, "user_id", "sex")
 
@@ -203,10 +201,13 @@ def store_versions(writes: DataFrame, key: str, values: list[str]) -> DataFrame:
         *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str,
-               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join each event to the version of its key in force at ``events[at]``."""
-    v = broadcast_if_small(versions, max_broadcast_rows).alias("_v")
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
+    """Left-join each event to the version of its key in force at ``events[at]``.
+
+    An equi-join on the key with a range condition on the time, so it plans as
+    a hash or sort-merge join, never a nested loop.
+    """
+    v = versions.alias("_v")
     e = events.alias("_e")
     cond = ((F.col(f"_e.{key}") == F.col(f"_v.{key}"))
             & (F.col("_v.valid_from") <= F.col(f"_e.{at}"))

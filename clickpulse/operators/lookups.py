@@ -79,9 +79,13 @@ DECODED_COLUMNS = ["fetch_id", "ip", "parsed", "status", "city_raw", "city", "pr
                    "city_code", "lng", "lat"]
 
 
+def _is_usable():
+    """An answer can place an address: HTTP 200, a JSON object and a city."""
+    return (F.col("http_status") == 200) & F.col("parsed") & F.col("city").isNotNull()
+
+
 def _usable(decoded: DataFrame) -> DataFrame:
-    return decoded.filter((F.col("http_status") == 200) & F.col("parsed")
-                          & F.col("city").isNotNull())
+    return decoded.filter(_is_usable())
 
 
 def load_geo_table(geo_responses: DataFrame) -> DataFrame:
@@ -90,9 +94,15 @@ def load_geo_table(geo_responses: DataFrame) -> DataFrame:
     Usable means HTTP 200, a JSON object and a city; later failures never erase
     a usable answer. ``valid`` says whether the position fits the map.
     """
-    usable = _usable(decode_geo_responses(geo_responses))
-    latest = _latest(usable, "ip", F.struct("fetched_at", "fetch_id"),
-                     ["city", "lng", "lat", "fetch_id"])
+    decoded = decode_geo_responses(geo_responses)
+    # The usability test rides in the ordering (max_by skips null orderings) rather
+    # than in a filter, which the optimizer would push below the decoding and so
+    # parse every body twice.
+    order = F.when(_is_usable(), F.struct("fetched_at", "fetch_id"))
+    latest = (decoded.groupBy("ip")
+              .agg(F.max_by(F.struct("city", "lng", "lat", "fetch_id"), order).alias("_w"))
+              .filter(F.col("_w").isNotNull())
+              .select("ip", "_w.*"))
     return latest.select(
         "ip", "city", "lng", "lat",
         G.valid_position(F.col("lng"), F.col("lat")).alias("valid"),

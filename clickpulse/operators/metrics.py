@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import loglines as L
 from clickpulse.functions.buckets import FEMALE, MALE
-from clickpulse.operators.enrich import BROADCAST_MAX_ROWS, broadcast_if_small
 from clickpulse.sources.topics import RECORD_KEY
 
 # Fan-out kinds: raw lookup keys, and metrics already resolved at arrival time.
@@ -44,14 +43,6 @@ class Lookups:
     price_table: DataFrame
     user_table: DataFrame
 
-    def checked(self, max_rows: int = BROADCAST_MAX_ROWS) -> "Lookups":
-        """The same tables, each hinted for broadcast when its size allows."""
-        return Lookups(
-            broadcast_if_small(self.geo_table.select("ip", "city", "lng", "lat", "valid"),
-                               max_rows),
-            broadcast_if_small(self.price_table.select("goods_id", "price"), max_rows),
-            broadcast_if_small(self.user_table.select("user_id", "sex"), max_rows))
-
 
 def _contribution(kind: str, key: Column, delta: Column, ts: Column | None = None) -> Column:
     return F.struct(F.lit(kind).alias("kind"), key.alias("key"),
@@ -150,21 +141,80 @@ def both_sexes(counts: DataFrame) -> DataFrame:
         "sex", F.coalesce("events", F.lit(0).cast("bigint")).alias("events"))
 
 
+def lookup_index(lookups: Lookups) -> DataFrame:
+    """All three lookups as one table keyed by (kind, key).
+
+    Each row says which metric a key feeds, under which metric key, with which
+    weight (1 per event, or the unit price) and, for addresses, which position.
+    Resolving every kind of partial through one join keeps the totals a single
+    plan: the partials are computed once and joined once.
+    """
+    none = F.lit(None).cast("double")
+    geo = lookups.geo_table.filter(F.col("city").isNotNull()).select(
+        F.lit(BY_IP).alias("kind"), F.col("ip").alias("key"), F.lit(CITY).alias("metric"),
+        F.col("city").alias("metric_key"), F.lit(1).cast("bigint").alias("weight"),
+        "lng", "lat", F.col("valid"))
+    prices = lookups.price_table.filter(F.col("price").isNotNull()).select(
+        F.lit(BY_GOODS).alias("kind"), F.col("goods_id").alias("key"),
+        F.lit(AMOUNT).alias("metric"), F.lit("").alias("metric_key"),
+        F.col("price").cast("bigint").alias("weight"), none.alias("lng"), none.alias("lat"),
+        F.lit(False).alias("valid"))
+    users = lookups.user_table.filter(F.col("sex").isNotNull()).select(
+        F.lit(BY_USER).alias("kind"), F.col("user_id").alias("key"),
+        F.lit(SEX).alias("metric"), F.col("sex").alias("metric_key"),
+        F.lit(1).cast("bigint").alias("weight"), none.alias("lng"), none.alias("lat"),
+        F.lit(False).alias("valid"))
+    return geo.unionByName(prices).unionByName(users)
+
+
+#: Kinds that are metric keys already and need no lookup.
+_SELF_RESOLVED = {BY_KEYWORD: KEYWORD, RESOLVED_AMOUNT: AMOUNT, RESOLVED_SEX: SEX}
+
+
+def resolve_partials(partials: DataFrame, index: DataFrame,
+                     group_by: list[str] | None = None) -> DataFrame:
+    """Per-key partials turned into metric contributions (group_by..., metric, key, value, _pos).
+
+    Partials whose key has no lookup row are dropped here: they are the misses.
+    """
+    keep = group_by or []
+    joined = partials.join(index, ["kind", "key"], "left")
+    own = F.lit(None).cast("string")
+    for kind, metric in _SELF_RESOLVED.items():
+        own = F.when(F.col("kind") == kind, F.lit(metric)).otherwise(own)
+    metric = F.coalesce(F.col("metric"), own)
+    metric_key = F.coalesce(F.col("metric_key"), F.when(own.isNotNull(), F.col("key")))
+    weight = F.coalesce(F.col("weight"), F.lit(1).cast("bigint"))
+    pos = _position(F.coalesce(F.col("valid"), F.lit(False)), F.col("last_ts"),
+                    F.col("lng"), F.col("lat"))
+    return joined.select(*keep, metric.alias("metric"), metric_key.alias("key"),
+                         (F.col("events") * weight).alias("value"), pos.alias("_pos")
+                         ).filter(F.col("metric").isNotNull())
+
+
+def fold_contributions(resolved: DataFrame, group_by: list[str] | None = None) -> DataFrame:
+    """Sum resolved contributions per (group_by..., metric, key), keeping the last position."""
+    keep = group_by or []
+    folded = resolved.groupBy(*keep, "metric", "key").agg(
+        F.sum("value").alias("value"), F.max("_pos").alias("_pos"))
+    return folded.select(*keep, "metric", "key", "value",
+                         F.col("_pos.lng").alias("lng"), F.col("_pos.lat").alias("lat"))
+
+
+def _always_present(spark) -> DataFrame:
+    """Zero contributions that make 'amount' and both 'sex' rows exist on any input."""
+    rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(k).alias("key"))
+                     for m, k in ((AMOUNT, ""), (SEX, MALE), (SEX, FEMALE))])
+    return spark.range(1).select(F.inline(rows)).select(
+        "metric", "key", F.lit(0).cast("bigint").alias("value"),
+        F.lit(None).cast("struct<has_ts:boolean,ts:timestamp,lng:double,lat:double>")
+        .alias("_pos"))
+
+
 def totals_table(partials: DataFrame, lookups: Lookups) -> DataFrame:
-    """The four totals as (metric, key, value, lng, lat) rows from raw per-key partials."""
-    cities = city_totals(partials, lookups.geo_table).select(
-        F.lit(CITY).alias("metric"), F.col("city").alias("key"),
-        F.col("events").alias("value"), "lng", "lat")
-    amount = amount_totals(partials, lookups.price_table).select(
-        F.lit(AMOUNT).alias("metric"), F.lit("").alias("key"),
-        F.col("amount").alias("value"), *_no_position())
-    sexes = both_sexes(sex_totals(partials, lookups.user_table)).select(
-        F.lit(SEX).alias("metric"), F.col("sex").alias("key"),
-        F.col("events").alias("value"), *_no_position())
-    keywords = keyword_totals(partials).select(
-        F.lit(KEYWORD).alias("metric"), F.col("keyword").alias("key"),
-        F.col("searches").alias("value"), *_no_position())
-    return cities.unionByName(amount).unionByName(sexes).unionByName(keywords)
+    """The four totals as (metric, key, value, lng, lat) rows from per-key partials."""
+    resolved = resolve_partials(partials, lookup_index(lookups))
+    return fold_contributions(resolved.unionByName(_always_present(partials.sparkSession)))
 
 
 def _no_position() -> list[Column]:
@@ -173,33 +223,37 @@ def _no_position() -> list[Column]:
 
 def all_metrics(events: DataFrame, lookups: Lookups) -> DataFrame:
     """All four running totals of a set of accepted events, in one consistent table."""
-    return totals_table(key_partials(events), lookups.checked())
+    return totals_table(key_partials(events), lookups)
 
 
-def lookup_misses(events: DataFrame, lookups: Lookups) -> DataFrame:
-    """Lookup keys that left events uncounted: addresses, goods ids and user ids."""
-    partials = key_partials(events)
-    checked = lookups.checked()
+#: Metric fed by each looked-up kind of key.
+LOOKED_UP = {BY_IP: CITY, BY_GOODS: AMOUNT, BY_USER: SEX}
 
-    def missed(kind: str, metric: str, table: DataFrame, key: str, value: str) -> DataFrame:
-        rows = partials.filter(F.col("kind") == kind).select(
-            F.col("key").alias(key), "events")
-        hits = table.filter(F.col(value).isNotNull()).select(key)
-        return rows.join(hits, key, "left_anti").select(
-            F.lit(metric).alias("metric"), F.col(key).alias("lookup_key"), "events")
 
-    return (missed(BY_IP, CITY, checked.geo_table, "ip", "city")
-            .unionByName(missed(BY_GOODS, AMOUNT, checked.price_table, "goods_id", "price"))
-            .unionByName(missed(BY_USER, SEX, checked.user_table, "user_id", "sex")))
+def misses_of_partials(partials: DataFrame, lookups: Lookups) -> DataFrame:
+    """Looked-up keys with events but no usable lookup row, per metric."""
+    wanted = partials.filter(F.col("kind").isin(*LOOKED_UP))
+    missing = wanted.join(lookup_index(lookups).select("kind", "key"), ["kind", "key"],
+                          "left_anti")
+    metric = F.lit(None).cast("string")
+    for kind, name in LOOKED_UP.items():
+        metric = F.when(F.col("kind") == kind, F.lit(name)).otherwise(metric)
+    return missing.select(metric.alias("metric"), F.col("key").alias("lookup_key"), "events")
+
+
+def lookup_misses(events: DataFrame, lookups: Lookups) -> DataFrame:
+    """Lookup keys that left events uncounted: addresses, goods ids and user ids."""
+    return misses_of_partials(key_partials(events), lookups)
 
 
 def metric_fan_out(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Per accepted event, one contribution row for each metric it feeds.
 
     Unlike :func:`all_metrics` this keeps one row per event, so it joins each
-    event with the (broadcast-checked) lookups before fanning out.
+    event with the lookups before fanning out; Spark broadcasts a lookup side
+    when its size statistics are under the broadcast threshold.
     """
-    checked = lookups.checked()
+    checked = lookups
     url = F.col("url")
     geo = checked.geo_table.withColumnRenamed("lng", "_lng").withColumnRenamed("lat", "_lat")
     enriched = (events.join(geo, "ip", "left")

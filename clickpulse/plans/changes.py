@@ -44,20 +44,9 @@ def interval_metric_changes(events: DataFrame, lookups: M.Lookups,
     keyed = events.withColumn("interval_start", interval_start(F.col("kafka_ts"), seconds))
     by = ["interval_start"]
     partials = M.key_partials(keyed, group_by=by)
-    checked = lookups.checked()
-    cities = M.city_totals(partials, checked.geo_table, by).select(
-        *by, F.lit(M.CITY).alias("metric"), F.col("city").alias("key"),
-        F.col("events").alias("delta"))
-    amount = M.amount_totals(partials, checked.price_table, by).select(
-        *by, F.lit(M.AMOUNT).alias("metric"), F.lit("").alias("key"),
-        F.col("amount").alias("delta"))
-    sexes = M.sex_totals(partials, checked.user_table, by).select(
-        *by, F.lit(M.SEX).alias("metric"), F.col("sex").alias("key"),
-        F.col("events").alias("delta"))
-    keywords = M.keyword_totals(partials, by).select(
-        *by, F.lit(M.KEYWORD).alias("metric"), F.col("keyword").alias("key"),
-        F.col("searches").alias("delta"))
-    deltas = cities.unionByName(amount).unionByName(sexes).unionByName(keywords)
+    resolved = M.resolve_partials(partials, M.lookup_index(lookups), by)
+    deltas = M.fold_contributions(resolved, by).select(
+        *by, "metric", "key", F.col("value").alias("delta"))
     history = Window.partitionBy("metric", "key").orderBy("interval_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return deltas.select("interval_start", "metric", "key", "delta",

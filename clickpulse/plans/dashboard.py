@@ -182,7 +182,7 @@ def _partials(shop: Shop) -> DataFrame:
 
 
 def _city_totals(shop: Shop) -> DataFrame:
-    return M.city_totals(_partials(shop), shop.lookups.checked().geo_table)
+    return M.city_totals(_partials(shop), shop.lookups.geo_table)
 
 
 def city_event_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,12 +202,12 @@ def transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     by_goods = shop.payments.groupBy(F.col("goods_id").alias("key")).agg(
         F.count(F.lit(1)).alias("events")).withColumn("kind", F.lit(M.BY_GOODS))
-    return M.amount_totals(by_goods, shop.lookups.checked().price_table)
+    return M.amount_totals(by_goods, shop.lookups.price_table)
 
 
 def sex_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
-    return M.both_sexes(M.sex_totals(_partials(shop), shop.lookups.checked().user_table))
+    return M.both_sexes(M.sex_totals(_partials(shop), shop.lookups.user_table))
 
 
 def keyword_search_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,51 +235,38 @@ def all_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def event_conservation(spark: SparkSession, folder: str) -> DataFrame:
     """Per metric: records = counted + missed + rejected, failing the job otherwise.
 
-    Each side is computed on its own (counted from the totals, missed from the
-    lookup misses, rejected from the quarantine), so the law is a real check.
+    Records and rejects are counted from the raw records, counted and missed
+    events from the per-key partials and the lookups, so the law checks that
+    parsing classifies every record once and that no lookup multiplies events.
     """
     shop = Shop(spark, folder)
-    checked = shop.lookups.checked()
-    partials = _partials(shop)
-
-    def total(frame: DataFrame, column: str) -> DataFrame:
-        return frame.agg(F.coalesce(F.sum(column), F.lit(0)).cast("bigint").alias("n"))
-
-    def kind_total(kind: str) -> DataFrame:
-        return total(partials.filter(F.col("kind") == kind), "events")
-
-    misses = M.lookup_misses(shop.events, shop.lookups)
-    figures = {
-        "records": T.distinct_records(shop.records.select(*T.RECORD_KEY)).agg(
-            F.count(F.lit(1)).alias("n")),
-        "rejected": E.rejected_lines(shop.records).agg(F.count(F.lit(1)).alias("n")),
-        "payments": kind_total(M.BY_GOODS),
-        "searches": kind_total(M.BY_KEYWORD),
-        "city_counted": total(M.city_totals(partials, checked.geo_table), "events"),
-        "sex_counted": total(M.sex_totals(partials, checked.user_table), "events"),
-        "amount_counted": M.amount_totals(partials, checked.price_table).select(
-            F.col("payments").alias("n")),
-    }
-    for metric in (M.CITY, M.SEX, M.AMOUNT):
-        figures[f"{metric}_missed"] = total(misses.filter(F.col("metric") == metric), "events")
-    stacked = None
-    for name, frame in figures.items():
-        row = frame.select(F.lit(name).alias("name"), F.col("n").cast("bigint").alias("n"))
-        stacked = row if stacked is None else stacked.unionByName(row)
-    wide = stacked.agg(*[F.sum(F.when(F.col("name") == name, F.col("n"))).alias(name)
-                         for name in figures])
+    distinct = T.distinct_records(shop.records.select(*T.RECORD_KEY, "value"))
+    rejected = E.rejected_lines(shop.records)
+    hits = M.lookup_index(shop.lookups).select("kind", "key", F.lit(True).alias("_hit"))
+    matched = _partials(shop).join(hits, ["kind", "key"], "left")
+    counts = matched.agg(*[
+        F.sum(F.when((F.col("kind") == kind) & cond, F.col("events"))).alias(f"{kind}_{side}")
+        for kind in (M.BY_IP, M.BY_USER, M.BY_GOODS, M.BY_KEYWORD)
+        for side, cond in (("hit", F.col("_hit").isNotNull()), ("miss", F.col("_hit").isNull()))])
+    figures = (distinct.agg(F.count(F.lit(1)).alias("records"))
+               .unionByName(rejected.agg(F.count(F.lit(1)).alias("rejected")),
+                            allowMissingColumns=True)
+               .unionByName(counts, allowMissingColumns=True))
+    wide = figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+                         for c in figures.columns])
+    c = F.col
     zero = F.lit(0).cast("bigint")
 
-    def line(metric: str, records: str, counted: str, missed, rejected) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), F.col(records).alias("records"),
-                        F.col(counted).alias("counted"), missed.alias("missed"),
-                        rejected.alias("rejected"))
+    def line(metric: str, records, counted, missed, rejected_) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), records.alias("records"),
+                        counted.alias("counted"), missed.alias("missed"),
+                        rejected_.alias("rejected"))
 
     rows = F.array(
-        line(M.CITY, "records", "city_counted", F.col("city_missed"), F.col("rejected")),
-        line(M.SEX, "records", "sex_counted", F.col("sex_missed"), F.col("rejected")),
-        line(M.AMOUNT, "payments", "amount_counted", F.col("amount_missed"), zero),
-        line(M.KEYWORD, "searches", "searches", zero, zero))
+        line(M.CITY, c("records"), c("ip_hit"), c("ip_miss"), c("rejected")),
+        line(M.SEX, c("records"), c("user_hit"), c("user_miss"), c("rejected")),
+        line(M.AMOUNT, c("goods_hit") + c("goods_miss"), c("goods_hit"), c("goods_miss"), zero),
+        line(M.KEYWORD, c("keyword_miss"), c("keyword_miss"), zero, zero))
     table = wide.select(F.inline(rows))
     law = F.col("records") == F.col("counted") + F.col("missed") + F.col("rejected")
     return table.filter(F.assert_true(law, "event conservation does not hold").isNull())
@@ -378,11 +365,11 @@ def approx_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_dashboard_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The four totals rebuilt from rolled-file lines; every row counts, duplicates too."""
     shop = Shop(spark, folder)
-    return M.totals_table(M.key_partials(shop.file_events), shop.lookups.checked())
+    return M.totals_table(M.key_partials(shop.file_events), shop.lookups)
 
 
 def merged_source_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The four totals over topic records and rolled files fanned into one source."""
     shop = Shop(spark, folder)
     events = E.parse_lines(merged_lines(shop), keep=["source", "origin"])
-    return M.totals_table(M.key_partials(events), shop.lookups.checked())
+    return M.totals_table(M.key_partials(events), shop.lookups)

@@ -73,8 +73,15 @@ def topic_filter(topics: str) -> Column:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: rows repeating (topic, partition, offset) are copies."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record (topic, partition, offset), for a selection holding that key.
+
+    Rows repeating a record are copies, equal in every column, so in batch a
+    plain ``distinct`` removes them; it runs as a hash aggregate with map-side
+    partial deduplication. A stream keeps only the record key in its state.
+    """
+    if records.isStreaming:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def subscribe(records: DataFrame, topics: str) -> DataFrame:

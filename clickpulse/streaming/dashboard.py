@@ -100,23 +100,10 @@ class DashboardStream:
     def totals(self, state: DataFrame, lookups: M.Lookups) -> DataFrame:
         if not self.live:
             return M.totals_table(state, lookups)
-        checked = lookups.checked()
-        cities = M.city_totals(state, checked.geo_table).select(
-            F.lit(M.CITY).alias("metric"), F.col("city").alias("key"),
-            F.col("events").alias("value"), "lng", "lat")
-        none = F.lit(None).cast("double")
-        amount = state.filter(F.col("kind") == M.RESOLVED_AMOUNT).agg(
-            F.coalesce(F.sum("events"), F.lit(0).cast("bigint")).alias("value")).select(
-            F.lit(M.AMOUNT).alias("metric"), F.lit("").alias("key"), "value",
-            none.alias("lng"), none.alias("lat"))
-        sexes = M.both_sexes(state.filter(F.col("kind") == M.RESOLVED_SEX).select(
-            F.col("key").alias("sex"), "events")).select(
-            F.lit(M.SEX).alias("metric"), F.col("sex").alias("key"),
-            F.col("events").alias("value"), none.alias("lng"), none.alias("lat"))
-        keywords = M.keyword_totals(state).select(
-            F.lit(M.KEYWORD).alias("metric"), F.col("keyword").alias("key"),
-            F.col("searches").alias("value"), none.alias("lng"), none.alias("lat"))
-        return cities.unionByName(amount).unionByName(sexes).unionByName(keywords)
+        # amount and sex partials were resolved at arrival; only addresses remain
+        geo_only = M.Lookups(lookups.geo_table, lookups.price_table.limit(0),
+                             lookups.user_table.limit(0))
+        return M.totals_table(state, geo_only)
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of distinct records into the committed outputs."""
@@ -130,7 +117,7 @@ class DashboardStream:
             lookups = self.lookups()
             self.store.write("totals", self.totals(state, lookups), batch_id)
             if not self.live:
-                self.store.write("misses", _misses_from_state(state, lookups), batch_id)
+                self.store.write("misses", M.misses_of_partials(state, lookups), batch_id)
             self.store.commit(batch_id)
         finally:
             batch.unpersist()
@@ -155,19 +142,6 @@ class DashboardStream:
         return self.store.latest("totals", M.TOTALS_SCHEMA)
 
 
-def _misses_from_state(state: DataFrame, lookups: M.Lookups) -> DataFrame:
-    """Lookup misses of the running state: keys with events but no usable lookup row."""
-    def missed(kind: str, metric: str, table: DataFrame, key: str, value: str) -> DataFrame:
-        hits = table.filter(F.col(value).isNotNull()).select(F.col(key).alias("key"))
-        return (state.filter(F.col("kind") == kind).join(hits, "key", "left_anti")
-                .select(F.lit(metric).alias("metric"), F.col("key").alias("lookup_key"),
-                        "events"))
-    checked = lookups.checked()
-    return (missed(M.BY_IP, M.CITY, checked.geo_table, "ip", "city")
-            .unionByName(missed(M.BY_GOODS, M.AMOUNT, checked.price_table, "goods_id", "price"))
-            .unionByName(missed(M.BY_USER, M.SEX, checked.user_table, "user_id", "sex")))
-
-
 def run_to_completion(spark: SparkSession, records_path: str, tables: str, output: str,
                       checkpoint: str, live: bool = False,
                       max_files_per_trigger: int | None = None,
