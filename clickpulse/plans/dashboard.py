@@ -281,7 +281,7 @@ def feed_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
         "rank", F.col("events").cast("string").alias("value"), F.col("city").alias("content"))
 
 
-def _map_markers(cities: DataFrame) -> DataFrame:
+def map_markers(cities: DataFrame) -> DataFrame:
     placed = cities.filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
     ranked = R.rank_all(placed.select("city", "events", "lng", "lat"), "events", "city")
     one = F.lit(1).cast("int")
@@ -289,7 +289,7 @@ def _map_markers(cities: DataFrame) -> DataFrame:
 
 
 def feed_city_map(spark: SparkSession, folder: str) -> DataFrame:
-    return _map_markers(city_counts_with_positions(spark, folder))
+    return map_markers(city_counts_with_positions(spark, folder))
 
 
 def feed_transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,14 +297,14 @@ def feed_transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("").alias("name"), F.col("amount").alias("value"))
 
 
-def _sex_feed(counts: DataFrame) -> DataFrame:
+def sex_feed(counts: DataFrame) -> DataFrame:
     rank = F.when(F.col("sex") == MALE, 1).when(F.col("sex") == FEMALE, 2).cast("int")
     return M.both_sexes(counts).select(rank.alias("rank"), F.col("sex").alias("x"),
                                        F.col("events").alias("y"))
 
 
 def feed_sex_split(spark: SparkSession, folder: str) -> DataFrame:
-    return _sex_feed(sex_event_counts(spark, folder))
+    return sex_feed(sex_event_counts(spark, folder))
 
 
 def feed_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -334,7 +334,7 @@ def feed_city_ranking_by_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_city_map_by_range(spark: SparkSession, folder: str) -> DataFrame:
-    return _map_markers(_range_city_totals(Shop(spark, folder)))
+    return map_markers(_range_city_totals(Shop(spark, folder)))
 
 
 def feed_transaction_amount_live(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,7 +345,7 @@ def feed_transaction_amount_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_sex_split_live(spark: SparkSession, folder: str) -> DataFrame:
     sexed = events_with_sex_at_arrival(spark, folder).filter(F.col("sex").isNotNull())
-    return _sex_feed(sexed.groupBy("sex").agg(F.count(F.lit(1)).alias("events")))
+    return sex_feed(sexed.groupBy("sex").agg(F.count(F.lit(1)).alias("events")))
 
 
 def approx_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
