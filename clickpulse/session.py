@@ -12,8 +12,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings that every job relies on: UTC wall clock, ANSI semantics, adaptive
-#: execution with skew-join splitting, and the RocksDB state store for streams.
+#: execution with skew-join splitting, broadcast thresholds for lookup sides,
+#: and the RocksDB state store for streams.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",

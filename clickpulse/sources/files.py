@@ -79,3 +79,19 @@ def write_to_kafka(records: DataFrame, brokers: str, topic: str = DEFAULT_TOPIC)
      .option("kafka.acks", "1")
      .option("topic", topic)
      .save())
+
+
+#: Layout of the traffic seed list: one ``ip<TAB>city`` pair per line, no header.
+IP_LIST_SCHEMA = "ip STRING, city STRING"
+
+
+def read_ip_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read an ``ip<TAB>city`` list as a geo table without coordinates; blank lines are skipped.
+
+    City labels in the list carry no suffix, so they are used as they are.
+    """
+    rows = spark.read.schema(IP_LIST_SCHEMA).option("sep", "\t").csv(path)
+    return rows.filter(F.col("ip").isNotNull() & (F.trim(F.col("ip")) != "")).select(
+        "ip", "city",
+        F.lit(None).cast("double").alias("lng"), F.lit(None).cast("double").alias("lat"),
+        F.lit(False).alias("valid"))
