@@ -240,10 +240,15 @@ def event_conservation(spark: SparkSession, folder: str) -> DataFrame:
     parsing classifies every record once and that no lookup multiplies events.
     """
     shop = Shop(spark, folder)
-    distinct = T.distinct_records(shop.records.select(*T.RECORD_KEY, "value"))
-    rejected = E.rejected_lines(shop.records)
-    hits = M.lookup_index(shop.lookups).select("kind", "key", F.lit(True).alias("_hit"))
-    matched = _partials(shop).join(hits, ["kind", "key"], "left")
+    return conservation(shop.records, shop.lookups)
+
+
+def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
+    """The conservation table of a set of topic records; evaluating it fails if the law breaks."""
+    distinct = T.distinct_records(records.select(*T.RECORD_KEY, "value"))
+    rejected = E.rejected_lines(records)
+    hits = M.lookup_index(lookups).select("kind", "key", F.lit(True).alias("_hit"))
+    matched = M.key_partials(E.parse_log_lines(records)).join(hits, ["kind", "key"], "left")
     counts = matched.agg(*[
         F.sum(F.when((F.col("kind") == kind) & cond, F.col("events"))).alias(f"{kind}_{side}")
         for kind in (M.BY_IP, M.BY_USER, M.BY_GOODS, M.BY_KEYWORD)

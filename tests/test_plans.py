@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import re
 
 import pytest
@@ -12,9 +13,14 @@ from clickpulse.plans import dashboard as D
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython",
              "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
+def _is_job(fn) -> bool:
+    params = list(inspect.signature(fn).parameters)
+    return params[:2] == ["spark", "folder"]
+
+
 JOBS = [name for name in dir(D) if not name.startswith("_") and callable(getattr(D, name))
         and getattr(getattr(D, name), "__module__", "") == D.__name__
-        and name not in {"merged_lines", "map_markers", "sex_feed"}]
+        and _is_job(getattr(D, name))]
 
 
 def physical_plan(df) -> str:
