@@ -76,12 +76,15 @@ def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record (topic, partition, offset), for a selection holding that key.
 
     Rows repeating a record are copies, equal in every column, so in batch a
-    plain ``distinct`` removes them; it runs as a hash aggregate with map-side
-    partial deduplication. A stream keeps only the record key in its state.
+    hash ``distinct`` removes them. Copies are rare, so a map-side partial
+    deduplication would only cost time: the rows are hash-partitioned by the
+    record key first (the one shuffle the deduplication needs anyway) and
+    deduplicated after it, where the work spreads over all tasks. A stream keeps
+    only the record key in its state.
     """
     if records.isStreaming:
         return records.dropDuplicates(RECORD_KEY)
-    return records.distinct()
+    return records.repartition(*RECORD_KEY).distinct()
 
 
 def subscribe(records: DataFrame, topics: str) -> DataFrame:
