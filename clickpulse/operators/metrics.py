@@ -127,10 +127,6 @@ def sex_totals(partials: DataFrame, user_table: DataFrame,
     return known.groupBy(*keep, "sex").agg(F.sum("events").alias("events"))
 
 
-def keyword_totals(partials: DataFrame, group_by: list[str] | None = None) -> DataFrame:
-    keep = group_by or []
-    return partials.filter(F.col("kind") == BY_KEYWORD).select(
-        *keep, F.col("key").alias("keyword"), F.col("events").alias("searches"))
 
 
 def both_sexes(counts: DataFrame) -> DataFrame:
@@ -217,8 +213,6 @@ def totals_table(partials: DataFrame, lookups: Lookups) -> DataFrame:
     return fold_contributions(resolved.unionByName(_always_present(partials.sparkSession)))
 
 
-def _no_position() -> list[Column]:
-    return [F.lit(None).cast("double").alias("lng"), F.lit(None).cast("double").alias("lat")]
 
 
 def all_metrics(events: DataFrame, lookups: Lookups) -> DataFrame:
@@ -279,13 +273,3 @@ def metric_fan_out(events: DataFrame, lookups: Lookups) -> DataFrame:
     fanned = enriched.select(*RECORD_KEY, "ts", F.inline(F.filter(parts, lambda p: p.isNotNull())))
     return fanned.select(*RECORD_KEY, "metric", "key", "delta", "ts", "lng", "lat")
 
-
-def totals_from_contributions(contributions: DataFrame) -> DataFrame:
-    """Sum (metric, key, delta, ts, lng, lat) contributions into the totals table."""
-    pos = F.when(F.col("lng").isNotNull(), F.struct(
-        F.col("ts").isNotNull().alias("has_ts"), F.col("ts").alias("ts"),
-        F.col("lng").alias("lng"), F.col("lat").alias("lat")))
-    folded = contributions.groupBy("metric", "key").agg(
-        F.sum("delta").alias("value"), F.max(pos).alias("_pos"))
-    return folded.select("metric", "key", "value",
-                         F.col("_pos.lng").alias("lng"), F.col("_pos.lat").alias("lat"))

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from clickpulse.operators.enrich import broadcast_if_small
+
 #: The access-log topic the log shippers publish to.
 DEFAULT_TOPIC = "shop-access"
+#: Rolled files end lines with a newline only; a carriage return is part of the line.
+LINE_END = "\n"
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +19,10 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read by Spark's splittable text reader, so a large file spreads
     over many tasks; see :func:`number_lines` for how line numbers are kept.
+    Only a newline ends a line, so a carriage return before it stays in the text.
     """
-    raw = (spark.read.option("recursiveFileLookup", "true").text(folder)
+    raw = (spark.read.option("recursiveFileLookup", "true").option("lineSep", LINE_END)
+           .text(folder)
            .select(F.col("_metadata.file_path").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("block_start"),
                    F.col("value").alias("line")))
@@ -39,8 +45,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     splits = splits.withColumn(
         "_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    numbered = tagged.join(splits.select("file_name", "block_start", "_first_id", "_before"),
-                           ["file_name", "block_start"])
+    # one row per split: at most (bytes read / split size) rows, so it is broadcast
+    # after a bounded count instead of shuffling every line to meet it
+    offsets = broadcast_if_small(splits.select("file_name", "block_start", "_first_id",
+                                               "_before"))
+    numbered = tagged.join(offsets, ["file_name", "block_start"])
     return numbered.select(
         "file_name",
         (F.col("_row_id") - F.col("_first_id") + F.col("_before") + 1).cast("bigint")

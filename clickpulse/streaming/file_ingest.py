@@ -25,7 +25,8 @@ EVENTS_SCHEMA = ("file_name STRING, line_no BIGINT, host STRING, user_id STRING,
 def read_text_folder_stream(spark: SparkSession, folder: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw rolled files as a stream of (file_name, block_start, line) rows."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+              .option("lineSep", FS.LINE_END))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select(

@@ -96,14 +96,14 @@ def test_file_ingest_from_raw_files_numbers_lines(spark, tmp_path):
     landing = tmp_path / "landing" / "web-7"
     landing.mkdir(parents=True)
     # made-up log lines for the test
-    first = ["1\t10.0.0.1\t2024-03-01 00:00:01\t/pay/3", "", "bad line",
+    first = ["1\t10.0.0.1\t2024-03-01 00:00:01\t/pay/3\r", "", "bad line",
              "2\t10.0.0.2\t2024-03-01 00:00:02\t/search?keyword=x"]
     (landing / "access.log.2024-03-01").write_text("\n".join(first) + "\n")
     ingest = FileIngest(spark, str(tmp_path / "store"))
     stream = read_text_folder_stream(spark, str(tmp_path / "landing"))
     ingest.start(stream, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
     events = sorted((r["line_no"], r["host"], r["url"]) for r in ingest.events().collect())
-    assert events == [(1, "web-7", "/pay/3"), (4, "web-7", "/search?keyword=x")]
+    assert events == [(1, "web-7", "/pay/3\r"), (4, "web-7", "/search?keyword=x")]
     reasons = sorted((r["line_no"], r["reason"]) for r in ingest.quarantine().collect())
     assert reasons == [(2, "too_few_fields"), (3, "too_few_fields")]
     # a restart reads only new files
