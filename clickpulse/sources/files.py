@@ -36,9 +36,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     split is its monotonically increasing id minus the split's least id. A split
     starts after the lines of the earlier splits of the same file, whose counts
     come from a small per-split aggregate (one row per split, not per line).
-    The scan is cached so that both passes see the same ids.
+    The id is a function of the scan partition and the row's place in it, so the
+    two reads of the same files in this plan give every line the same id.
     """
-    tagged = raw.withColumn("_row_id", F.monotonically_increasing_id()).cache()
+    tagged = raw.withColumn("_row_id", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_name", "block_start").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(
