@@ -77,3 +77,30 @@ def approx_top_k(items: DataFrame, item: str, k: int, count_name: str,
     rows = sketch.select(F.inline("_top")).select(
         F.col("item").alias(item), F.col("count").cast("bigint").alias(count_name))
     return top_k(rows, count_name, item, k)
+
+
+def sketch_of(items: DataFrame, item: str, tracked: int = APPROX_TRACKED) -> DataFrame:
+    """One row holding a mergeable frequent-items sketch of ``item`` (column ``sketch``).
+
+    Its size is bounded by ``tracked``, however many distinct items there are, so a
+    stream can keep it as state instead of one counter per item.
+    """
+    return items.filter(F.col(item).isNotNull()).agg(
+        F.expr(f"approx_top_k_accumulate(`{item}`, {int(tracked)})").alias("sketch"))
+
+
+def merge_sketches(sketches: DataFrame, tracked: int = APPROX_TRACKED) -> DataFrame:
+    """Fold a few rows of sketches (column ``sketch``) into one sketch.
+
+    The rows are brought into one partition first: each sketch is bounded, and the
+    combining aggregate cannot serialize the partial state of an empty partition.
+    """
+    return sketches.coalesce(1).agg(
+        F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+
+
+def top_k_of_sketch(sketch: DataFrame, k: int, item: str, count_name: str) -> DataFrame:
+    """The ``k`` items with the greatest estimated counts in a sketch, ranked as :func:`top_k`."""
+    rows = sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(k)})"))).select(
+        F.col("item").alias(item), F.col("count").cast("bigint").alias(count_name))
+    return top_k(rows, count_name, item, k)

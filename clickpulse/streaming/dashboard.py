@@ -34,6 +34,7 @@ from clickpulse.operators import enrich as J
 from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
 from clickpulse.operators import metrics as M
+from clickpulse.operators import ranking as R
 from clickpulse.session import build_session, checkpoint_root
 from clickpulse.sources import tables as TB
 from clickpulse.sources import topics as T
@@ -97,6 +98,23 @@ class DashboardStream:
         return both.groupBy("kind", "key").agg(F.sum("events").alias("events"),
                                                F.max("last_ts").alias("last_ts"))
 
+    def running_sketch(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The previous batch's keyword sketch merged with this batch's searches.
+
+        Bounded state for the approximate hot-search ranking, whatever the
+        number of distinct keywords.
+        """
+        fresh = R.sketch_of(E.search_events(events).select("keyword"), "keyword")
+        parts = fresh
+        previous = self.store.last_committed(before=batch_id)
+        if previous is not None:
+            parts = self.store.read("search_sketch", previous).unionByName(fresh)
+        return R.merge_sketches(parts)
+
+    def current_hot_searches(self, k: int = R.TOP_KEYWORDS) -> DataFrame:
+        """Approximate top-k keywords of everything committed so far."""
+        return R.top_k_of_sketch(self.store.latest("search_sketch"), k, "keyword", "searches")
+
     def totals(self, state: DataFrame, lookups: M.Lookups) -> DataFrame:
         if not self.live:
             return M.totals_table(state, lookups)
@@ -118,6 +136,7 @@ class DashboardStream:
             self.store.write("totals", self.totals(state, lookups), batch_id)
             if not self.live:
                 self.store.write("misses", M.misses_of_partials(state, lookups), batch_id)
+            self.store.write("search_sketch", self.running_sketch(events, batch_id), batch_id)
             self.store.commit(batch_id)
         finally:
             batch.unpersist()

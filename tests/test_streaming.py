@@ -14,6 +14,7 @@ from clickpulse.streaming import dashboard as S
 from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream, \
     read_text_folder_stream
 from tests.compare import rows_of_spark
+from tests.test_ranking import check_bounds
 
 DAYS = [dt.datetime(2024, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 17)]
 
@@ -41,8 +42,12 @@ def test_split_and_restart_equal_batch(spark, small_dir, tmp_path):
     final = S.run_to_completion(spark, f"{landing}/*", small_dir, f"{out}/store",
                                 f"{out}/checkpoint", max_files_per_trigger=3)
     assert rows_of_spark(final) == rows_of_spark(D.all_metrics(spark, small_dir))
-    store = S.DashboardStream(spark, small_dir, f"{out}/store").store
-    assert store.last_committed() >= 5
+    job = S.DashboardStream(spark, small_dir, f"{out}/store")
+    assert job.store.last_committed() >= 5
+    hot = [(r["keyword"], r["searches"]) for r in job.current_hot_searches().collect()]
+    exact = {r["keyword"]: r["searches"]
+             for r in D.keyword_search_counts(spark, small_dir).collect()}
+    check_bounds(exact, hot, 7)
 
 
 def test_live_stream_equals_live_feeds(spark, small_dir, tmp_path):
@@ -65,10 +70,11 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
         "topic", "kafka_partition", "kafka_offset", "value", "kafka_ts").distinct()
     early = records.filter(F.col("kafka_ts") < DAYS[5])
     late = records.filter(F.col("kafka_ts") >= DAYS[5])
-    job.process_batch(early, 0)
-    job.process_batch(late, 1)
+    job.process_batch(early.filter(~F.col("value").contains(b"/sea")), 0)  # no searches
+    job.process_batch(early.filter(F.col("value").contains(b"/sea")), 1)
+    job.process_batch(late, 2)
     once = rows_of_spark(job.current_totals())
-    job.process_batch(late, 1)
+    job.process_batch(late, 2)
     assert rows_of_spark(job.current_totals()) == once
     assert once == rows_of_spark(D.all_metrics(spark, small_dir))
 
