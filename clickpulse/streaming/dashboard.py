@@ -40,7 +40,7 @@ from clickpulse.sources import tables as TB
 from clickpulse.sources import topics as T
 from clickpulse.streaming.snapshots import BatchStore
 
-#: The reference trigger: one micro-batch every 30 seconds of processing time.
+#: The default trigger: one micro-batch every 30 seconds of processing time.
 TRIGGER = "30 seconds"
 STATE_SCHEMA = "kind STRING, key STRING, events BIGINT, last_ts TIMESTAMP"
 
