@@ -197,7 +197,7 @@ def fold_contributions(resolved: DataFrame, group_by: list[str] | None = None) -
                          F.col("_pos.lng").alias("lng"), F.col("_pos.lat").alias("lat"))
 
 
-def _always_present(spark) -> DataFrame:
+def always_present(spark) -> DataFrame:
     """Zero contributions that make 'amount' and both 'sex' rows exist on any input."""
     rows = F.array(*[F.struct(F.lit(m).alias("metric"), F.lit(k).alias("key"))
                      for m, k in ((AMOUNT, ""), (SEX, MALE), (SEX, FEMALE))])
@@ -210,7 +210,7 @@ def _always_present(spark) -> DataFrame:
 def totals_table(partials: DataFrame, lookups: Lookups) -> DataFrame:
     """The four totals as (metric, key, value, lng, lat) rows from per-key partials."""
     resolved = resolve_partials(partials, lookup_index(lookups))
-    return fold_contributions(resolved.unionByName(_always_present(partials.sparkSession)))
+    return fold_contributions(resolved.unionByName(always_present(partials.sparkSession)))
 
 
 

@@ -19,6 +19,16 @@ loss or double counting.
 In the live variant, prices and sexes are looked up as the stores stood when
 each record arrived, before folding; later store writes never change totals
 already made. Addresses resolve through the current geo table in both.
+
+State size. With ``state="keys"`` (the default) the running state holds one row
+per looked-up key and every batch resolves all of it against the current lookup
+tables, so the totals always equal a batch run over the same tables, even after
+the tables change; each batch costs time in proportion to the number of distinct
+keys. With ``state="totals"`` each batch's partials are resolved once, against
+the lookups as they stand when the batch runs, and only the metric-level totals
+(cities, amount, sexes, keywords) and the missed keys are kept; a batch then
+costs time in proportion to its own keys, and a lookup change applies to later
+records only.
 """
 
 from __future__ import annotations
@@ -54,7 +64,10 @@ class DashboardStream:
     """
 
     def __init__(self, spark: SparkSession, tables: str, output: str, live: bool = False,
-                 topics: str | None = None):
+                 topics: str | None = None, state: str = "keys"):
+        if state not in ("keys", "totals"):
+            raise ValueError("state must be 'keys' or 'totals'")
+        self.state = state
         self.spark = spark
         self.tables = tables
         self.store = BatchStore(spark, output)
@@ -116,12 +129,36 @@ class DashboardStream:
         return R.top_k_of_sketch(self.store.latest("search_sketch"), k, "keyword", "searches")
 
     def totals(self, state: DataFrame, lookups: M.Lookups) -> DataFrame:
+        # in the live variant amount and sex were resolved at arrival
+        return M.totals_table(state, self._resolving_lookups(lookups))
+
+    def _resolving_lookups(self, lookups: M.Lookups) -> M.Lookups:
+        """The lookups that still apply: in the live variant only addresses are left."""
+        if not self.live:
+            return lookups
+        return M.Lookups(lookups.geo_table, lookups.price_table.limit(0),
+                         lookups.user_table.limit(0))
+
+    def fold_totals(self, partials: DataFrame, lookups: M.Lookups, batch_id: int) -> None:
+        """``state="totals"``: resolve this batch once and add it to the previous totals."""
+        resolved = M.resolve_partials(partials, M.lookup_index(lookups))
+        previous = self.store.last_committed(before=batch_id)
+        parts = resolved.unionByName(M.always_present(self.spark))
+        if previous is not None:
+            parts = parts.unionByName(self.store.read("totals_state", previous))
+        folded = parts.groupBy("metric", "key").agg(F.sum("value").alias("value"),
+                                                    F.max("_pos").alias("_pos"))
+        self.store.write("totals_state", folded, batch_id)
+        state = self.store.read("totals_state", batch_id)
+        self.store.write("totals", state.select(
+            "metric", "key", "value", F.col("_pos.lng").alias("lng"),
+            F.col("_pos.lat").alias("lat")), batch_id)
         if not self.live:
-            return M.totals_table(state, lookups)
-        # amount and sex partials were resolved at arrival; only addresses remain
-        geo_only = M.Lookups(lookups.geo_table, lookups.price_table.limit(0),
-                             lookups.user_table.limit(0))
-        return M.totals_table(state, geo_only)
+            misses = M.misses_of_partials(partials, lookups)
+            if previous is not None:
+                misses = misses.unionByName(self.store.read("misses", previous))
+            self.store.write("misses", misses.groupBy("metric", "lookup_key").agg(
+                F.sum("events").alias("events")), batch_id)
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of distinct records into the committed outputs."""
@@ -129,13 +166,17 @@ class DashboardStream:
         try:
             self.store.write("quarantine", E.rejected_lines(batch), batch_id)
             events = E.parse_log_lines(batch)
-            self.store.write("state", self.running_state(self.batch_partials(events), batch_id),
-                             batch_id)
-            state = self.store.read("state", batch_id)
             lookups = self.lookups()
-            self.store.write("totals", self.totals(state, lookups), batch_id)
-            if not self.live:
-                self.store.write("misses", M.misses_of_partials(state, lookups), batch_id)
+            if self.state == "totals":
+                self.fold_totals(self.batch_partials(events), self._resolving_lookups(lookups),
+                                 batch_id)
+            else:
+                self.store.write("state", self.running_state(self.batch_partials(events),
+                                                             batch_id), batch_id)
+                state = self.store.read("state", batch_id)
+                self.store.write("totals", self.totals(state, lookups), batch_id)
+                if not self.live:
+                    self.store.write("misses", M.misses_of_partials(state, lookups), batch_id)
             self.store.write("search_sketch", self.running_sketch(events, batch_id), batch_id)
             self.store.commit(batch_id)
         finally:
@@ -164,9 +205,9 @@ class DashboardStream:
 def run_to_completion(spark: SparkSession, records_path: str, tables: str, output: str,
                       checkpoint: str, live: bool = False,
                       max_files_per_trigger: int | None = None,
-                      topics: str | None = None) -> DataFrame:
+                      topics: str | None = None, state: str = "keys") -> DataFrame:
     """Drain a folder of exported topic records through the job; return the final totals."""
-    job = DashboardStream(spark, tables, output, live=live, topics=topics)
+    job = DashboardStream(spark, tables, output, live=live, topics=topics, state=state)
     stream = T.read_record_stream(spark, records_path, max_files_per_trigger)
     job.start(stream, checkpoint, available_now=True).awaitTermination()
     return job.current_totals()
@@ -176,8 +217,8 @@ def main(argv: list[str] | None = None) -> None:
     """``dashboard <brokers> <topics>``: run the dashboard job against Kafka.
 
     Settings: ``spark.clickpulse.tables`` (folder of the stores' write logs),
-    ``spark.clickpulse.output`` and ``spark.clickpulse.live`` ('true' for the
-    live variant). Outputs and the checkpoint go under ``spark.checkpoint.dir``
+    ``spark.clickpulse.output``, ``spark.clickpulse.live`` ('true' for the
+    live variant) and ``spark.clickpulse.state`` ('keys' or 'totals'). Outputs and the checkpoint go under ``spark.checkpoint.dir``
     unless ``spark.clickpulse.output`` is set.
     """
     args = sys.argv[1:] if argv is None else argv
@@ -190,7 +231,8 @@ def main(argv: list[str] | None = None) -> None:
     live = spark.conf.get("spark.clickpulse.live", "false") == "true"
     output = spark.conf.get("spark.clickpulse.output",
                             f"{checkpoint_root(spark)}/clickpulse/dashboard")
-    job = DashboardStream(spark, tables, f"{output}/store", live=live)
+    state = spark.conf.get("spark.clickpulse.state", "keys")
+    job = DashboardStream(spark, tables, f"{output}/store", live=live, state=state)
     records = T.read_kafka_stream(spark, brokers, topics)
     job.start(records, f"{output}/checkpoint").awaitTermination()
 

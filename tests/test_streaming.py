@@ -29,20 +29,23 @@ def land_days(spark, small_dir, landing, days):
             f"{landing}/day={start:%Y%m%d}")
 
 
-def test_split_and_restart_equal_batch(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("state", ["keys", "totals"])
+def test_split_and_restart_equal_batch(spark, small_dir, tmp_path, state):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land_days(spark, small_dir, landing, DAYS[:6])
     first = S.run_to_completion(spark, f"{landing}/*", small_dir, f"{out}/store",
-                                f"{out}/checkpoint", max_files_per_trigger=2)
+                                f"{out}/checkpoint", max_files_per_trigger=2, state=state)
     assert first.count() > 0
     # the job stops; more files land, including a replayed copy of day one
     land_days(spark, small_dir, landing, DAYS[6:])
     records = TB.read_table(spark, small_dir, "log_messages")
     records.filter(F.col("kafka_ts") < DAYS[1]).coalesce(1).write.parquet(f"{landing}/replay")
     final = S.run_to_completion(spark, f"{landing}/*", small_dir, f"{out}/store",
-                                f"{out}/checkpoint", max_files_per_trigger=3)
+                                f"{out}/checkpoint", max_files_per_trigger=3, state=state)
     assert rows_of_spark(final) == rows_of_spark(D.all_metrics(spark, small_dir))
-    job = S.DashboardStream(spark, small_dir, f"{out}/store")
+    job = S.DashboardStream(spark, small_dir, f"{out}/store", state=state)
+    misses = job.store.latest("misses")
+    assert rows_of_spark(misses) == rows_of_spark(D.lookup_misses(spark, small_dir))
     assert job.store.last_committed() >= 5
     hot = [(r["keyword"], r["searches"]) for r in job.current_hot_searches().collect()]
     exact = {r["keyword"]: r["searches"]
@@ -50,11 +53,13 @@ def test_split_and_restart_equal_batch(spark, small_dir, tmp_path):
     check_bounds(exact, hot, 7)
 
 
-def test_live_stream_equals_live_feeds(spark, small_dir, tmp_path):
+@pytest.mark.parametrize("state", ["keys", "totals"])
+def test_live_stream_equals_live_feeds(spark, small_dir, tmp_path, state):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     land_days(spark, small_dir, landing, DAYS)
     totals = S.run_to_completion(spark, f"{landing}/*", small_dir, f"{out}/store",
-                                 f"{out}/checkpoint", live=True, max_files_per_trigger=4)
+                                 f"{out}/checkpoint", live=True, max_files_per_trigger=4,
+                                 state=state)
     got = {(r["metric"], r["key"]): r["value"] for r in totals.collect()}
     amount = D.feed_transaction_amount_live(spark, small_dir).first()["value"]
     sexes = {r["x"]: r["y"] for r in D.feed_sex_split_live(spark, small_dir).collect()}
@@ -64,8 +69,9 @@ def test_live_stream_equals_live_feeds(spark, small_dir, tmp_path):
     assert {k: v for (m, k), v in got.items() if m == "city"} == cities
 
 
-def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path):
-    job = S.DashboardStream(spark, small_dir, str(tmp_path / "store"))
+@pytest.mark.parametrize("state", ["keys", "totals"])
+def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path, state):
+    job = S.DashboardStream(spark, small_dir, str(tmp_path / "store"), state=state)
     records = TB.read_table(spark, small_dir, "log_messages").select(
         "topic", "kafka_partition", "kafka_offset", "value", "kafka_ts").distinct()
     early = records.filter(F.col("kafka_ts") < DAYS[5])
