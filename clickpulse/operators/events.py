@@ -15,13 +15,23 @@ from clickpulse.sources.topics import RECORD_KEY, distinct_records
 EVENT_COLUMNS = ["user_id", "ip", "ts", "url"]
 
 
+def distinct_values(records: DataFrame) -> DataFrame:
+    """The distinct records with the columns every record-level step reads.
+
+    Every step below deduplicates this same projection, so a plan that needs
+    several of them (events, rejects, record counts) shuffles the records once
+    and reuses that exchange.
+    """
+    return distinct_records(records.select(*RECORD_KEY, "value", "kafka_ts"))
+
+
 def decode_message_values(records: DataFrame) -> DataFrame:
     """One row per distinct record: its value as text and a readability status.
 
     ``line`` is the UTF-8 text byte for byte (a trailing carriage return stays),
     null unless the status is 'ok'. The message key plays no part.
     """
-    distinct = distinct_records(records.select(*RECORD_KEY, "value"))
+    distinct = distinct_values(records)
     return distinct.select(
         *RECORD_KEY,
         L.decode_utf8(F.col("value")).alias("line"),
@@ -33,11 +43,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def _event_columns() -> list:
+    """user_id, ip, ts and url of a row with split ``_fields`` (unnamed, in that order)."""
     fields = F.col("_fields")
-    return [L.field(fields, 0).alias("user_id"),
-            L.field(fields, 1).alias("ip"),
-            L.event_time(L.field(fields, 2)).alias("ts"),
-            L.field(fields, 3).alias("url")]
+    return [L.field(fields, 0), L.field(fields, 1), L.event_time(L.field(fields, 2)),
+            L.field(fields, 3)]
 
 
 def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -48,7 +57,8 @@ def parse_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
     """
     split = _with_fields(lines)
     accepted = split.filter(L.line_reject_reason(F.col("_fields")).isNull())
-    return accepted.select(*keep, *_event_columns())
+    return accepted.select(*keep, *[column.alias(name) for column, name in
+                                    zip(_event_columns(), EVENT_COLUMNS)])
 
 
 def rejected_file_lines(lines: DataFrame) -> DataFrame:
@@ -60,17 +70,16 @@ def rejected_file_lines(lines: DataFrame) -> DataFrame:
 
 def parse_log_lines(records: DataFrame) -> DataFrame:
     """The accepted events of the topic records: one row per accepted distinct record."""
-    readable = (records.select(*RECORD_KEY, "value", "kafka_ts")
-                .withColumn("line", L.decode_utf8(F.col("value"))))
-    distinct = distinct_records(readable.filter(F.col("line").isNotNull())
-                                .select(*RECORD_KEY, "line", "kafka_ts"))
-    return parse_lines(distinct, keep=RECORD_KEY + ["kafka_ts"]).select(
+    readable = (distinct_values(records)
+                .withColumn("line", L.decode_utf8(F.col("value")))
+                .filter(F.col("line").isNotNull()))
+    return parse_lines(readable, keep=RECORD_KEY + ["kafka_ts"]).select(
         *RECORD_KEY, "user_id", "ip", "ts", "url", "kafka_ts")
 
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """Distinct topic records that no metric may count, with the first failing reason."""
-    distinct = distinct_records(records.select(*RECORD_KEY, "value"))
+    distinct = distinct_values(records)
     text = L.decode_utf8(F.col("value"))
     fields = L.split_fields(text)
     reason = (F.when(F.col("value").isNull(), F.lit(L.NULL_VALUE))
@@ -81,6 +90,26 @@ def rejected_lines(records: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, "reason", "value"))
 
 
+def classify_records(records: DataFrame) -> DataFrame:
+    """Every distinct record with its reject reason (null when accepted) and event fields.
+
+    The fields are null for rejected records. One projection serves both sides,
+    so counting accepted and rejected records needs a single pass.
+    """
+    distinct = distinct_values(records)
+    text = L.decode_utf8(F.col("value"))
+    fields = L.split_fields(text)
+    reason = (F.when(F.col("value").isNull(), F.lit(L.NULL_VALUE))
+              .when(text.isNull(), F.lit(L.BAD_UTF8))
+              .otherwise(L.line_reject_reason(fields)))
+    classified = distinct.select(*RECORD_KEY, "kafka_ts", fields.alias("_fields"),
+                                 reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return classified.select(*RECORD_KEY, "kafka_ts", "reason",
+                             *[F.when(ok, column).alias(name) for column, name in
+                               zip(_event_columns(), EVENT_COLUMNS)])
+
+
 def pay_events(events: DataFrame, prefix: str = L.PAY_PREFIX) -> DataFrame:
     """Payments ('/pay…' URLs) with the goods id after the URL's last '/'."""
     return events.filter(L.is_payment(F.col("url"), prefix)).select(

@@ -44,28 +44,44 @@ class Lookups:
     user_table: DataFrame
 
 
-def _contribution(kind: str, key: Column, delta: Column, ts: Column | None = None) -> Column:
+def contribution(kind: str, key: Column, delta: Column, ts: Column | None = None) -> Column:
     return F.struct(F.lit(kind).alias("kind"), key.alias("key"),
                     delta.cast("bigint").alias("delta"),
                     (ts if ts is not None else F.lit(None).cast("timestamp")).alias("ts"))
 
 
-def fan_out_keys(events: DataFrame, group_by: list[str] | None = None,
-                 pay_prefix: str = L.PAY_PREFIX, search_prefix: str = L.SEARCH_PREFIX
-                 ) -> DataFrame:
-    """One row per (event, lookup key): (group_by..., kind, key, delta, ts).
+def event_contributions(accepted: Column | None = None, pay_prefix: str = L.PAY_PREFIX,
+                        search_prefix: str = L.SEARCH_PREFIX) -> list[Column]:
+    """The lookup-key contributions of an event row (null where they do not apply).
 
     Every event feeds 'ip' and 'user'; payments also feed 'goods', searches 'keyword'.
+    With ``accepted``, rows where it is false contribute nothing.
     """
     url = F.col("url")
     one = F.lit(1)
-    parts = F.array(
-        _contribution(BY_IP, F.col("ip"), one, F.col("ts")),
-        _contribution(BY_USER, F.col("user_id"), one),
-        F.when(L.is_payment(url, pay_prefix), _contribution(BY_GOODS, L.goods_id_of(url), one)),
-        F.when(L.is_search(url, search_prefix), _contribution(BY_KEYWORD, L.keyword_of(url), one)))
+    ok = accepted if accepted is not None else F.lit(True)
+    return [
+        F.when(ok, contribution(BY_IP, F.col("ip"), one, F.col("ts"))),
+        F.when(ok, contribution(BY_USER, F.col("user_id"), one)),
+        F.when(ok & L.is_payment(url, pay_prefix),
+               contribution(BY_GOODS, L.goods_id_of(url), one)),
+        F.when(ok & L.is_search(url, search_prefix),
+               contribution(BY_KEYWORD, L.keyword_of(url), one))]
+
+
+def explode_contributions(rows: DataFrame, parts: list[Column],
+                          group_by: list[str] | None = None) -> DataFrame:
+    """One row per non-null contribution: (group_by..., kind, key, delta, ts)."""
     keep = group_by or []
-    return events.select(*keep, F.inline(F.filter(parts, lambda p: p.isNotNull())))
+    return rows.select(*keep, F.inline(F.filter(F.array(*parts), lambda p: p.isNotNull())))
+
+
+def fan_out_keys(events: DataFrame, group_by: list[str] | None = None,
+                 pay_prefix: str = L.PAY_PREFIX, search_prefix: str = L.SEARCH_PREFIX
+                 ) -> DataFrame:
+    """One row per (event, lookup key): (group_by..., kind, key, delta, ts)."""
+    return explode_contributions(
+        events, event_contributions(None, pay_prefix, search_prefix), group_by)
 
 
 def fold_keys(contributions: DataFrame, group_by: list[str] | None = None) -> DataFrame:

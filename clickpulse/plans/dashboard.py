@@ -243,27 +243,42 @@ def event_conservation(spark: SparkSession, folder: str) -> DataFrame:
     return conservation(shop.records, shop.lookups)
 
 
+RECORD, REJECTED = "record", "rejected"
+
+
 def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
-    """The conservation table of a set of topic records; evaluating it fails if the law breaks."""
-    distinct = T.distinct_records(records.select(*T.RECORD_KEY, "value"))
-    rejected = E.rejected_lines(records)
+    """The conservation table of a set of topic records; evaluating it fails if the law breaks.
+
+    Each distinct record is classified once and fans out, in a single pass, into a
+    'record' row, a 'rejected' row or its lookup-key rows; one aggregate and one
+    join with the lookup index give every figure.
+    """
+    classified = E.classify_records(records)
+    parts = [M.contribution(RECORD, F.lit(""), F.lit(1)),
+             F.when(F.col("reason").isNotNull(),
+                    M.contribution(REJECTED, F.col("reason"), F.lit(1))),
+             *M.event_contributions(F.col("reason").isNull())]
+    partials = M.fold_keys(M.explode_contributions(classified, parts))
     hits = M.lookup_index(lookups).select("kind", "key", F.lit(True).alias("_hit"))
-    matched = M.key_partials(E.parse_log_lines(records)).join(hits, ["kind", "key"], "left")
-    counts = matched.agg(*[
-        F.sum(F.when((F.col("kind") == kind) & cond, F.col("events"))).alias(f"{kind}_{side}")
-        for kind in (M.BY_IP, M.BY_USER, M.BY_GOODS, M.BY_KEYWORD)
-        for side, cond in (("hit", F.col("_hit").isNotNull()), ("miss", F.col("_hit").isNull()))])
-    figures = (distinct.agg(F.count(F.lit(1)).alias("records"))
-               .unionByName(rejected.agg(F.count(F.lit(1)).alias("rejected")),
-                            allowMissingColumns=True)
-               .unionByName(counts, allowMissingColumns=True))
-    wide = figures.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
-                         for c in figures.columns])
+    matched = partials.join(hits, ["kind", "key"], "left")
+
+    def total(kind: str, cond=None) -> Column:
+        test = F.col("kind") == kind
+        if cond is not None:
+            test = test & cond
+        return F.coalesce(F.sum(F.when(test, F.col("events"))), F.lit(0)).cast("bigint")
+
+    hit, miss = F.col("_hit").isNotNull(), F.col("_hit").isNull()
+    wide = matched.agg(
+        total(RECORD).alias("records"), total(REJECTED).alias("rejected"),
+        *[total(kind, cond).alias(f"{kind}_{side}")
+          for kind in (M.BY_IP, M.BY_USER, M.BY_GOODS, M.BY_KEYWORD)
+          for side, cond in (("hit", hit), ("miss", miss))])
     c = F.col
     zero = F.lit(0).cast("bigint")
 
-    def line(metric: str, records, counted, missed, rejected_) -> Column:
-        return F.struct(F.lit(metric).alias("metric"), records.alias("records"),
+    def line(metric: str, records_, counted, missed, rejected_) -> Column:
+        return F.struct(F.lit(metric).alias("metric"), records_.alias("records"),
                         counted.alias("counted"), missed.alias("missed"),
                         rejected_.alias("rejected"))
 
