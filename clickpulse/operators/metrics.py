@@ -259,33 +259,14 @@ def lookup_misses(events: DataFrame, lookups: Lookups) -> DataFrame:
 def metric_fan_out(events: DataFrame, lookups: Lookups) -> DataFrame:
     """Per accepted event, one contribution row for each metric it feeds.
 
-    Unlike :func:`all_metrics` this keeps one row per event, so it joins each
-    event with the lookups before fanning out; Spark broadcasts a lookup side
-    when its size statistics are under the broadcast threshold.
+    Events fan out into their lookup keys first and resolve through the lookup
+    index in one join, so the events meet the lookups once whatever their size.
     """
-    checked = lookups
-    url = F.col("url")
-    geo = checked.geo_table.withColumnRenamed("lng", "_lng").withColumnRenamed("lat", "_lat")
-    enriched = (events.join(geo, "ip", "left")
-                .join(checked.user_table, "user_id", "left")
-                .withColumn("goods_id", F.when(L.is_payment(url), L.goods_id_of(url)))
-                .join(checked.price_table, "goods_id", "left"))
-
-    def row(metric: str, key: Column, delta: Column, cond: Column, lng=None, lat=None) -> Column:
-        none = F.lit(None).cast("double")
-        return F.when(cond, F.struct(
-            F.lit(metric).alias("metric"), key.alias("key"), delta.cast("bigint").alias("delta"),
-            (lng if lng is not None else none).alias("lng"),
-            (lat if lat is not None else none).alias("lat")))
-
-    valid = F.coalesce(F.col("valid"), F.lit(False))
-    parts = F.array(
-        row(CITY, F.col("city"), F.lit(1), F.col("city").isNotNull(),
-            F.when(valid, F.col("_lng")), F.when(valid, F.col("_lat"))),
-        row(SEX, F.col("sex"), F.lit(1), F.col("sex").isNotNull()),
-        row(AMOUNT, F.lit(""), F.col("price"),
-            L.is_payment(url) & F.col("price").isNotNull()),
-        row(KEYWORD, L.keyword_of(url), F.lit(1), L.is_search(url)))
-    fanned = enriched.select(*RECORD_KEY, "ts", F.inline(F.filter(parts, lambda p: p.isNotNull())))
-    return fanned.select(*RECORD_KEY, "metric", "key", "delta", "ts", "lng", "lat")
-
+    keys = explode_contributions(events.withColumn("_ts", F.col("ts")), event_contributions(),
+                                 RECORD_KEY + ["_ts"])
+    per_event = keys.select(*RECORD_KEY, "_ts", "kind", "key", F.col("delta").alias("events"),
+                            F.col("ts").alias("last_ts"))
+    resolved = resolve_partials(per_event, lookup_index(lookups), RECORD_KEY + ["_ts"])
+    return resolved.select(*RECORD_KEY, "metric", "key", F.col("value").alias("delta"),
+                           F.col("_ts").alias("ts"), F.col("_pos.lng").alias("lng"),
+                           F.col("_pos.lat").alias("lat"))
