@@ -12,6 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.functions.loglines import utc_time
+
 COMMITS = "_commits"
 
 
@@ -48,6 +50,17 @@ class BatchStore:
             commits = commits.filter(F.col("batch_id") < before)
         return commits.agg(F.max("batch_id")).first()[0]
 
+    def committed_before(self, when: str) -> int | None:
+        """The newest batch committed before ``when`` (UTC 'yyyy-MM-dd HH:mm:ss'), if any.
+
+        A dashboard reader at that time sees exactly this batch's snapshot.
+        """
+        commits = self.committed()
+        if commits is None:
+            return None
+        done = commits.filter(F.col("committed_at") < utc_time(F.lit(when)))
+        return done.agg(F.max("batch_id")).first()[0]
+
     def read(self, table: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.table_path(table, batch_id))
 

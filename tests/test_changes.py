@@ -63,6 +63,8 @@ def test_batch_store_reads_only_committed_batches(spark, tmp_path):
     store.commit(1)
     assert store.latest("totals").count() == 5
     assert store.last_committed(before=1) == 0
+    assert store.committed_before("2000-01-01 00:00:00") is None
+    assert store.committed_before("2999-01-01 00:00:00") == 1
 
 
 def test_conservation_fails_when_a_lookup_multiplies_events(spark, small_dir):
