@@ -68,6 +68,7 @@ def write_change_log(changes: DataFrame, path: str, seconds: int = INTERVAL_SECO
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
+    """A change log written by :func:`write_change_log`, without its batch ids."""
     return spark.read.parquet(path).drop("batch_id")
 
 
@@ -97,15 +98,18 @@ def snapshot_as_of(records: DataFrame, lookups: M.Lookups, cutoff: str = DEFAULT
 
 
 def interval_metric_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 30-second arrival interval, the changed counters and their running totals."""
     shop = Shop(spark, folder)
     return interval_metric_changes(shop.events, shop.lookups)
 
 
 def compact_metric_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The change log compacted into current totals per counter."""
     return compact_metric_changes(interval_metric_changes_job(spark, folder))
 
 
 def snapshot_as_of_job(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
                        ) -> DataFrame:
+    """The totals a dashboard reader sees at ``cutoff`` (UTC)."""
     shop = Shop(spark, folder)
     return snapshot_as_of(shop.records, shop.lookups, cutoff)

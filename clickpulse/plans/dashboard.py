@@ -24,15 +24,18 @@ from clickpulse.sources import topics as T
 
 
 def decode_message_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct topic record as UTF-8 text with its readability status."""
     return E.decode_message_values(Shop(spark, folder).records)
 
 
 def topic_subscription(spark: SparkSession, folder: str,
                        topics: str = "shop-access,shop-access-2") -> DataFrame:
+    """The distinct records of the listed topics (exact names, comma-separated)."""
     return T.subscribe(Shop(spark, folder).records, topics)
 
 
 def dedup_replayed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct record (topic, partition, offset), all columns unchanged."""
     return T.distinct_records(Shop(spark, folder).records).select(
         "topic", "kafka_partition", "kafka_offset", "msg_key", "value", "kafka_ts")
 
@@ -48,31 +51,38 @@ def merged_lines(shop: Shop) -> DataFrame:
 
 
 def merge_log_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable topic records and rolled-file lines as one stream of raw lines, duplicates kept."""
     return merged_lines(Shop(spark, folder))
 
 
 def parse_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted events: distinct readable records split into user, address, time and URL."""
     return Shop(spark, folder).events
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct topic records no metric may count, with the first failing reason."""
     return E.rejected_lines(Shop(spark, folder).records)
 
 
 def rejected_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolled-file lines no metric may count, with the reason."""
     return E.rejected_file_lines(Shop(spark, folder).file_lines)
 
 
 def pay_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments ('/pay' prefix) with the goods id after the URL's last '/'."""
     return Shop(spark, folder).payments
 
 
 def search_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches ('/sea' prefix) with the keyword after the URL's last '='."""
     return Shop(spark, folder).searches
 
 
 def ship_log_files_to_topic(spark: SparkSession, folder: str,
                             topic: str = FS.DEFAULT_TOPIC) -> DataFrame:
+    """Every rolled-file line as a producer record for the access-log topic."""
     return FS.as_topic_records(Shop(spark, folder).file_lines, topic)
 
 
@@ -81,31 +91,38 @@ def ship_log_files_to_topic(spark: SparkSession, folder: str,
 
 
 def load_price_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The price store: latest write per goods id, price parsed or 0."""
     return Shop(spark, folder).price_table
 
 
 def load_user_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The user store: latest write per user id with its sex bucket."""
     return Shop(spark, folder).user_table
 
 
 def load_geo_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The address-to-city table: latest usable geolocation answer per address."""
     return Shop(spark, folder).geo_table
 
 
 def load_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor's IPv4 ranges with numeric bounds; unreadable or reversed ones refused."""
     return Shop(spark, folder).ranges
 
 
 def decode_geo_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored geolocation answer decoded into city, province and coordinates."""
     decoded = LK.decode_geo_responses(Shop(spark, folder).tables.geo_responses)
     return decoded.select(*LK.DECODED_COLUMNS)
 
 
 def geo_response_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Geolocation answers that cannot place an address, with the first failing check."""
     return LK.geo_response_failures(Shop(spark, folder).tables.geo_responses)
 
 
 def geo_answer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses whose usable answers name different cities across fetches."""
     shop = Shop(spark, folder)
     changes = LK.geo_answer_changes(shop.tables.geo_responses).drop("final_city")
     final = shop.geo_table.select("ip", F.col("city").alias("final_city"))
@@ -113,18 +130,22 @@ def geo_answer_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_write_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods ids written more than once, with the winning write."""
     return LK.price_write_conflicts(Shop(spark, folder).tables.goods_prices)
 
 
 def user_write_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids written more than once, and whether the sex bucket changed."""
     return LK.user_write_conflicts(Shop(spark, folder).tables.user_profiles)
 
 
 def ip_range_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ranges sharing addresses, with the shared span."""
     return J.ip_range_overlaps(Shop(spark, folder).ranges)
 
 
 def geo_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per address of the geo table: its answer city against the range table's city."""
     shop = Shop(spark, folder)
     return J.geo_source_agreement(shop.geo_table, shop.ranges)
 
@@ -134,41 +155,49 @@ def geo_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_exact_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event with the city and position of its address (exact text)."""
     shop = Shop(spark, folder)
     return J.geo_exact_join(shop.events, shop.geo_table)
 
 
 def geo_range_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event with the vendor range that contains its address."""
     shop = Shop(spark, folder)
     return J.geo_range_join(shop.events, shop.ranges)
 
 
 def priced_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with the current price of its goods id."""
     shop = Shop(spark, folder)
     return J.priced_payments(shop.payments, shop.price_table)
 
 
 def payments_priced_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment priced as the store stood when its record arrived."""
     shop = Shop(spark, folder)
     return J.payments_priced_at_arrival(shop.payments, shop.tables.goods_prices)
 
 
 def events_with_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event with its user's current sex bucket."""
     shop = Shop(spark, folder)
     return J.events_with_sex(shop.events, shop.user_table)
 
 
 def events_with_sex_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Each accepted event with its user's sex bucket when the record arrived."""
     shop = Shop(spark, folder)
     return J.events_with_sex_at_arrival(shop.events, shop.tables.user_profiles)
 
 
 def metric_fan_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accepted event, one contribution row per metric it feeds."""
     shop = Shop(spark, folder)
     return M.metric_fan_out(shop.events, shop.lookups)
 
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup keys that left events uncounted, per metric."""
     shop = Shop(spark, folder)
     return M.lookup_misses(shop.events, shop.lookups)
 
@@ -178,27 +207,33 @@ def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _partials(shop: Shop) -> DataFrame:
+    """Per-lookup-key partials of the topic events."""
     return M.key_partials(shop.events)
 
 
 def _city_totals(shop: Shop) -> DataFrame:
+    """Per-city counts and last positions of the topic events."""
     return M.city_totals(_partials(shop), shop.lookups.geo_table)
 
 
 def city_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per city through the geo table."""
     return _city_totals(Shop(spark, folder)).select("city", "events")
 
 
 def city_last_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's last valid map position by event time."""
     return (_city_totals(Shop(spark, folder)).filter(F.col("lng").isNotNull())
             .select("city", "lng", "lat", "ts"))
 
 
 def city_counts_with_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counted city with its last valid position (null when none)."""
     return _city_totals(Shop(spark, folder)).select("city", "events", "lng", "lat")
 
 
 def transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Total amount of priced payments and how many were summed."""
     shop = Shop(spark, folder)
     by_goods = shop.payments.groupBy(F.col("goods_id").alias("key")).agg(
         F.count(F.lit(1)).alias("events")).withColumn("kind", F.lit(M.BY_GOODS))
@@ -206,28 +241,34 @@ def transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sex_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per sex bucket; both buckets always present."""
     shop = Shop(spark, folder)
     return M.both_sexes(M.sex_totals(_partials(shop), shop.lookups.user_table))
 
 
 def keyword_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches per keyword, compared as exact text."""
     searches = Shop(spark, folder).searches
     return searches.groupBy("keyword").agg(F.count(F.lit(1)).alias("searches"))
 
 
 def top_cities(spark: SparkSession, folder: str, k: int = R.TOP_CITIES) -> DataFrame:
+    """The busiest cities, ranked with the dashboard's tie order."""
     return R.top_k(city_event_counts(spark, folder), "events", "city", k)
 
 
 def all_cities_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Every counted city ranked from busiest to quietest."""
     return R.rank_all(city_event_counts(spark, folder), "events", "city")
 
 
 def top_keywords(spark: SparkSession, folder: str, k: int = R.TOP_KEYWORDS) -> DataFrame:
+    """The most searched keywords, ranked with the dashboard's tie order."""
     return R.top_k(keyword_search_counts(spark, folder), "searches", "keyword", k)
 
 
 def all_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """All four running totals in one (metric, key, value, lng, lat) table."""
     shop = Shop(spark, folder)
     return M.all_metrics(shop.events, shop.lookups)
 
@@ -297,11 +338,13 @@ def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
 
 
 def feed_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """City ranking feed: five busiest cities, counts as text."""
     return top_cities(spark, folder).select(
         "rank", F.col("events").cast("string").alias("value"), F.col("city").alias("content"))
 
 
 def map_markers(cities: DataFrame) -> DataFrame:
+    """Map markers for cities with a position, ranked busiest first; value and type are 1."""
     placed = cities.filter(F.col("lng").isNotNull() & F.col("lat").isNotNull())
     ranked = R.rank_all(placed.select("city", "events", "lng", "lat"), "events", "city")
     one = F.lit(1).cast("int")
@@ -309,25 +352,30 @@ def map_markers(cities: DataFrame) -> DataFrame:
 
 
 def feed_city_map(spark: SparkSession, folder: str) -> DataFrame:
+    """City map feed: one marker per city with a valid position, busiest first."""
     return map_markers(city_counts_with_positions(spark, folder))
 
 
 def feed_transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction amount feed: one row with the total paid."""
     return transaction_amount(spark, folder).select(
         F.lit("").alias("name"), F.col("amount").alias("value"))
 
 
 def sex_feed(counts: DataFrame) -> DataFrame:
+    """The two sex rows ranked male first, zero when a bucket has no events."""
     rank = F.when(F.col("sex") == MALE, 1).when(F.col("sex") == FEMALE, 2).cast("int")
     return M.both_sexes(counts).select(rank.alias("rank"), F.col("sex").alias("x"),
                                        F.col("events").alias("y"))
 
 
 def feed_sex_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Sex split feed: male then female event counts."""
     return sex_feed(sex_event_counts(spark, folder))
 
 
 def feed_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot search feed: seven most searched keywords, counts as text."""
     return top_keywords(spark, folder).select(
         "rank", F.col("keyword").alias("x"), F.col("searches").cast("string").alias("y"))
 
@@ -348,32 +396,38 @@ def _range_city_totals(shop: Shop) -> DataFrame:
 
 
 def feed_city_ranking_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """City ranking feed with addresses placed by the vendor range table."""
     counts = _range_city_totals(Shop(spark, folder)).select("city", "events")
     return R.top_k(counts, "events", "city", R.TOP_CITIES).select(
         "rank", F.col("events").cast("string").alias("value"), F.col("city").alias("content"))
 
 
 def feed_city_map_by_range(spark: SparkSession, folder: str) -> DataFrame:
+    """City map feed with positions from the vendor range table."""
     return map_markers(_range_city_totals(Shop(spark, folder)))
 
 
 def feed_transaction_amount_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction amount feed with each payment priced at its arrival."""
     priced = payments_priced_at_arrival(spark, folder)
     return priced.agg(F.coalesce(F.sum("price"), F.lit(0).cast("bigint")).alias("value")
                       ).select(F.lit("").alias("name"), "value")
 
 
 def feed_sex_split_live(spark: SparkSession, folder: str) -> DataFrame:
+    """Sex split feed with each event bucketed by its user's sex at arrival."""
     sexed = events_with_sex_at_arrival(spark, folder).filter(F.col("sex").isNotNull())
     return sex_feed(sexed.groupBy("sex").agg(F.count(F.lit(1)).alias("events")))
 
 
 def approx_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate hot-search ranking from a bounded frequent-items sketch."""
     searches = Shop(spark, folder).searches.select("keyword")
     return R.approx_top_k(searches, "keyword", R.TOP_KEYWORDS, "searches")
 
 
 def approx_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate busiest-city ranking from a bounded frequent-items sketch."""
     joined = geo_exact_join(spark, folder).filter(F.col("city").isNotNull()).select("city")
     return R.approx_top_k(joined, "city", R.TOP_CITIES, "events")
 

@@ -17,18 +17,21 @@ from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream
 
 def stream_dashboard_totals(spark: SparkSession, folder: str,
                             topics: str = "shop-access,shop-access-2,shop-audit") -> DataFrame:
+    """The dashboard stream drained over the stored topic records; its final totals."""
     work = new_work_dir(spark, "dashboard")
     return run_to_completion(spark, table_stream_path(folder, "log_messages"), folder,
                              f"{work}/store", f"{work}/checkpoint", topics=topics)
 
 
 def stream_dashboard_totals_live(spark: SparkSession, folder: str) -> DataFrame:
+    """The live dashboard stream (store values at arrival) drained; its final totals."""
     work = new_work_dir(spark, "dashboard-live")
     return run_to_completion(spark, table_stream_path(folder, "log_messages"), folder,
                              f"{work}/store", f"{work}/checkpoint", live=True)
 
 
 def file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The file-ingest stream drained over the stored file lines; its accepted lines."""
     work = new_work_dir(spark, "file-ingest")
     ingest = FileIngest(spark, f"{work}/store")
     lines = read_line_export_stream(spark, table_stream_path(folder, "log_file_lines"))
