@@ -223,9 +223,13 @@ def always_present(spark) -> DataFrame:
         .alias("_pos"))
 
 
-def totals_table(partials: DataFrame, lookups: Lookups) -> DataFrame:
-    """The four totals as (metric, key, value, lng, lat) rows from per-key partials."""
-    resolved = resolve_partials(partials, lookup_index(lookups))
+def totals_table(partials: DataFrame, lookups: Lookups | None, index: DataFrame | None = None
+                 ) -> DataFrame:
+    """The four totals as (metric, key, value, lng, lat) rows from per-key partials.
+
+    ``index`` may pass a lookup index already built from ``lookups``.
+    """
+    resolved = resolve_partials(partials, index if index is not None else lookup_index(lookups))
     return fold_contributions(resolved.unionByName(always_present(partials.sparkSession)))
 
 
@@ -240,11 +244,12 @@ def all_metrics(events: DataFrame, lookups: Lookups) -> DataFrame:
 LOOKED_UP = {BY_IP: CITY, BY_GOODS: AMOUNT, BY_USER: SEX}
 
 
-def misses_of_partials(partials: DataFrame, lookups: Lookups) -> DataFrame:
+def misses_of_partials(partials: DataFrame, lookups: Lookups | None,
+                       index: DataFrame | None = None) -> DataFrame:
     """Looked-up keys with events but no usable lookup row, per metric."""
     wanted = partials.filter(F.col("kind").isin(*LOOKED_UP))
-    missing = wanted.join(lookup_index(lookups).select("kind", "key"), ["kind", "key"],
-                          "left_anti")
+    found = (index if index is not None else lookup_index(lookups)).select("kind", "key")
+    missing = wanted.join(found, ["kind", "key"], "left_anti")
     metric = F.lit(None).cast("string")
     for kind, name in LOOKED_UP.items():
         metric = F.when(F.col("kind") == kind, F.lit(name)).otherwise(metric)

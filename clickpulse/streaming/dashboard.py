@@ -128,10 +128,6 @@ class DashboardStream:
         """Approximate top-k keywords of everything committed so far."""
         return R.top_k_of_sketch(self.store.latest("search_sketch"), k, "keyword", "searches")
 
-    def totals(self, state: DataFrame, lookups: M.Lookups) -> DataFrame:
-        # in the live variant amount and sex were resolved at arrival
-        return M.totals_table(state, self._resolving_lookups(lookups))
-
     def _resolving_lookups(self, lookups: M.Lookups) -> M.Lookups:
         """The lookups that still apply: in the live variant only addresses are left."""
         if not self.live:
@@ -139,9 +135,9 @@ class DashboardStream:
         return M.Lookups(lookups.geo_table, lookups.price_table.limit(0),
                          lookups.user_table.limit(0))
 
-    def fold_totals(self, partials: DataFrame, lookups: M.Lookups, batch_id: int) -> None:
+    def fold_totals(self, partials: DataFrame, index: DataFrame, batch_id: int) -> None:
         """``state="totals"``: resolve this batch once and add it to the previous totals."""
-        resolved = M.resolve_partials(partials, M.lookup_index(lookups))
+        resolved = M.resolve_partials(partials, index)
         previous = self.store.last_committed(before=batch_id)
         parts = resolved.unionByName(M.always_present(self.spark))
         if previous is not None:
@@ -154,7 +150,7 @@ class DashboardStream:
             "metric", "key", "value", F.col("_pos.lng").alias("lng"),
             F.col("_pos.lat").alias("lat")), batch_id)
         if not self.live:
-            misses = M.misses_of_partials(partials, lookups)
+            misses = M.misses_of_partials(partials, None, index)
             if previous is not None:
                 misses = misses.unionByName(self.store.read("misses", previous))
             self.store.write("misses", misses.groupBy("metric", "lookup_key").agg(
@@ -163,23 +159,25 @@ class DashboardStream:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of distinct records into the committed outputs."""
         batch = records.persist()
+        # the lookups are read once per batch and shared by totals and misses
+        index = M.lookup_index(self._resolving_lookups(self.lookups())).persist()
         try:
             self.store.write("quarantine", E.rejected_lines(batch), batch_id)
             events = E.parse_log_lines(batch)
-            lookups = self.lookups()
             if self.state == "totals":
-                self.fold_totals(self.batch_partials(events), self._resolving_lookups(lookups),
-                                 batch_id)
+                self.fold_totals(self.batch_partials(events), index, batch_id)
             else:
                 self.store.write("state", self.running_state(self.batch_partials(events),
                                                              batch_id), batch_id)
                 state = self.store.read("state", batch_id)
-                self.store.write("totals", self.totals(state, lookups), batch_id)
+                self.store.write("totals", M.totals_table(state, None, index), batch_id)
                 if not self.live:
-                    self.store.write("misses", M.misses_of_partials(state, lookups), batch_id)
+                    self.store.write("misses", M.misses_of_partials(state, None, index),
+                                     batch_id)
             self.store.write("search_sketch", self.running_sketch(events, batch_id), batch_id)
             self.store.commit(batch_id)
         finally:
+            index.unpersist()
             batch.unpersist()
 
     # -- running
