@@ -159,8 +159,8 @@ class DashboardStream:
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of distinct records into the committed outputs."""
         batch = records.persist()
-        # the lookups are read once per batch and shared by totals and misses
-        index = M.lookup_index(self._resolving_lookups(self.lookups())).persist()
+        # one lookup index per batch, re-read from the stores so new writes apply
+        index = M.lookup_index(self._resolving_lookups(self.lookups()))
         try:
             self.store.write("quarantine", E.rejected_lines(batch), batch_id)
             events = E.parse_log_lines(batch)
@@ -177,7 +177,6 @@ class DashboardStream:
             self.store.write("search_sketch", self.running_sketch(events, batch_id), batch_id)
             self.store.commit(batch_id)
         finally:
-            index.unpersist()
             batch.unpersist()
 
     # -- running
