@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: The event-time format the web servers write. Their clocks run on UTC, so the
-#: text is read with an explicit 'Z' offset, whatever the session time zone.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: The event-time format the web servers write ('yyyy-MM-dd HH:mm:ss'). Their clocks
+#: run on UTC, so the text is read with an explicit 'Z' offset appended, whatever
+#: the session time zone.
 _EVENT_TIME_UTC_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 #: The same format as a whole-string pattern; ``\z`` so a trailing newline never matches.
 _EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"

@@ -32,7 +32,6 @@ RESOLVED_AMOUNT, RESOLVED_SEX = "amount", "sex"
 CITY, AMOUNT, SEX, KEYWORD = "city", "amount", "sex", "keyword"
 
 TOTALS_SCHEMA = "metric STRING, key STRING, value BIGINT, lng DOUBLE, lat DOUBLE"
-TOTALS_COLUMNS = ["metric", "key", "value", "lng", "lat"]
 
 
 @dataclass
@@ -45,6 +44,7 @@ class Lookups:
 
 
 def contribution(kind: str, key: Column, delta: Column, ts: Column | None = None) -> Column:
+    """One (kind, key, delta, ts) row of the fan-out, as a struct."""
     return F.struct(F.lit(kind).alias("kind"), key.alias("key"),
                     delta.cast("bigint").alias("delta"),
                     (ts if ts is not None else F.lit(None).cast("timestamp")).alias("ts"))

@@ -52,7 +52,6 @@ from clickpulse.streaming.snapshots import BatchStore
 
 #: The default trigger: one micro-batch every 30 seconds of processing time.
 TRIGGER = "30 seconds"
-STATE_SCHEMA = "kind STRING, key STRING, events BIGINT, last_ts TIMESTAMP"
 
 
 class DashboardStream:
