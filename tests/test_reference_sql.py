@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import pytest
 
+from clickpulse.plans import changes as C
 from clickpulse.plans import dashboard as D
+from clickpulse.plans import export as X
 from clickpulse.plans.reference_sql import jobs_with_reference_sql, reference_sql
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
-BATCH_JOBS = [j for j in jobs_with_reference_sql() if hasattr(D, j)]
+OTHER_JOBS = {
+    "interval_metric_changes": C.interval_metric_changes_job,
+    "compact_metric_changes": C.compact_metric_changes_job,
+    "snapshot_as_of": C.snapshot_as_of_job,
+    "publish_feed_json": X.publish_feed_json,
+}
+BATCH_JOBS = [j for j in jobs_with_reference_sql() if hasattr(D, j) or j in OTHER_JOBS]
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -18,7 +26,8 @@ def folder(request, small_dir, odd_dir):
 
 @pytest.mark.parametrize("job", BATCH_JOBS)
 def test_job_matches_reference(spark, folder, job):
-    got = rows_of_spark(getattr(D, job)(spark, folder))
+    run = OTHER_JOBS.get(job) or getattr(D, job)
+    got = rows_of_spark(run(spark, folder))
     want = rows_of_sql(duck(folder), reference_sql(job))
     assert got == want, diff(got, want)
 
