@@ -110,18 +110,35 @@ def range_segments(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> Dat
             .select("block", "seg_from", "seg_to", "_r.*"))
 
 
+def segment_bound(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> int:
+    """An upper bound on the rows of :func:`range_segments`: two per range piece.
+
+    The piece count is a plain sum over the range table, so the bound costs one
+    small aggregate instead of building the segments.
+    """
+    blocks = (F.shiftright("ip_to_num", block_bits) - F.shiftright("ip_from_num", block_bits)
+              + 1)
+    pieces = ranges.agg(F.coalesce(F.sum(blocks), F.lit(0))).first()[0]
+    return 2 * int(pieces)
+
+
 def place_addresses(rows: DataFrame, ip_column: str, segments: DataFrame,
                     block_bits: int = RANGE_BLOCK_BITS,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                    bound: int | None = None) -> DataFrame:
     """Left-join rows to the segment containing their address (null when unreadable or uncovered).
 
     The join is an equi-join on the address block plus a range condition, so it
-    plans as a hash join, not a nested loop.
+    plans as a hash join, not a nested loop. The segments are broadcast when
+    ``bound`` (see :func:`segment_bound`), or else their counted rows, fit the limit.
     """
     number = ipv4_number(F.col(ip_column))
     keyed = rows.withColumn("_ip_num", number).withColumn(
         "_block", F.shiftright("_ip_num", block_bits))
-    seg = broadcast_if_small(segments, max_broadcast_rows)
+    if bound is not None:
+        seg = F.broadcast(segments) if bound <= max_broadcast_rows else segments
+    else:
+        seg = broadcast_if_small(segments, max_broadcast_rows)
     cond = ((keyed["_block"] == seg["block"])
             & (keyed["_ip_num"] >= seg["seg_from"]) & (keyed["_ip_num"] <= seg["seg_to"]))
     return keyed.join(seg, cond, "left").drop("_ip_num", "_block", "block", "seg_from", "seg_to")
@@ -131,7 +148,8 @@ def geo_range_join(events: DataFrame, ranges: DataFrame,
                    block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
     """Each accepted event with the range containing its address."""
     placed = place_addresses(events.select(*RECORD_KEY, "ip", "ts"), "ip",
-                             range_segments(ranges, block_bits), block_bits)
+                             range_segments(ranges, block_bits), block_bits,
+                             bound=segment_bound(ranges, block_bits))
     return placed.select(*RECORD_KEY, "ip", "ts", "range_id", "city", "lng", "lat")
 
 
@@ -172,7 +190,7 @@ def geo_source_agreement(geo_table: DataFrame, ranges: DataFrame,
         geo_table.select("ip", F.col("city").alias("answer_city")), "ip",
         range_segments(ranges, block_bits).select(
             "block", "seg_from", "seg_to", F.col("city").alias("range_city")),
-        block_bits)
+        block_bits, bound=segment_bound(ranges, block_bits))
     agree = F.coalesce(F.col("answer_city") == F.col("range_city"), F.lit(False))
     return placed.select("ip", "answer_city", "range_city", agree.alias("agree"))
 
