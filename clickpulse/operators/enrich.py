@@ -234,19 +234,31 @@ def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> Dat
     return e.join(v, cond, "left").select("_e.*", *[F.col(f"_v.{c}") for c in value_cols])
 
 
-def payments_priced_at_arrival(payments: DataFrame, goods_prices: DataFrame) -> DataFrame:
-    """Each payment priced as the store stood when its record arrived."""
-    versions = store_versions(goods_prices, "goods_id", ["price"]).withColumnRenamed(
-        "price", "_raw")
+def payments_priced_at_arrival(payments: DataFrame, goods_prices: DataFrame,
+                               versions: DataFrame | None = None) -> DataFrame:
+    """Each payment priced as the store stood when its record arrived.
+
+    ``versions`` may pass ``store_versions(goods_prices, "goods_id", ["price"])``
+    built earlier.
+    """
+    if versions is None:
+        versions = store_versions(goods_prices, "goods_id", ["price"])
+    versions = versions.withColumnRenamed("price", "_raw")
     joined = as_of_join(payments.select(*RECORD_KEY, "goods_id", "kafka_ts"), versions,
                         "goods_id", "kafka_ts")
     price = F.when(F.col("write_seq").isNotNull(), price_or_zero(F.col("_raw")))
     return joined.select(*RECORD_KEY, "goods_id", "kafka_ts", price.alias("price"))
 
 
-def events_with_sex_at_arrival(events: DataFrame, user_profiles: DataFrame) -> DataFrame:
-    """Each accepted event with the sex bucket its user had when the record arrived."""
-    versions = store_versions(user_profiles, "user_id", ["sex"])
+def events_with_sex_at_arrival(events: DataFrame, user_profiles: DataFrame,
+                               versions: DataFrame | None = None) -> DataFrame:
+    """Each accepted event with the sex bucket its user had when the record arrived.
+
+    ``versions`` may pass ``store_versions(user_profiles, "user_id", ["sex"])``
+    built earlier.
+    """
+    if versions is None:
+        versions = store_versions(user_profiles, "user_id", ["sex"])
     joined = as_of_join(events.select(*RECORD_KEY, "user_id", "kafka_ts"), versions,
                         "user_id", "kafka_ts")
     return joined.select(*RECORD_KEY, "user_id", "kafka_ts",

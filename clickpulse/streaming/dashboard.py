@@ -36,6 +36,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -78,6 +79,27 @@ class DashboardStream:
     def _table(self, name: str) -> DataFrame:
         return TB.read_table(self.spark, self.tables, name)
 
+    def versions(self, log: str, key: str, value: str) -> DataFrame:
+        """Validity intervals of a store's values, rebuilt only when its write log grew.
+
+        A write log only grows, so its row count and greatest write_seq identify
+        its content; the intervals built for that content are written once under
+        the output folder and read back by later batches and restarts.
+        """
+        writes = self._table(log)
+        rows, last = writes.agg(F.count(F.lit(1)), F.max("write_seq")).first()
+        tag = f"{log}/rows={rows}-last={last}"
+        path, done = f"{self.output}/versions/{tag}", f"{self.output}/versions/_built"
+        try:
+            built = self.spark.read.parquet(done).filter(F.col("tag") == tag).count() > 0
+        except AnalysisException:  # nothing built yet
+            built = False
+        if not built:
+            # written first, then recorded: a half-written table is never used
+            J.store_versions(writes, key, [value]).write.mode("overwrite").parquet(path)
+            self.spark.range(1).select(F.lit(tag).alias("tag")).write.mode("append").parquet(done)
+        return self.spark.read.parquet(path)
+
     def lookups(self) -> M.Lookups:
         return M.Lookups(LK.load_geo_table(self._table("geo_responses")),
                          LK.load_price_table(self._table("goods_prices")),
@@ -90,11 +112,13 @@ class DashboardStream:
             return M.key_partials(events)
         by_key = M.fold_keys(M.fan_out_keys(events).filter(
             F.col("kind").isin(M.BY_IP, M.BY_KEYWORD)))
-        priced = J.payments_priced_at_arrival(E.pay_events(events), self._table("goods_prices"))
+        priced = J.payments_priced_at_arrival(
+            E.pay_events(events), None, self.versions("goods_prices", "goods_id", "price"))
         amount = priced.filter(F.col("price").isNotNull()).select(
             F.lit(M.RESOLVED_AMOUNT).alias("kind"), F.lit("").alias("key"),
             F.col("price").alias("delta"), F.lit(None).cast("timestamp").alias("ts"))
-        sexed = J.events_with_sex_at_arrival(events, self._table("user_profiles"))
+        sexed = J.events_with_sex_at_arrival(
+            events, None, self.versions("user_profiles", "user_id", "sex"))
         sexes = sexed.filter(F.col("sex").isNotNull()).select(
             F.lit(M.RESOLVED_SEX).alias("kind"), F.col("sex").alias("key"),
             F.lit(1).cast("bigint").alias("delta"), F.lit(None).cast("timestamp").alias("ts"))

@@ -123,3 +123,23 @@ def test_file_ingest_from_raw_files_numbers_lines(spark, tmp_path):
     stream = read_text_folder_stream(spark, str(tmp_path / "landing"))
     ingest.start(stream, str(tmp_path / "checkpoint"), available_now=True).awaitTermination()
     assert ingest.events().count() == 3
+
+
+def test_store_versions_are_rebuilt_only_when_the_log_grows(spark, small_dir, tmp_path):
+    folder = str(tmp_path / "tables")
+    prices = TB.read_table(spark, small_dir, "goods_prices")
+    cut = prices.agg(F.percentile_approx("write_seq", 0.5)).first()[0]
+    prices.filter(F.col("write_seq") <= cut).write.parquet(f"{folder}/goods_prices.parquet")
+    job = S.DashboardStream(spark, folder, str(tmp_path / "store"), live=True)
+    first = job.versions("goods_prices", "goods_id", "price")
+    again = job.versions("goods_prices", "goods_id", "price")
+    assert rows_of_spark(first) == rows_of_spark(again)
+    built = spark.read.parquet(str(tmp_path / "store" / "versions" / "_built"))
+    assert built.count() == 1
+    prices.filter(F.col("write_seq") > cut).write.mode("append").parquet(
+        f"{folder}/goods_prices.parquet")
+    grown = job.versions("goods_prices", "goods_id", "price")
+    assert spark.read.parquet(str(tmp_path / "store" / "versions" / "_built")).count() == 2
+    from clickpulse.operators.enrich import store_versions
+    assert rows_of_spark(grown) == rows_of_spark(
+        store_versions(prices, "goods_id", ["price"]))
