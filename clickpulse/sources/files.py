@@ -37,7 +37,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     starts after the lines of the earlier splits of the same file, whose counts
     come from a small per-split aggregate (one row per split, not per line).
     The id is a function of the scan partition and the row's place in it, so the
-    two reads of the same files in this plan give every line the same id.
+    two reads of the same files (one for the split counts, one for the lines)
+    give every line the same id.
     """
     tagged = raw.withColumn("_row_id", F.monotonically_increasing_id())
     splits = tagged.groupBy("file_name", "block_start").agg(
@@ -46,10 +47,11 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     splits = splits.withColumn(
         "_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-    # one row per split: at most (bytes read / split size) rows, so it is broadcast
-    # after a bounded count instead of shuffling every line to meet it
-    offsets = broadcast_if_small(splits.select("file_name", "block_start", "_first_id",
-                                               "_before"))
+    # One row per split: at most (bytes read / split size) rows. It is checkpointed
+    # (so counting it does not scan the files again) and broadcast after a bounded
+    # count, instead of shuffling every line to meet it.
+    offsets = splits.select("file_name", "block_start", "_first_id", "_before")
+    offsets = broadcast_if_small(offsets.checkpoint(eager=True))
     numbered = tagged.join(offsets, ["file_name", "block_start"])
     return numbered.select(
         "file_name",
