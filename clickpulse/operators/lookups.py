@@ -84,10 +84,6 @@ def _is_usable():
     return (F.col("http_status") == 200) & F.col("parsed") & F.col("city").isNotNull()
 
 
-def _usable(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(_is_usable())
-
-
 def load_geo_table(geo_responses: DataFrame) -> DataFrame:
     """The address-to-city table: the latest usable answer per address (exact text).
 
@@ -121,12 +117,18 @@ def geo_response_failures(geo_responses: DataFrame) -> DataFrame:
 
 
 def geo_answer_changes(geo_responses: DataFrame) -> DataFrame:
-    """Addresses whose usable answers name two or more cities across fetches."""
-    usable = _usable(decode_geo_responses(geo_responses))
-    changes = (usable.groupBy("ip")
-               .agg(F.count(F.lit(1)).alias("answers"),
-                    F.countDistinct("city").alias("cities"),
-                    F.max_by("city", F.struct("fetched_at", "fetch_id")).alias("final_city"))
+    """Addresses whose usable answers name two or more cities across fetches.
+
+    Usability is tested inside the aggregates (not as a filter the optimizer would
+    push below the decoding), so each body is parsed once.
+    """
+    decoded = decode_geo_responses(geo_responses)
+    usable = _is_usable()
+    changes = (decoded.groupBy("ip")
+               .agg(F.count(F.when(usable, F.lit(1))).alias("answers"),
+                    F.countDistinct(F.when(usable, F.col("city"))).alias("cities"),
+                    F.max_by("city", F.when(usable, F.struct("fetched_at", "fetch_id")))
+                    .alias("final_city"))
                .filter(F.col("cities") >= 2))
     return changes.select("ip", "answers", "cities", "final_city")
 
