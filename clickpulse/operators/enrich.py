@@ -6,7 +6,8 @@ broadcasts a side when its size statistics (planning time) or its measured
 shuffle size (adaptive execution) are under the broadcast thresholds, and
 otherwise runs a sort-merge join, where adaptive execution splits skewed keys
 (one gateway address carries a large share of all events). The range segments
-come from the vendor's fixed-size table and are broadcast after a row count.
+come from the vendor's fixed-size table and are broadcast after checking a bound
+on their rows computed from that table.
 """
 
 from __future__ import annotations
