@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 #: Feed sizes of the dashboard.
 TOP_CITIES = 5
@@ -24,17 +23,28 @@ def _order(count: str, key: str) -> list[Column]:
     return [F.col(count).desc(), F.col(key).desc()]
 
 
+def _ahead(count: str, key: str):
+    """Array-sort comparator: greater count first, then greater key."""
+    def compare(a, b):
+        return (F.when(a[count] > b[count], -1).when(a[count] < b[count], 1)
+                .when(a[key] > b[key], -1).when(a[key] < b[key], 1).otherwise(0))
+    return compare
+
+
 def top_k(counts: DataFrame, count: str, key: str, k: int) -> DataFrame:
     """The ``k`` rows with the greatest counts, ranked 1..k.
 
     ``orderBy().limit()`` plans as a per-partition top-k followed by a merge of
-    k rows per partition, so only k rows per task ever move; the final ranking
-    window sees at most k rows.
+    k rows per partition, so only k rows per task ever move; the k winners are
+    then numbered as one sorted array of at most k entries.
     """
-    order = _order(count, key)
-    best = counts.orderBy(*order).limit(k)
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                       "*")
+    columns = counts.columns
+    best = counts.orderBy(*_order(count, key)).limit(k)
+    rows = best.agg(F.array_sort(F.collect_list(F.struct(*columns)), _ahead(count, key))
+                    .alias("_rows"))
+    ranked = rows.select(F.posexplode("_rows").alias("_i", "_r"))
+    return ranked.select((F.col("_i") + 1).cast("int").alias("rank"),
+                         *[F.col(f"_r.{c}").alias(c) for c in columns])
 
 
 def rank_all(counts: DataFrame, count: str, key: str, checkpoint: bool = True) -> DataFrame:
@@ -55,9 +65,13 @@ def rank_all(counts: DataFrame, count: str, key: str, checkpoint: bool = True) -
     if checkpoint:
         placed = placed.checkpoint(eager=True)
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0))
-                           .alias("_offset"))
+    # one entry per partition: the offset of a partition is the sum of the sizes before it
+    parts_in_order = sizes.agg(F.array_sort(F.collect_list(F.struct("_part", "_size")))
+                               .alias("_p"))
+    offsets = parts_in_order.select(F.posexplode("_p").alias("_i", "_e"), "_p").select(
+        F.col("_e._part").alias("_part"),
+        F.aggregate(F.slice("_p", F.lit(1), F.col("_i")), F.lit(0).cast("bigint"),
+                    lambda acc, e: acc + e["_size"]).alias("_offset"))
     ranked = placed.join(F.broadcast(offsets), "_part")
     columns = [c for c in counts.columns]
     return ranked.select((F.col("_offset") + F.col("_pos") + 1).cast("int").alias("rank"),
