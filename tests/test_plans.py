@@ -54,3 +54,12 @@ def test_totals_project_only_needed_columns(spark, small_dir):
     plan = physical_plan(D.all_metrics(spark, small_dir))
     scan = [line for line in plan.splitlines() if "log_messages.parquet" in line][0]
     assert "msg_key" not in scan
+
+
+@pytest.mark.parametrize("job", ["top_cities", "top_keywords", "all_cities_ranked",
+                                 "feed_city_map", "feed_hot_searches"])
+def test_rankings_use_no_single_partition_window(spark, small_dir, job):
+    plan = physical_plan(getattr(D, job)(spark, small_dir))
+    assert "Window " not in plan
+    if job not in {"all_cities_ranked", "feed_city_map"}:
+        assert "TakeOrderedAndProject" in plan  # a per-task top-k, not a full sort
