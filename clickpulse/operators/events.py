@@ -15,14 +15,15 @@ from clickpulse.sources.topics import RECORD_KEY, distinct_records
 EVENT_COLUMNS = ["user_id", "ip", "ts", "url"]
 
 
-def distinct_values(records: DataFrame) -> DataFrame:
+def distinct_values(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """The distinct records with the columns every record-level step reads.
 
-    Every step below deduplicates this same projection, so a plan that needs
-    several of them (events, rejects, record counts) shuffles the records once
-    and reuses that exchange.
+    Every step below deduplicates this same projection. ``deduplicate=False``
+    declares the records distinct already (a stream removes repeats in its state
+    before each batch), which saves the shuffle.
     """
-    return distinct_records(records.select(*RECORD_KEY, "value", "kafka_ts"))
+    chosen = records.select(*RECORD_KEY, "value", "kafka_ts")
+    return distinct_records(chosen) if deduplicate else chosen
 
 
 def decode_message_values(records: DataFrame) -> DataFrame:
@@ -68,18 +69,18 @@ def rejected_file_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "reason", "line")
 
 
-def parse_log_lines(records: DataFrame) -> DataFrame:
+def parse_log_lines(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """The accepted events of the topic records: one row per accepted distinct record."""
-    readable = (distinct_values(records)
+    readable = (distinct_values(records, deduplicate)
                 .withColumn("line", L.decode_utf8(F.col("value")))
                 .filter(F.col("line").isNotNull()))
     return parse_lines(readable, keep=RECORD_KEY + ["kafka_ts"]).select(
         *RECORD_KEY, "user_id", "ip", "ts", "url", "kafka_ts")
 
 
-def rejected_lines(records: DataFrame) -> DataFrame:
+def rejected_lines(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct topic records that no metric may count, with the first failing reason."""
-    distinct = distinct_values(records)
+    distinct = distinct_values(records, deduplicate)
     text = L.decode_utf8(F.col("value"))
     fields = L.split_fields(text)
     reason = (F.when(F.col("value").isNull(), F.lit(L.NULL_VALUE))

@@ -180,13 +180,17 @@ class DashboardStream:
                 F.sum("events").alias("events")), batch_id)
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of distinct records into the committed outputs."""
+        """Fold one micro-batch of distinct records into the committed outputs.
+
+        ``records`` must hold each record once (as :meth:`prepare` delivers them).
+        """
         batch = records.persist()
         # one lookup index per batch, re-read from the stores so new writes apply
         index = M.lookup_index(self._resolving_lookups(self.lookups()))
         try:
-            self.store.write("quarantine", E.rejected_lines(batch), batch_id)
-            events = E.parse_log_lines(batch)
+            # repeated records were already removed by the stream's state
+            self.store.write("quarantine", E.rejected_lines(batch, deduplicate=False), batch_id)
+            events = E.parse_log_lines(batch, deduplicate=False)
             if self.state == "totals":
                 self.fold_totals(self.batch_partials(events), index, batch_id)
             else:
