@@ -237,7 +237,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 80, words: int = 5, key: st
     placed = (rows.select("key", *_ROW).join(facts.drop("open").dropDuplicates(_ROW), _ROW)
               .join(groups.withColumnRenamed("node", "name"), "name", "left")
               .withColumn("group", F.coalesce("component", "name")))
-    first = placed.where("group is not null").groupBy("group").agg(F.min(F.struct("key", *_ROW)).alias("first"))
+    # written, so that a group with very many documents can be split in the join
+    first = written("first", placed.where("group is not null").groupBy("group").agg(F.min(F.struct("key", *_ROW)).alias("first")))
     return placed.join(first, "group", "left").select(
         F.col("key").alias(key), "n_shingles", F.when(F.col("first").isNull(), F.col("key")).otherwise(F.col("first.key")).alias("component_id"),
         (F.col("first").isNull() | ((F.col("first._row_a") == F.col("_row_a")) & (F.col("first._row_b") == F.col("_row_b")))).alias("kept"), *_ROW)

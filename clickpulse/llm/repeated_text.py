@@ -22,6 +22,7 @@ passage that very many documents share never meets in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -80,9 +81,9 @@ def _blocks(flat: np.ndarray, begin: np.ndarray, at: np.ndarray, first: np.ndarr
     does ``begin``'s own text from the run's ``first`` window on."""
     far, near = at - first, at - first - n + 1
     top, low = far // size, near // size
-    count = top - low + 1
-    run = np.repeat(np.arange(len(at)), count)
-    grid = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
+    made = top - low + 1
+    run = np.repeat(np.arange(len(at)), made)
+    grid = low[run] + np.arange(len(run)) - np.repeat(np.cumsum(made) - made, made)
     last_window = at[run] - np.maximum(grid * size, near[run])
     first_window = at[run] - np.minimum(grid * size + size - 1, far[run])
     shift = begin[run]
@@ -106,6 +107,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """For each row (``_row_a``, ``_row_b``, ``text``) with a repeated passage, its
     ``spans``: (first, last) byte places of repeated windows, which may overlap."""
     spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "repeated-text")
+    number = count()
 
     def written(name: str, table: DataFrame) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
@@ -140,35 +142,41 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                 first, n = (left.flatten().field(k).to_numpy().astype(np.int64) for k in ("first", "n"))
             else:
                 row, first, n = np.arange(len(at)), base, batch.column("n").to_numpy().astype(np.int64)
-            run, shared, whole, start, count = _blocks(flat, (offsets[:-1] - base)[row], at[row], first, n, length, size)
+            run, shared, whole, start, windows = _blocks(flat, (offsets[:-1] - base)[row], at[row], first, n, length, size)
             ids = [batch.column(c).take(pa.array(row[run])) for c in [*_ROW, "first"]]
-            yield pa.RecordBatch.from_arrays([*ids, _longs(shared), _longs(whole), _ints(start), _ints(count)],
+            yield pa.RecordBatch.from_arrays([*ids, _longs(shared), _longs(whole), _ints(start), _ints(windows)],
                                              [*_ROW, "base", "shared", "whole", "first", "n"])
 
     made = "_row_a long, _row_b long, base int, shared long, whole long, first int, n int"
     span = F.struct("first", (F.col("first") + F.col("n") + F.lit(length - 1)).cast("int").alias("last")).alias("span")
 
+    def among(table: DataFrame, digit: str, groups: DataFrame) -> DataFrame:
+        """The rows of ``table`` whose digit is in ``groups``. Spark splits a skewed side of
+        a join only where no aggregate stands below it, so the groups are written first."""
+        return table.join(written(f"groups-{next(number)}", groups), digit, "left_semi")
+
     def settle(table: DataFrame, digit: str, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The spans of whole copies, and one of each different row with a common digit."""
         groups = table.groupBy(digit, "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*_ROW, *columns)).alias("one"))
-        mixed = groups.join(twice(groups, digit), digit, "left_semi").select("one.*")
+        groups = written(f"groups-{next(number)}", groups)
+        mixed = among(groups, digit, twice(groups, digit)).select("one.*")
         return table.join(groups.where("copies > 1").select("whole"), "whole", "left_semi").select(*_ROW, span), mixed
 
     runs = written("runs", rows.select(*_ROW, "text").mapInArrow(find, _RUNS))
-    runs = written("anchored", runs.join(twice(runs, "anchor"), "anchor"))
+    runs = written("anchored", among(runs, "anchor", twice(runs, "anchor")))
     copied_runs, mixed = settle(runs, "anchor", "at", "first", "n")
     mixed = mixed.groupBy(*_ROW).agg(F.collect_list(F.struct("at", "first", "n")).alias("runs"))
     texts = rows.select(*_ROW, "text").join(mixed, _ROW)
     texts = written("edges", texts.mapInArrow(edges, "_row_a long, _row_b long, at int, first int, n int, text binary"))
 
     parts = written("blocks", texts.mapInArrow(lambda b: blocks(BLOCK, b), made))
-    parts = written("shared", parts.join(twice(parts, "shared"), "shared"))
+    parts = written("shared", among(parts, "shared", twice(parts, "shared")))
     copied_blocks, mixed = settle(parts, "shared", "base", "first", "n")
     mixed = mixed.groupBy(*_ROW, F.col("base").alias("start")).agg(F.collect_list(F.struct("first", "n")).alias("left"))
     texts = texts.withColumnRenamed("first", "start").join(mixed, [*_ROW, "start"])
     single = written("windows", texts.select(*_ROW, "at", F.col("start").alias("first"), "left", "text").mapInArrow(
         lambda b: blocks(1, b), made).select(*_ROW, "shared", "first", "n"))
-    windows = single.join(twice(single, "shared"), "shared", "left_semi").select(*_ROW, span)
+    windows = among(single, "shared", twice(single, "shared")).select(*_ROW, span)
 
     together = copied_runs.union(copied_blocks).union(windows)
     return together.groupBy(*_ROW).agg(F.collect_list("span").alias("_spans"))
