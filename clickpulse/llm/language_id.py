@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 SAMPLE_TEXTS = 20_000
 UNDETERMINED = "und"
 _LETTERS = 4096
-_ROWS = 256
+_ROWS = 128
 
 
 @lru_cache(maxsize=1)
@@ -65,11 +65,11 @@ def text_vectors(flat: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, i
         a, b = np.searchsorted(row, [first, last])
         kinds, at = np.unique(triplets[a:b], return_inverse=True)
         bundle = np.zeros((last - first, DIMENSIONS), np.float32)
-        for k in range(0, len(kinds), 8192):
-            part = kinds[k:k + 8192]
+        for k in range(0, len(kinds), 4096):
+            part = kinds[k:k + 4096]
             bound = turned[0][part >> 24] * turned[1][part >> 12 & 4095] * turned[2][part & 4095]
             weight = np.zeros((last - first, len(part)), np.float32)
-            here = (at >= k) & (at < k + 8192)
+            here = (at >= k) & (at < k + 4096)
             weight[row[a:b][here] - first, at[here] - k] = counts[a:b][here]
             bundle += weight @ bound.astype(np.float32)
         norm = np.linalg.norm(bundle, axis=1, keepdims=True)

@@ -67,7 +67,7 @@ def _lone_shingles(rows: DataFrame, percent: int, words: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slice_id = TaskContext.get().partitionId() << 32
-        for batch, flat, offsets in slices(batches, "text", 4 << 20):
+        for batch, flat, offsets in slices(batches, "text", 2 << 20):
             values, bounds = shingle_sets(flat, offsets, words)
             names, size = _set_names(values, bounds), np.diff(bounds)
             _, first, same = np.unique(names[:, 0], return_index=True, return_inverse=True)

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -70,7 +70,7 @@ class SpanHash:
     """64-bit hashes of any spans of one byte array, from prefix sums."""
 
     def __init__(self, flat: np.ndarray) -> None:
-        self.powers, self.inverse = _powers(max(21, int(len(flat)).bit_length()))
+        self.powers, self.inverse = _powers(max(20, (len(flat) - 1).bit_length() if len(flat) else 0))
         self.prefix = np.zeros(len(flat) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[flat] * self.powers[:len(flat)], out=self.prefix[1:])
 

@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
             held, number = [], number + 1
             return pa.RecordBatch.from_pydict(row)
 
-        for batch, flat, offsets in slices(batches, "text", 4 << 20):
+        for batch, flat, offsets in slices(batches, "text", 2 << 20):
             ids, bounds = encoder.ids(flat, offsets)
             if end_id is not None:
                 ids = np.insert(ids, bounds[1:], end_id)

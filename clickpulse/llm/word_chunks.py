@@ -51,7 +51,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]], after_letters: bool,
-                 alone: bytes = b"", keep: int = 400_000) -> None:
+                 alone: bytes = b"", keep: int = 200_000) -> None:
         self.encode, self.after_letters, self.alone, self.keep = encode, after_letters, alone, keep
         self.known: dict[bytes, bytes] = {}
 
