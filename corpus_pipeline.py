@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 #: Repeated passages from this many bytes on are cut out: less than 50 words of prose.
 PASSAGE_BYTES = 240
-#: Texts less like every language than this are not prose in any of them.
-LEAST_COSINE = 0.2
+#: Below this a text is as far from every language as random letters are.
+LEAST_COSINE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
