@@ -43,16 +43,16 @@ def digests(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.concatenate([length[:, None], packed.astype(np.uint8)], axis=1)
 
 
-@F.pandas_udf(StringType())
-def _fingerprint(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+@F.arrow_udf(StringType())
+def _fingerprint(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in parts:
-        flat, offsets = text_bytes(pa.array(texts, pa.large_string()))
+        flat, offsets = text_bytes(texts)
         out, first = [], 0
         while first < len(texts):
             last = min(max(int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1, first + 1), len(texts))
             out += [d.tobytes().hex() for d in digests(flat[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])]
             first = last
-        yield pd.Series(out, dtype=object)
+        yield pa.array(out, pa.string())
 
 
 def fingerprint(text: Column | str) -> Column:
