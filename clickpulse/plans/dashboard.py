@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions import geo as G
 from clickpulse.functions.buckets import FEMALE, MALE
+from clickpulse.functions.loglines import is_payment, is_search
 from clickpulse.operators import enrich as J
 from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
@@ -110,6 +111,13 @@ def load_ip_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return Shop(spark, folder).ranges
 
 
+def load_ip_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The hand-kept address list: the first two tab-separated fields of every line that isn't empty."""
+    fields = F.split("line", "\t")
+    return Shop(spark, folder).tables.ip_list.filter("line != ''").select(
+        "line_id", fields[0].alias("ip"), F.get(fields, 1).alias("city"))
+
+
 def decode_geo_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored geolocation answer decoded into city, province and coordinates."""
     decoded = LK.decode_geo_responses(Shop(spark, folder).tables.geo_responses)
@@ -123,10 +131,8 @@ def geo_response_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_answer_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Addresses whose usable answers name different cities across fetches."""
-    shop = Shop(spark, folder)
-    changes = LK.geo_answer_changes(shop.tables.geo_responses).drop("final_city")
-    final = shop.geo_table.select("ip", F.col("city").alias("final_city"))
-    return changes.join(final, "ip", "left").select("ip", "answers", "cities", "final_city")
+    return LK.geo_answer_changes(Shop(spark, folder).tables.geo_responses).select(
+        "ip", "answers", "cities", "final_city")
 
 
 def price_write_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,7 +290,7 @@ def event_conservation(spark: SparkSession, folder: str) -> DataFrame:
     return conservation(shop.records, shop.lookups)
 
 
-RECORD, REJECTED = "record", "rejected"
+RECORD, REJECTED, PAYMENT, SEARCH = "record", "rejected", "payment", "search"
 
 
 def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
@@ -298,6 +304,9 @@ def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
     parts = [M.contribution(RECORD, F.lit(""), F.lit(1)),
              F.when(F.col("reason").isNotNull(),
                     M.contribution(REJECTED, F.col("reason"), F.lit(1))),
+             # counted before the lookups, which must neither lose nor multiply them
+             F.when(F.col("reason").isNull() & is_payment(F.col("url")), M.contribution(PAYMENT, F.lit(""), F.lit(1))),
+             F.when(F.col("reason").isNull() & is_search(F.col("url")), M.contribution(SEARCH, F.lit(""), F.lit(1))),
              *M.event_contributions(F.col("reason").isNull())]
     partials = M.fold_keys(M.explode_contributions(classified, parts))
     hits = M.lookup_index(lookups).select("kind", "key", F.lit(True).alias("_hit"))
@@ -312,6 +321,7 @@ def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
     hit, miss = F.col("_hit").isNotNull(), F.col("_hit").isNull()
     wide = matched.agg(
         total(RECORD).alias("records"), total(REJECTED).alias("rejected"),
+        total(PAYMENT).alias("payments"), total(SEARCH).alias("searches"),
         *[total(kind, cond).alias(f"{kind}_{side}")
           for kind in (M.BY_IP, M.BY_USER, M.BY_GOODS, M.BY_KEYWORD)
           for side, cond in (("hit", hit), ("miss", miss))])
@@ -326,8 +336,8 @@ def conservation(records: DataFrame, lookups: M.Lookups) -> DataFrame:
     rows = F.array(
         line(M.CITY, c("records"), c("ip_hit"), c("ip_miss"), c("rejected")),
         line(M.SEX, c("records"), c("user_hit"), c("user_miss"), c("rejected")),
-        line(M.AMOUNT, c("goods_hit") + c("goods_miss"), c("goods_hit"), c("goods_miss"), zero),
-        line(M.KEYWORD, c("keyword_miss"), c("keyword_miss"), zero, zero))
+        line(M.AMOUNT, c("payments"), c("goods_hit"), c("goods_miss"), zero),
+        line(M.KEYWORD, c("searches"), c("keyword_hit") + c("keyword_miss"), zero, zero))
     table = wide.select(F.inline(rows))
     law = F.col("records") == F.col("counted") + F.col("missed") + F.col("rejected")
     return table.filter(F.assert_true(law, "event conservation does not hold").isNull())

@@ -7,6 +7,8 @@ output folder, replacing what a previous run of the same job wrote there.
     python -m clickpulse.plans.writers records <tables> <out>
     python -m clickpulse.plans.writers backfill <log folder> <tables> <out>
     python -m clickpulse.plans.writers feeds <tables> <out>
+    python -m clickpulse.plans.writers sales <tables> <out>
+    python -m clickpulse.plans.writers ship <log folder> <brokers> [<topic>]
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
 from clickpulse.operators import metrics as M
 from clickpulse.plans import export as X
+from clickpulse.plans.journeys import daily_city_sales
 from clickpulse.plans.shop import Shop
 from clickpulse.session import build_session
 from clickpulse.sources import files as FS
@@ -79,6 +82,16 @@ def backfill_from_log_folder(spark: SparkSession, log_folder: str, tables: str,
     return spark.read.parquet(f"{out}/totals")
 
 
+def report_city_sales(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the daily sales report of every city."""
+    X.write_table(daily_city_sales(spark, folder), f"{out}/daily_city_sales")
+
+
+def ship_log_files(spark: SparkSession, log_folder: str, brokers: str, topic: str = FS.DEFAULT_TOPIC) -> None:
+    """Publish every line of the rolled files under ``log_folder`` to a Kafka topic."""
+    FS.write_to_kafka(FS.as_topic_records(FS.read_log_folder(spark, log_folder), topic), brokers, topic)
+
+
 def publish_feeds(spark: SparkSession, folder: str, out: str) -> None:
     """One JSON document per dashboard feed under ``out/feed=<name>/``."""
     X.write_feed_documents(X.publish_feed_json(spark, folder), out)
@@ -87,7 +100,8 @@ def publish_feeds(spark: SparkSession, folder: str, out: str) -> None:
 def main(argv: list[str] | None = None) -> None:
     args = sys.argv[1:] if argv is None else argv
     jobs = {"lookups": (refresh_lookup_tables, (2, 3)), "records": (export_records, (2,)),
-            "backfill": (backfill_from_log_folder, (3,)), "feeds": (publish_feeds, (2,))}
+            "backfill": (backfill_from_log_folder, (3,)), "feeds": (publish_feeds, (2,)),
+            "sales": (report_city_sales, (2,)), "ship": (ship_log_files, (2, 3))}
     if not args or args[0] not in jobs or len(args) - 1 not in jobs[args[0]][1]:
         print(__doc__, file=sys.stderr)
         raise SystemExit(2)

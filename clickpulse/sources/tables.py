@@ -15,6 +15,7 @@ USER_PROFILES = "write_seq BIGINT, user_id STRING, sex STRING, written_at TIMEST
 #: Stored answers of the IP geolocation service.
 GEO_RESPONSES = "fetch_id BIGINT, ip STRING, fetched_at TIMESTAMP, http_status INT, body STRING"
 #: The geolocation vendor's IPv4 range table.
+IP_LIST = "line_id BIGINT, line STRING"
 IP_RANGES = ("range_id BIGINT, ip_from STRING, ip_to STRING, city_id BIGINT, city STRING, "
              "province STRING, lng DOUBLE, lat DOUBLE")
 
@@ -25,6 +26,7 @@ SCHEMAS = {
     "user_profiles": USER_PROFILES,
     "geo_responses": GEO_RESPONSES,
     "ip_ranges": IP_RANGES,
+    "ip_list": IP_LIST,
 }
 
 

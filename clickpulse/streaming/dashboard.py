@@ -11,8 +11,9 @@ records (same topic, partition and offset); each micro-batch then runs a
 4. reports lookup misses, and
 5. commits batch N.
 
-Every output is written under its batch id with overwrite, so a replayed batch
-rewrites the same rows; readers take the newest committed batch. Offsets and
+Every output is written under its batch id, and a batch that is already committed
+is skipped when replayed, whatever the lookup stores hold by then; readers take
+the newest committed batch. Offsets and
 the deduplication state live in the checkpoint, so a restart resumes without
 loss or double counting.
 
@@ -183,7 +184,10 @@ class DashboardStream:
         """Fold one micro-batch of distinct records into the committed outputs.
 
         ``records`` must hold each record once (as :meth:`prepare` delivers them).
+        A batch that is already committed stays as it is.
         """
+        if self.store.is_committed(batch_id):
+            return
         batch = records.persist()
         # one lookup index per batch, re-read from the stores so new writes apply
         index = M.lookup_index(self._resolving_lookups(self.lookups()))
@@ -214,6 +218,7 @@ class DashboardStream:
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False,
               trigger: str = TRIGGER) -> StreamingQuery:
+        self.store.check_checkpoint(checkpoint)
         writer = (self.prepare(records).writeStream
                   .foreachBatch(self.process_batch)
                   .option("checkpointLocation", checkpoint))
@@ -225,6 +230,14 @@ class DashboardStream:
         """The totals of the newest committed batch."""
         return self.store.latest("totals", M.TOTALS_SCHEMA)
 
+    def totals_at(self, when: str) -> DataFrame:
+        """The totals a reader saw at ``when`` (UTC 'yyyy-MM-dd HH:mm:ss'): those of the
+        newest batch committed before it; no rows if there was none."""
+        batch = self.store.committed_before(when)
+        if batch is None:
+            return self.spark.createDataFrame([], M.TOTALS_SCHEMA)
+        return self.store.read("totals", batch)
+
 
 def run_to_completion(spark: SparkSession, records_path: str, tables: str, output: str,
                       checkpoint: str, live: bool = False,

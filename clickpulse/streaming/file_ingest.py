@@ -52,6 +52,8 @@ class FileIngest:
         self.store = BatchStore(spark, output)
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
+        if self.store.is_committed(batch_id):
+            return
         numbered = lines if "line_no" in lines.columns else FS.number_lines(lines)
         numbered = numbered.persist()
         try:
@@ -64,6 +66,7 @@ class FileIngest:
 
     def start(self, lines: DataFrame, checkpoint: str, available_now: bool = False,
               trigger: str = "30 seconds") -> StreamingQuery:
+        self.store.check_checkpoint(checkpoint)
         writer = lines.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", checkpoint)
         writer = (writer.trigger(availableNow=True) if available_now

@@ -1,9 +1,9 @@
 """A folder of per-batch tables with a commit log, for idempotent streaming outputs.
 
 ``foreachBatch`` may run a batch more than once. Every output of batch N is
-written to ``<table>/batch_id=N`` with overwrite, so a replay replaces it with
-the same rows; batch N is visible only after its id is appended to the commit
-log. Readers take the newest committed batch, never a partial one.
+written to ``<table>/batch_id=N``; batch N is visible only after its id is
+appended to the commit log, and a committed batch is never written again. Readers
+take the newest committed batch, never a partial one.
 """
 
 from __future__ import annotations
@@ -41,6 +41,22 @@ class BatchStore:
         except AnalysisException:  # no batch committed yet: the folder does not exist
             return None
 
+    def is_committed(self, batch_id: int) -> bool:
+        commits = self.committed()
+        return commits is not None and not commits.filter(F.col("batch_id") == int(batch_id)).isEmpty()
+
+    def check_checkpoint(self, checkpoint: str) -> None:
+        """Refuse a new checkpoint on a folder that already holds batches.
+
+        Its batch ids would start again at 0, and new data would pass for replays.
+        """
+        if self.last_committed() is None:
+            return
+        try:
+            self.spark.read.text(f"{checkpoint}/metadata").first()
+        except AnalysisException:
+            raise ValueError(f"{self.path} holds batches of another checkpoint than {checkpoint}") from None
+
     def last_committed(self, before: int | None = None) -> int | None:
         """The newest committed batch id (below ``before`` when given)."""
         commits = self.committed()

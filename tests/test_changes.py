@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,7 +71,8 @@ def test_batch_store_reads_only_committed_batches(spark, tmp_path):
 def test_conservation_fails_when_a_lookup_multiplies_events(spark, small_dir):
     shop = Shop(spark, small_dir)
     assert D.conservation(shop.records, shop.lookups).count() == 4
-    doubled = shop.user_table.unionByName(shop.user_table)
-    broken = M.Lookups(shop.geo_table, shop.price_table, doubled)
-    with pytest.raises(Exception, match="event conservation does not hold"):
-        D.conservation(shop.records, broken).collect()
+    for name in ("geo_table", "price_table", "user_table"):
+        table = getattr(shop, name)
+        broken = dataclasses.replace(shop.lookups, **{name: table.unionByName(table)})
+        with pytest.raises(Exception, match="event conservation does not hold"):
+            D.conservation(shop.records, broken).collect()

@@ -13,6 +13,7 @@ from clickpulse.sources import tables as TB
 from clickpulse.streaming import dashboard as S
 from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream, \
     read_text_folder_stream
+from tests.fixture_tables import write_tables
 from tests.compare import rows_of_spark
 from tests.test_ranking import check_bounds
 
@@ -85,6 +86,25 @@ def test_replayed_batch_changes_nothing(spark, small_dir, tmp_path, state):
     assert once == rows_of_spark(D.all_metrics(spark, small_dir))
 
 
+@pytest.mark.parametrize("live", [False, True])
+def test_replay_after_new_store_writes_changes_nothing(spark, tmp_path, live):
+    def tables(price, city):
+        write_tables(spark, str(tmp_path), prices={"7": price}, users={"a": "男"}, geo={"1.1.1.1": (city, "116", "39")},
+                     lines=["a\t1.1.1.1\t2024-01-01 10:00:00\t/pay/7"])
+
+    tables("5", "北京市")
+    job = S.DashboardStream(spark, str(tmp_path), str(tmp_path / "store"), live=live)
+    batch = TB.read_table(spark, str(tmp_path), "log_messages")
+    job.process_batch(batch, 0)
+    once = rows_of_spark(job.current_totals())
+    tables("900", "上海市")
+    job.process_batch(TB.read_table(spark, str(tmp_path), "log_messages"), 0)
+    assert rows_of_spark(job.current_totals()) == once == rows_of_spark(job.totals_at("2999-01-01 00:00:00"))
+    assert job.totals_at("2000-01-01 00:00:00").isEmpty()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        job.start(None, str(tmp_path / "new-checkpoint"))
+
+
 @pytest.mark.parametrize("argv", [[], ["broker:9092"], ["a", "b", "c"]])
 def test_job_refuses_wrong_arguments(argv):
     with pytest.raises(SystemExit) as stop:
