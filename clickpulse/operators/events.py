@@ -1,7 +1,7 @@
 """From topic records and file lines to accepted events and quarantined rejects.
 
-A topic record is decoded once, split once and judged once; every metric reads
-the same accepted events, so a line is never parsed twice.
+Records are decoded, split and judged where they are read. Repeated records are
+removed after that, so the shuffle this needs carries parsed columns, not raw values.
 """
 
 from __future__ import annotations
@@ -15,24 +15,13 @@ from clickpulse.sources.topics import RECORD_KEY, distinct_records
 EVENT_COLUMNS = ["user_id", "ip", "ts", "url"]
 
 
-def distinct_values(records: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """The distinct records with the columns every record-level step reads.
-
-    Every step below deduplicates this same projection. ``deduplicate=False``
-    declares the records distinct already (a stream removes repeats in its state
-    before each batch), which saves the shuffle.
-    """
-    chosen = records.select(*RECORD_KEY, "value", "kafka_ts")
-    return distinct_records(chosen) if deduplicate else chosen
-
-
 def decode_message_values(records: DataFrame) -> DataFrame:
     """One row per distinct record: its value as text and a readability status.
 
     ``line`` is the UTF-8 text byte for byte (a trailing carriage return stays),
     null unless the status is 'ok'. The message key plays no part.
     """
-    distinct = distinct_values(records)
+    distinct = distinct_records(records.select(*RECORD_KEY, "value"))
     return distinct.select(
         *RECORD_KEY,
         L.decode_utf8(F.col("value")).alias("line"),
@@ -70,25 +59,29 @@ def rejected_file_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_log_lines(records: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """The accepted events of the topic records: one row per accepted distinct record."""
-    readable = (distinct_values(records, deduplicate)
-                .withColumn("line", L.decode_utf8(F.col("value")))
+    """The accepted events of the topic records: one row per accepted distinct record.
+
+    Without ``deduplicate`` repeated records stay. A stream has removed them before, and a
+    job that needs few columns selects these first and removes the repeats itself.
+    """
+    readable = (records.withColumn("line", L.decode_utf8(F.col("value")))
                 .filter(F.col("line").isNotNull()))
-    return parse_lines(readable, keep=RECORD_KEY + ["kafka_ts"]).select(
+    events = parse_lines(readable, keep=RECORD_KEY + ["kafka_ts"]).select(
         *RECORD_KEY, "user_id", "ip", "ts", "url", "kafka_ts")
+    return distinct_records(events) if deduplicate else events
 
 
 def rejected_lines(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct topic records that no metric may count, with the first failing reason."""
-    distinct = distinct_values(records, deduplicate)
     text = L.decode_utf8(F.col("value"))
     fields = L.split_fields(text)
     reason = (F.when(F.col("value").isNull(), F.lit(L.NULL_VALUE))
               .when(text.isNull(), F.lit(L.BAD_UTF8))
               .otherwise(L.line_reject_reason(fields)))
-    return (distinct.withColumn("reason", reason)
-            .filter(F.col("reason").isNotNull())
-            .select(*RECORD_KEY, "reason", "value"))
+    rejected = (records.withColumn("reason", reason)
+                .filter(F.col("reason").isNotNull())
+                .select(*RECORD_KEY, "reason", "value"))
+    return distinct_records(rejected) if deduplicate else rejected
 
 
 def classify_records(records: DataFrame) -> DataFrame:
@@ -97,18 +90,18 @@ def classify_records(records: DataFrame) -> DataFrame:
     The fields are null for rejected records. One projection serves both sides,
     so counting accepted and rejected records needs a single pass.
     """
-    distinct = distinct_values(records)
     text = L.decode_utf8(F.col("value"))
     fields = L.split_fields(text)
     reason = (F.when(F.col("value").isNull(), F.lit(L.NULL_VALUE))
               .when(text.isNull(), F.lit(L.BAD_UTF8))
               .otherwise(L.line_reject_reason(fields)))
-    classified = distinct.select(*RECORD_KEY, "kafka_ts", fields.alias("_fields"),
+    classified = records.select(*RECORD_KEY, "kafka_ts", fields.alias("_fields"),
                                  reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return classified.select(*RECORD_KEY, "kafka_ts", "reason",
-                             *[F.when(ok, column).alias(name) for column, name in
-                               zip(_event_columns(), EVENT_COLUMNS)])
+    return distinct_records(classified.select(
+        *RECORD_KEY, "kafka_ts", "reason",
+        *[F.when(ok, column).alias(name) for column, name in
+          zip(_event_columns(), EVENT_COLUMNS)]))
 
 
 def pay_events(events: DataFrame, prefix: str = L.PAY_PREFIX) -> DataFrame:

@@ -96,6 +96,13 @@ def key_partials(events: DataFrame, group_by: list[str] | None = None) -> DataFr
     return fold_keys(fan_out_keys(events, group_by), group_by)
 
 
+def count_keys(events: DataFrame, kind: str, column: str) -> DataFrame:
+    """The partials of one kind alone, keyed by ``column``; ``last_ts`` where events have a time."""
+    last = F.max("ts") if "ts" in events.columns else F.lit(None).cast("timestamp")
+    return events.groupBy(F.lit(kind).alias("kind"), F.col(column).alias("key")).agg(
+        F.count(F.lit(1)).alias("events"), last.alias("last_ts"))
+
+
 def _position(valid: Column, last_ts: Column, lng: Column, lat: Column) -> Column:
     """An ordering key for positions: greatest (ts, lng, lat) wins, null time lowest."""
     return F.when(valid, F.struct(last_ts.isNotNull().alias("has_ts"), last_ts.alias("ts"),

@@ -163,63 +163,65 @@ def geo_source_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def geo_exact_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted event with the city and position of its address (exact text)."""
     shop = Shop(spark, folder)
-    return J.geo_exact_join(shop.events, shop.geo_table)
+    return J.geo_exact_join(shop.distinct_events("ip", "ts"), shop.geo_table)
 
 
 def geo_range_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted event with the vendor range that contains its address."""
     shop = Shop(spark, folder)
-    return J.geo_range_join(shop.events, shop.ranges)
+    return J.geo_range_join(shop.distinct_events("ip", "ts"), shop.ranges)
 
 
 def priced_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment with the current price of its goods id."""
     shop = Shop(spark, folder)
-    return J.priced_payments(shop.payments, shop.price_table)
+    return J.priced_payments(shop.distinct_events("goods_id", of=E.pay_events), shop.price_table)
 
 
 def payments_priced_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment priced as the store stood when its record arrived."""
     shop = Shop(spark, folder)
-    return J.payments_priced_at_arrival(shop.payments, shop.tables.goods_prices)
+    payments = shop.distinct_events("goods_id", "kafka_ts", of=E.pay_events)
+    return J.payments_priced_at_arrival(payments, shop.tables.goods_prices)
 
 
 def events_with_sex(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted event with its user's current sex bucket."""
     shop = Shop(spark, folder)
-    return J.events_with_sex(shop.events, shop.user_table)
+    return J.events_with_sex(shop.distinct_events("user_id"), shop.user_table)
 
 
 def events_with_sex_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted event with its user's sex bucket when the record arrived."""
     shop = Shop(spark, folder)
-    return J.events_with_sex_at_arrival(shop.events, shop.tables.user_profiles)
+    return J.events_with_sex_at_arrival(shop.distinct_events("user_id", "kafka_ts"),
+                                        shop.tables.user_profiles)
 
 
 def metric_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """Per accepted event, one contribution row per metric it feeds."""
     shop = Shop(spark, folder)
-    return M.metric_fan_out(shop.events, shop.lookups)
+    return M.metric_fan_out(shop.distinct_events(*E.EVENT_COLUMNS), shop.lookups)
 
 
 def lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Lookup keys that left events uncounted, per metric."""
     shop = Shop(spark, folder)
-    return M.lookup_misses(shop.events, shop.lookups)
+    return M.lookup_misses(shop.distinct_events(*E.EVENT_COLUMNS), shop.lookups)
 
 
 # ---------------------------------------------------------------------------
 # Totals
 
 
-def _partials(shop: Shop) -> DataFrame:
-    """Per-lookup-key partials of the topic events."""
-    return M.key_partials(shop.events)
+def _address_partials(shop: Shop) -> DataFrame:
+    """Events and latest event time of each address."""
+    return M.count_keys(shop.distinct_events("ip", "ts"), M.BY_IP, "ip")
 
 
 def _city_totals(shop: Shop) -> DataFrame:
     """Per-city counts and last positions of the topic events."""
-    return M.city_totals(_partials(shop), shop.lookups.geo_table)
+    return M.city_totals(_address_partials(shop), shop.geo_table)
 
 
 def city_event_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,20 +243,20 @@ def city_counts_with_positions(spark: SparkSession, folder: str) -> DataFrame:
 def transaction_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Total amount of priced payments and how many were summed."""
     shop = Shop(spark, folder)
-    by_goods = shop.payments.groupBy(F.col("goods_id").alias("key")).agg(
-        F.count(F.lit(1)).alias("events")).withColumn("kind", F.lit(M.BY_GOODS))
-    return M.amount_totals(by_goods, shop.lookups.price_table)
+    payments = shop.distinct_events("goods_id", of=E.pay_events)
+    return M.amount_totals(M.count_keys(payments, M.BY_GOODS, "goods_id"), shop.price_table)
 
 
 def sex_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events per sex bucket; both buckets always present."""
     shop = Shop(spark, folder)
-    return M.both_sexes(M.sex_totals(_partials(shop), shop.lookups.user_table))
+    by_user = M.count_keys(shop.distinct_events("user_id"), M.BY_USER, "user_id")
+    return M.both_sexes(M.sex_totals(by_user, shop.user_table))
 
 
 def keyword_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Searches per keyword, compared as exact text."""
-    searches = Shop(spark, folder).searches
+    searches = Shop(spark, folder).distinct_events("keyword", of=E.search_events)
     return searches.groupBy("keyword").agg(F.count(F.lit(1)).alias("searches"))
 
 
@@ -276,7 +278,7 @@ def top_keywords(spark: SparkSession, folder: str, k: int = R.TOP_KEYWORDS) -> D
 def all_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """All four running totals in one (metric, key, value, lng, lat) table."""
     shop = Shop(spark, folder)
-    return M.all_metrics(shop.events, shop.lookups)
+    return M.all_metrics(shop.distinct_events(*E.EVENT_COLUMNS), shop.lookups)
 
 
 def event_conservation(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,8 +394,7 @@ def feed_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _range_city_totals(shop: Shop) -> DataFrame:
     """Per range city: events and last position, with positions from the range table."""
-    by_ip = _partials(shop).filter(F.col("kind") == M.BY_IP).select(
-        F.col("key").alias("ip"), "events", "last_ts")
+    by_ip = _address_partials(shop).withColumnRenamed("key", "ip").drop("kind")
     placed = J.place_addresses(by_ip, "ip", J.range_segments(shop.ranges),
                                bound=J.segment_bound(shop.ranges))
     located = placed.filter(F.col("city").isNotNull())
@@ -433,7 +434,7 @@ def feed_sex_split_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate hot-search ranking from a bounded frequent-items sketch."""
-    searches = Shop(spark, folder).searches.select("keyword")
+    searches = Shop(spark, folder).distinct_events("keyword", of=E.search_events).select("keyword")
     return R.approx_top_k(searches, "keyword", R.TOP_KEYWORDS, "searches")
 
 

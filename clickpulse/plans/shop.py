@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
 from clickpulse.operators.metrics import Lookups
 from clickpulse.sources.tables import Tables
+from clickpulse.sources.topics import RECORD_KEY, distinct_records
 
 
 class Shop:
@@ -33,6 +35,13 @@ class Shop:
         """Accepted events of the topic records (one per distinct record)."""
         return E.parse_log_lines(self.records)
 
+    def distinct_events(self, *columns: str, of: Callable[[DataFrame], DataFrame] | None = None
+                        ) -> DataFrame:
+        """The accepted events (or what ``of`` makes of them) with the record key and
+        ``columns`` alone, so that removing repeated records moves nothing else."""
+        rows = E.parse_log_lines(self.records, deduplicate=False)
+        return distinct_records((of(rows) if of else rows).select(*RECORD_KEY, *columns))
+
     @cached_property
     def file_events(self) -> DataFrame:
         """Accepted lines of the rolled files (every row, duplicates kept)."""
@@ -60,8 +69,8 @@ class Shop:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return E.pay_events(self.events)
+        return self.distinct_events("user_id", "goods_id", "ts", "kafka_ts", of=E.pay_events)
 
     @cached_property
     def searches(self) -> DataFrame:
-        return E.search_events(self.events)
+        return self.distinct_events("user_id", "keyword", "ts", "kafka_ts", of=E.search_events)

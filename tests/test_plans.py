@@ -63,3 +63,17 @@ def test_rankings_use_no_single_partition_window(spark, small_dir, job):
     assert "Window " not in plan
     if job not in {"all_cities_ranked", "feed_city_map"}:
         assert "TakeOrderedAndProject" in plan  # a per-task top-k, not a full sort
+
+
+@pytest.mark.parametrize("job, parsed", [("feed_hot_searches", "keyword"), ("feed_transaction_amount", "goods_id"),
+                                         ("sex_event_counts", "user_id")])
+def test_deduplication_moves_only_needed_columns(spark, small_dir, job, parsed):
+    df = getattr(D, job)(spark, small_dir)
+    df.collect()
+    plan = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*kafka_offset[^\]]*)\]", plan)
+    assert moved
+    for columns in moved:
+        names = [name.split("#")[0] for name in columns.split(", ")]
+        assert names == ["topic", "kafka_partition", "kafka_offset", parsed]
