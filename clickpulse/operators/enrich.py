@@ -200,15 +200,16 @@ def geo_source_agreement(geo_table: DataFrame, ranges: DataFrame,
 # Store values as they stood when a record arrived
 
 
-def store_versions(writes: DataFrame, key: str, values: list[str]) -> DataFrame:
+def store_versions(writes: DataFrame, key: str, values: list[str],
+                   order: tuple[str, ...] = ("write_seq",)) -> DataFrame:
     """Validity intervals of a store's values: [valid_from, valid_to) per key.
 
-    At time t the store holds, per key, the write with the greatest write_seq
-    among writes made at or before t. That write changes only at a write time,
-    so one interval per distinct write time suffices. The window runs per key.
+    At time t the store holds, per key, the greatest write by ``order`` (which must
+    include write_seq) among writes made at or before t. That write changes only at a
+    write time, so one interval per distinct write time suffices. The window runs per key.
     """
     best_at = (writes.groupBy(key, "written_at")
-               .agg(F.max(F.struct("write_seq", *values)).alias("_best")))
+               .agg(F.max(F.struct(*order, *values)).alias("_best")))
     by_time = Window.partitionBy(key).orderBy("written_at")
     so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return best_at.select(
@@ -223,12 +224,19 @@ def store_versions(writes: DataFrame, key: str, values: list[str]) -> DataFrame:
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Left-join each event to the version of its key in force at ``events[at]``.
 
-    An equi-join on the key with a range condition on the time, so it plans as
-    a hash or sort-merge join, never a nested loop.
+    The distinct (key, day) pairs of the events first take the versions in force on
+    that day. Events then join on key and day and compare with that day's versions alone,
+    however long the key's history is, and a hot key is spread over its days.
     """
-    v = versions.alias("_v")
+    day = F.date_trunc("day", F.col(at))
+    days = events.select(key, day.alias("_day")).distinct()
+    next_day = F.col("_day") + F.expr("INTERVAL 1 DAY")
+    v = versions.join(days, key).filter(
+        (F.col("valid_from") < next_day)
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_day")))).alias("_v")
     e = events.alias("_e")
     cond = ((F.col(f"_e.{key}") == F.col(f"_v.{key}"))
+            & (F.date_trunc("day", F.col(f"_e.{at}")) == F.col("_v._day"))
             & (F.col("_v.valid_from") <= F.col(f"_e.{at}"))
             & (F.col("_v.valid_to").isNull() | (F.col(f"_e.{at}") < F.col("_v.valid_to"))))
     value_cols = [c for c in versions.columns if c not in (key, "valid_from", "valid_to")]

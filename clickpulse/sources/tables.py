@@ -23,6 +23,7 @@ SCHEMAS = {
     "log_messages": LOG_MESSAGES,
     "log_file_lines": LOG_FILE_LINES,
     "goods_prices": GOODS_PRICES,
+    "repricer_writes": GOODS_PRICES,
     "user_profiles": USER_PROFILES,
     "geo_responses": GEO_RESPONSES,
     "ip_ranges": IP_RANGES,

@@ -5,9 +5,8 @@ records (same topic, partition and offset); each micro-batch then runs a
 ``foreachBatch`` step that, for batch N:
 
 1. quarantines the batch's rejected records,
-2. folds the batch's events into per-lookup-key partials and adds them to the
-   partials of the previous committed batch (the running state),
-3. resolves the state through the lookup tables into the totals table,
+2. folds the batch's events into per-lookup-key partials,
+3. resolves these through the lookup tables and adds them to the totals,
 4. reports lookup misses, and
 5. commits batch N.
 
@@ -19,17 +18,18 @@ loss or double counting.
 
 In the live variant, prices and sexes are looked up as the stores stood when
 each record arrived, before folding; later store writes never change totals
-already made. Addresses resolve through the current geo table in both.
-
-State size. With ``state="keys"`` (the default) the running state holds one row
-per looked-up key and every batch resolves all of it against the current lookup
-tables, so the totals always equal a batch run over the same tables, even after
-the tables change; each batch costs time in proportion to the number of distinct
-keys. With ``state="totals"`` each batch's partials are resolved once, against
-the lookups as they stand when the batch runs, and only the metric-level totals
-(cities, amount, sexes, keywords) and the missed keys are kept; a batch then
-costs time in proportion to its own keys, and a lookup change applies to later
-records only.
+already made. With ``interval`` they are looked up as the stores stood at the end of
+the record's arrival interval, with the writes of the repricing service among them.
+Addresses resolve through the current geo table in all variants.
+
+State size. With ``state="totals"`` (the default) each batch's partials are resolved
+once, against the lookups as they stand when the batch runs, and only what the batch
+changed is written: its cost follows its own keys, not the history, and a lookup
+change applies to later records only. With ``state="keys"`` the running state holds
+one row per looked-up key and every batch resolves all of it against the current
+lookup tables, so the totals always equal a batch run over the same tables, even
+after the tables change; each batch costs time in proportion to the number of
+distinct keys.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
 from clickpulse.operators import metrics as M
 from clickpulse.operators import ranking as R
+from clickpulse.plans.changes import interval_start
 from clickpulse.session import build_session, checkpoint_root
 from clickpulse.sources import tables as TB
 from clickpulse.sources import topics as T
@@ -56,16 +57,29 @@ from clickpulse.streaming.snapshots import BatchStore
 TRIGGER = "30 seconds"
 
 
+def add_contributions(rows: DataFrame) -> DataFrame:
+    """Resolved contributions added up per counter, with the last position."""
+    return rows.groupBy("metric", "key").agg(F.sum("value").alias("value"), F.max("_pos").alias("_pos"))
+
+
+def add_misses(rows: DataFrame) -> DataFrame:
+    """Missed events added up per lookup key."""
+    return rows.groupBy("metric", "lookup_key").agg(F.sum("events").alias("events"))
+
+
 class DashboardStream:
     """The dashboard job over a stream of topic records.
 
     ``tables`` is the folder of the stores' write logs (goods_prices,
     user_profiles, geo_responses); they are re-read on every batch, so newly
-    written values reach later batches without a restart.
+    written values reach later batches without a restart. ``repeats`` says whether the
+    source may deliver a record twice, as exported files do; Kafka does not, and then
+    no record keys are kept.
     """
 
     def __init__(self, spark: SparkSession, tables: str, output: str, live: bool = False,
-                 topics: str | None = None, state: str = "keys"):
+                 topics: str | None = None, state: str = "totals", repeats: bool = True,
+                 interval: int | None = None):
         if state not in ("keys", "totals"):
             raise ValueError("state must be 'keys' or 'totals'")
         self.state = state
@@ -73,8 +87,10 @@ class DashboardStream:
         self.tables = tables
         self.store = BatchStore(spark, output)
         self.output = output
-        self.live = live
+        self.live = live or interval is not None
         self.topics = topics
+        self.repeats = repeats
+        self.interval = interval
 
     # -- lookups, re-read per batch
     def _table(self, name: str) -> DataFrame:
@@ -87,7 +103,12 @@ class DashboardStream:
         its content; the intervals built for that content are written once under
         the output folder and read back by later batches and restarts.
         """
-        writes = self._table(log)
+        writes, order = self._table(log), ("write_seq",)
+        if self.interval and log == "goods_prices":
+            # only the time orders the writes of two services; the repricer wins a tie
+            order = ("written_at", "repriced", "write_seq")
+            writes = writes.withColumn("repriced", F.lit(False)).unionByName(
+                self._table("repricer_writes").withColumn("repriced", F.lit(True)))
         rows, last = writes.agg(F.count(F.lit(1)), F.max("write_seq")).first()
         tag = f"{log}/rows={rows}-last={last}"
         path, done = f"{self.output}/versions/{tag}", f"{self.output}/versions/_built"
@@ -97,7 +118,7 @@ class DashboardStream:
             built = False
         if not built:
             # written first, then recorded: a half-written table is never used
-            J.store_versions(writes, key, [value]).write.mode("overwrite").parquet(path)
+            J.store_versions(writes.filter("written_at IS NOT NULL"), key, [value], order).write.mode("overwrite").parquet(path)
             self.spark.range(1).select(F.lit(tag).alias("tag")).write.mode("append").parquet(done)
         return self.spark.read.parquet(path)
 
@@ -111,6 +132,10 @@ class DashboardStream:
         """This batch's contribution to the running state, one row per (kind, key)."""
         if not self.live:
             return M.key_partials(events)
+        if self.interval:  # the last moment of the interval in which the record arrived
+            end = interval_start(F.col("kafka_ts"), self.interval) + F.make_dt_interval(
+                secs=F.lit(self.interval - 0.000001))
+            events = events.withColumn("kafka_ts", end)
         by_key = M.fold_keys(M.fan_out_keys(events).filter(
             F.col("kind").isin(M.BY_IP, M.BY_KEYWORD)))
         priced = J.payments_priced_at_arrival(
@@ -125,17 +150,17 @@ class DashboardStream:
             F.lit(1).cast("bigint").alias("delta"), F.lit(None).cast("timestamp").alias("ts"))
         return by_key.unionByName(M.fold_keys(amount.unionByName(sexes)))
 
-    def running_state(self, delta: DataFrame, batch_id: int) -> DataFrame:
+    def running_state(self, delta: DataFrame) -> DataFrame:
         """The previous committed state plus this batch's partials."""
-        previous = self.store.last_committed(before=batch_id)
-        if previous is None:
+        previous = self.store.newest()
+        if previous < 0:
             return delta
         prior = self.store.read("state", previous).select(*delta.columns)
         both = prior.unionByName(delta)
         return both.groupBy("kind", "key").agg(F.sum("events").alias("events"),
                                                F.max("last_ts").alias("last_ts"))
 
-    def running_sketch(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def running_sketch(self, events: DataFrame) -> DataFrame:
         """The previous batch's keyword sketch merged with this batch's searches.
 
         Bounded state for the approximate hot-search ranking, whatever the
@@ -143,8 +168,8 @@ class DashboardStream:
         """
         fresh = R.sketch_of(E.search_events(events).select("keyword"), "keyword")
         parts = fresh
-        previous = self.store.last_committed(before=batch_id)
-        if previous is not None:
+        previous = self.store.newest()
+        if previous >= 0:
             parts = self.store.read("search_sketch", previous).unionByName(fresh)
         return R.merge_sketches(parts)
 
@@ -159,26 +184,13 @@ class DashboardStream:
         return M.Lookups(lookups.geo_table, lookups.price_table.limit(0),
                          lookups.user_table.limit(0))
 
-    def fold_totals(self, partials: DataFrame, index: DataFrame, batch_id: int) -> None:
-        """``state="totals"``: resolve this batch once and add it to the previous totals."""
-        resolved = M.resolve_partials(partials, index)
-        previous = self.store.last_committed(before=batch_id)
-        parts = resolved.unionByName(M.always_present(self.spark))
-        if previous is not None:
-            parts = parts.unionByName(self.store.read("totals_state", previous))
-        folded = parts.groupBy("metric", "key").agg(F.sum("value").alias("value"),
-                                                    F.max("_pos").alias("_pos"))
-        self.store.write("totals_state", folded, batch_id)
-        state = self.store.read("totals_state", batch_id)
-        self.store.write("totals", state.select(
-            "metric", "key", "value", F.col("_pos.lng").alias("lng"),
-            F.col("_pos.lat").alias("lat")), batch_id)
+    def write_totals(self, partials: DataFrame, index: DataFrame, batch_id: int) -> None:
+        """``state="totals"``: resolve this batch once and write what it adds to the totals."""
+        self.store.write_changes("totals_changes", add_contributions(M.resolve_partials(partials, index)),
+                                 batch_id, add_contributions)
         if not self.live:
-            misses = M.misses_of_partials(partials, None, index)
-            if previous is not None:
-                misses = misses.unionByName(self.store.read("misses", previous))
-            self.store.write("misses", misses.groupBy("metric", "lookup_key").agg(
-                F.sum("events").alias("events")), batch_id)
+            self.store.write_changes("misses_changes", M.misses_of_partials(partials, None, index),
+                                     batch_id, add_misses)
 
     def process_batch(self, records: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of distinct records into the committed outputs.
@@ -196,16 +208,15 @@ class DashboardStream:
             self.store.write("quarantine", E.rejected_lines(batch, deduplicate=False), batch_id)
             events = E.parse_log_lines(batch, deduplicate=False)
             if self.state == "totals":
-                self.fold_totals(self.batch_partials(events), index, batch_id)
+                self.write_totals(self.batch_partials(events), index, batch_id)
             else:
-                self.store.write("state", self.running_state(self.batch_partials(events),
-                                                             batch_id), batch_id)
+                self.store.write("state", self.running_state(self.batch_partials(events)), batch_id)
                 state = self.store.read("state", batch_id)
                 self.store.write("totals", M.totals_table(state, None, index), batch_id)
                 if not self.live:
                     self.store.write("misses", M.misses_of_partials(state, None, index),
                                      batch_id)
-            self.store.write("search_sketch", self.running_sketch(events, batch_id), batch_id)
+            self.store.write("search_sketch", self.running_sketch(events), batch_id)
             self.store.commit(batch_id)
         finally:
             batch.unpersist()
@@ -214,7 +225,8 @@ class DashboardStream:
     def prepare(self, records: DataFrame) -> DataFrame:
         """The streaming part: topic choice and removal of repeated records."""
         chosen = records if self.topics is None else records.filter(T.topic_filter(self.topics))
-        return T.distinct_records(chosen.select(*T.RECORD_KEY, "value", "kafka_ts"))
+        chosen = chosen.select(*T.RECORD_KEY, "value", "kafka_ts")
+        return T.distinct_records(chosen) if self.repeats else chosen
 
     def start(self, records: DataFrame, checkpoint: str, available_now: bool = False,
               trigger: str = TRIGGER) -> StreamingQuery:
@@ -228,23 +240,37 @@ class DashboardStream:
 
     def current_totals(self) -> DataFrame:
         """The totals of the newest committed batch."""
-        return self.store.latest("totals", M.TOTALS_SCHEMA)
+        return self._totals_of(self.store.last_committed())
+
+    def current_misses(self) -> DataFrame:
+        """Lookup keys that left events uncounted so far, per metric."""
+        batch = self.store.last_committed()
+        if self.state == "keys" or batch is None:
+            return self.store.latest("misses", "metric STRING, lookup_key STRING, events BIGINT")
+        return add_misses(self.store.rows_until("misses_changes", batch))
+
+    def _totals_of(self, batch: int | None) -> DataFrame:
+        if batch is None:
+            return self.spark.createDataFrame([], M.TOTALS_SCHEMA)
+        if self.state == "keys":
+            return self.store.read("totals", batch)
+        rows = self.store.rows_until("totals_changes", batch)
+        return M.fold_contributions(rows.unionByName(M.always_present(self.spark)))
 
     def totals_at(self, when: str) -> DataFrame:
         """The totals a reader saw at ``when`` (UTC 'yyyy-MM-dd HH:mm:ss'): those of the
         newest batch committed before it; no rows if there was none."""
-        batch = self.store.committed_before(when)
-        if batch is None:
-            return self.spark.createDataFrame([], M.TOTALS_SCHEMA)
-        return self.store.read("totals", batch)
+        return self._totals_of(self.store.committed_before(when))
 
 
 def run_to_completion(spark: SparkSession, records_path: str, tables: str, output: str,
                       checkpoint: str, live: bool = False,
                       max_files_per_trigger: int | None = None,
-                      topics: str | None = None, state: str = "keys") -> DataFrame:
+                      topics: str | None = None, state: str = "totals",
+                      interval: int | None = None) -> DataFrame:
     """Drain a folder of exported topic records through the job; return the final totals."""
-    job = DashboardStream(spark, tables, output, live=live, topics=topics, state=state)
+    job = DashboardStream(spark, tables, output, live=live, topics=topics, state=state,
+                          interval=interval)
     stream = T.read_record_stream(spark, records_path, max_files_per_trigger)
     job.start(stream, checkpoint, available_now=True).awaitTermination()
     return job.current_totals()
@@ -268,8 +294,8 @@ def main(argv: list[str] | None = None) -> None:
     live = spark.conf.get("spark.clickpulse.live", "false") == "true"
     output = spark.conf.get("spark.clickpulse.output",
                             f"{checkpoint_root(spark)}/clickpulse/dashboard")
-    state = spark.conf.get("spark.clickpulse.state", "keys")
-    job = DashboardStream(spark, tables, f"{output}/store", live=live, state=state)
+    state = spark.conf.get("spark.clickpulse.state", "totals")
+    job = DashboardStream(spark, tables, f"{output}/store", live=live, state=state, repeats=False)
     records = T.read_kafka_stream(spark, brokers, topics)
     job.start(records, f"{output}/checkpoint").awaitTermination()
 

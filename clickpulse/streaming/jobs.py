@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.plans.changes import INTERVAL_SECONDS
 from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import table_stream_path
 from clickpulse.streaming.dashboard import run_to_completion
@@ -30,6 +31,14 @@ def stream_dashboard_totals_live(spark: SparkSession, folder: str) -> DataFrame:
                              f"{work}/store", f"{work}/checkpoint", live=True)
 
 
+def stream_lookup_refresh(spark: SparkSession, folder: str, seconds: int = INTERVAL_SECONDS) -> DataFrame:
+    """The dashboard stream drained, each record priced and bucketed as the stores stood at
+    the end of its 30-second arrival interval, repricing included; its final totals."""
+    work = new_work_dir(spark, "dashboard-refresh")
+    return run_to_completion(spark, table_stream_path(folder, "log_messages"), folder,
+                             f"{work}/store", f"{work}/checkpoint", interval=seconds)
+
+
 def file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The file-ingest stream drained over the stored file lines; its accepted lines."""
     work = new_work_dir(spark, "file-ingest")

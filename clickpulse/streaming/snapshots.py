@@ -4,10 +4,20 @@
 written to ``<table>/batch_id=N``; batch N is visible only after its id is
 appended to the commit log, and a committed batch is never written again. Readers
 take the newest committed batch, never a partial one.
+
+A table that grows with the history is kept as changes: each batch writes its own
+rows only, and every ``FOLD_EVERY`` batches a base table gathers all rows up to there.
+The table as of a batch is the newest base plus the changes since. Changes that a newer
+base covers are needed for reading old snapshots only, and may be left to a storage
+lifecycle rule.
+
+One process writes to a store at a time. It reads the commit log once, when it starts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +25,18 @@ from pyspark.sql import functions as F
 from clickpulse.functions.loglines import utc_time
 
 COMMITS = "_commits"
+#: Batches between two base tables: 25 minutes of 30-second batches.
+FOLD_EVERY = 50
 
 
 class BatchStore:
     """Per-batch tables under one folder (any Hadoop-compatible path)."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = FOLD_EVERY):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.fold_every = fold_every
+        self._newest: int | None = None
 
     def table_path(self, table: str, batch_id: int) -> str:
         return f"{self.path}/{table}/batch_id={int(batch_id)}"
@@ -30,10 +44,12 @@ class BatchStore:
     def write(self, table: str, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.table_path(table, batch_id))
 
+    # -- commits
     def commit(self, batch_id: int) -> None:
         row = self.spark.range(1).select(F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
                                          F.current_timestamp().alias("committed_at"))
         row.write.mode("append").parquet(f"{self.path}/{COMMITS}")
+        self._newest = max(self.newest(), int(batch_id))
 
     def committed(self) -> DataFrame | None:
         try:
@@ -41,9 +57,16 @@ class BatchStore:
         except AnalysisException:  # no batch committed yet: the folder does not exist
             return None
 
+    def newest(self) -> int:
+        """The newest batch that the writing process knows to be committed; -1 before the first."""
+        if self._newest is None:
+            last = self.last_committed()
+            self._newest = -1 if last is None else last
+        return self._newest
+
     def is_committed(self, batch_id: int) -> bool:
-        commits = self.committed()
-        return commits is not None and not commits.filter(F.col("batch_id") == int(batch_id)).isEmpty()
+        """Whether the writer may skip a batch; batches are committed in ascending order."""
+        return batch_id <= self.newest()
 
     def check_checkpoint(self, checkpoint: str) -> None:
         """Refuse a new checkpoint on a folder that already holds batches.
@@ -77,6 +100,7 @@ class BatchStore:
         done = commits.filter(F.col("committed_at") < utc_time(F.lit(when)))
         return done.agg(F.max("batch_id")).first()[0]
 
+    # -- tables kept whole in every batch
     def read(self, table: str, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.table_path(table, batch_id))
 
@@ -94,3 +118,22 @@ class BatchStore:
         last = self.last_committed()
         rows = self.spark.read.parquet(f"{self.path}/{table}")
         return rows.filter(F.col("batch_id") <= F.lit(last if last is not None else -1))
+
+    # -- tables kept as changes
+    def write_changes(self, table: str, changes: DataFrame, batch_id: int,
+                      fold: Callable[[DataFrame], DataFrame]) -> None:
+        """Write one batch's rows of ``table``; ``fold`` adds up rows of the same key."""
+        self.write(table, changes, batch_id)
+        if (batch_id + 1) % self.fold_every == 0:
+            rows = self._rows(table, batch_id - self.fold_every, batch_id)
+            self.write(f"{table}_base", fold(rows), batch_id)
+
+    def rows_until(self, table: str, batch_id: int) -> DataFrame:
+        """The rows that add up to ``table`` as of a batch: the newest base and the changes since."""
+        return self._rows(table, batch_id - (batch_id + 1) % self.fold_every, batch_id)
+
+    def _rows(self, table: str, base: int, batch_id: int) -> DataFrame:
+        paths = [self.table_path(table, b) for b in range(max(base, -1) + 1, batch_id + 1)]
+        if base >= 0:
+            paths.append(self.table_path(f"{table}_base", base))
+        return self.spark.read.parquet(*paths)

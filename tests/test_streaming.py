@@ -45,8 +45,7 @@ def test_split_and_restart_equal_batch(spark, small_dir, tmp_path, state):
                                 f"{out}/checkpoint", max_files_per_trigger=3, state=state)
     assert rows_of_spark(final) == rows_of_spark(D.all_metrics(spark, small_dir))
     job = S.DashboardStream(spark, small_dir, f"{out}/store", state=state)
-    misses = job.store.latest("misses")
-    assert rows_of_spark(misses) == rows_of_spark(D.lookup_misses(spark, small_dir))
+    assert rows_of_spark(job.current_misses()) == rows_of_spark(D.lookup_misses(spark, small_dir))
     assert job.store.last_committed() >= 5
     hot = [(r["keyword"], r["searches"]) for r in job.current_hot_searches().collect()]
     exact = {r["keyword"]: r["searches"]
