@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["log_messages", "log_file_lines", "goods_prices", "user_profiles",
-          "geo_responses", "ip_ranges"]
+          "geo_responses", "ip_ranges", "repricer_writes"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.plans import dashboard as D
+from clickpulse.plans.reference_sql import reference_sql
 from clickpulse.plans.shop import Shop
 from clickpulse.sources import tables as TB
 from clickpulse.streaming import dashboard as S
 from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream, \
     read_text_folder_stream
+from clickpulse.streaming.jobs import stream_lookup_refresh
 from tests.fixture_tables import write_tables
-from tests.compare import rows_of_spark
+from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 from tests.test_ranking import check_bounds
 
 DAYS = [dt.datetime(2024, 3, d, tzinfo=dt.timezone.utc) for d in range(1, 17)]
@@ -104,6 +106,14 @@ def test_replay_after_new_store_writes_changes_nothing(spark, tmp_path, live):
         job.start(None, str(tmp_path / "new-checkpoint"))
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_stores_are_read_as_of_each_interval_end(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    got = rows_of_spark(stream_lookup_refresh(spark, folder))
+    want = rows_of_sql(duck(folder), reference_sql("stream_lookup_refresh"))
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("argv", [[], ["broker:9092"], ["a", "b", "c"]])
 def test_job_refuses_wrong_arguments(argv):
     with pytest.raises(SystemExit) as stop:
