@@ -15,6 +15,7 @@ from clickpulse.functions.loglines import utc_time
 from clickpulse.operators import metrics as M
 from clickpulse.operators.events import parse_log_lines
 from clickpulse.plans.shop import Shop
+from clickpulse.streaming.snapshots import BatchStore
 
 #: Length of one micro-batch interval, aligned to the epoch.
 INTERVAL_SECONDS = 30
@@ -60,23 +61,43 @@ def compact_metric_changes(changes: DataFrame) -> DataFrame:
         F.max("interval_start").alias("last_interval_start"))
 
 
-def write_change_log(changes: DataFrame, path: str, seconds: int = INTERVAL_SECONDS) -> None:
-    """Write each interval's changes under its batch id; rewriting an interval replaces it."""
-    (changes.withColumn("batch_id", interval_id(F.col("interval_start"), seconds))
+def _write_log_version(rows: DataFrame, store: BatchStore, version: int) -> None:
+    (rows.withColumn("batch_id", interval_id(F.col("interval_start")))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("day").parquet(store.table_path("log", version)))
+
+
+def write_change_log(changes: DataFrame, path: str) -> None:
+    """Write changes with their batch ids into one folder a day.
+
+    Each day in ``changes`` is replaced as a whole; the log's other days stay.
+    """
+    store = BatchStore(changes.sparkSession, path)
+    _write_log_version(changes.withColumn("day", F.to_date("interval_start")), store, max(store.newest(), 0))
+    if store.newest() < 0:
+        store.commit(0)
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
-    """A change log written by :func:`write_change_log`, without its batch ids."""
-    return spark.read.parquet(path).drop("batch_id")
+    """The current version of a change log, with the columns of :func:`interval_metric_changes`."""
+    return BatchStore(spark, path).latest("log").drop("day", "batch_id")
+
 
+def compact_change_log(spark: SparkSession, path: str) -> None:
+    """Replace a change log by one row per counter: its newest total, as one change.
 
-def compact_change_log(spark: SparkSession, log_path: str, compacted_path: str) -> DataFrame:
-    """Replace a change log by its compacted table, written to ``compacted_path``."""
-    compacted = compact_metric_changes(read_change_log(spark, log_path))
-    compacted.write.mode("overwrite").parquet(compacted_path)
-    return spark.read.parquet(compacted_path)
+    The compacted rows form a new version of the log, which readers see once it is
+    complete. Later days are added to it. The old version's files stay for readers
+    that are still at work; a storage lifecycle rule may remove them.
+    """
+    store = BatchStore(spark, path)
+    compacted = compact_metric_changes(read_change_log(spark, path)).select(
+        F.col("last_interval_start").alias("interval_start"), "metric", "key",
+        F.col("value").alias("delta"), F.col("value").alias("total"),
+        F.lit(None).cast("date").alias("day"))  # no day's rewrite may replace these rows
+    version = store.newest() + 1
+    _write_log_version(compacted, store, version)
+    store.commit(version)
 
 
 def visible_before(cutoff: str, seconds: int = INTERVAL_SECONDS) -> Column:

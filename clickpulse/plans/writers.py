@@ -8,6 +8,8 @@ output folder, replacing what a previous run of the same job wrote there.
     python -m clickpulse.plans.writers backfill <log folder> <tables> <out>
     python -m clickpulse.plans.writers feeds <tables> <out>
     python -m clickpulse.plans.writers sales <tables> <out>
+    python -m clickpulse.plans.writers changes <tables> <log>
+    python -m clickpulse.plans.writers compact <log>
     python -m clickpulse.plans.writers ship <log folder> <brokers> [<topic>]
 """
 
@@ -22,6 +24,7 @@ from clickpulse.operators import events as E
 from clickpulse.operators import lookups as LK
 from clickpulse.operators import metrics as M
 from clickpulse.plans import export as X
+from clickpulse.plans.changes import compact_change_log, interval_metric_changes_job, write_change_log
 from clickpulse.plans.journeys import daily_city_sales
 from clickpulse.plans.shop import Shop
 from clickpulse.session import build_session
@@ -87,6 +90,11 @@ def report_city_sales(spark: SparkSession, folder: str, out: str) -> None:
     X.write_table(daily_city_sales(spark, folder), f"{out}/daily_city_sales")
 
 
+def log_changes(spark: SparkSession, folder: str, log: str) -> None:
+    """Write the changed counters of every interval into the change log."""
+    write_change_log(interval_metric_changes_job(spark, folder), log)
+
+
 def ship_log_files(spark: SparkSession, log_folder: str, brokers: str, topic: str = FS.DEFAULT_TOPIC) -> None:
     """Publish every line of the rolled files under ``log_folder`` to a Kafka topic."""
     FS.write_to_kafka(FS.as_topic_records(FS.read_log_folder(spark, log_folder), topic), brokers, topic)
@@ -101,7 +109,8 @@ def main(argv: list[str] | None = None) -> None:
     args = sys.argv[1:] if argv is None else argv
     jobs = {"lookups": (refresh_lookup_tables, (2, 3)), "records": (export_records, (2,)),
             "backfill": (backfill_from_log_folder, (3,)), "feeds": (publish_feeds, (2,)),
-            "sales": (report_city_sales, (2,)), "ship": (ship_log_files, (2, 3))}
+            "sales": (report_city_sales, (2,)), "changes": (log_changes, (2,)),
+            "compact": (compact_change_log, (1,)), "ship": (ship_log_files, (2, 3))}
     if not args or args[0] not in jobs or len(args) - 1 not in jobs[args[0]][1]:
         print(__doc__, file=sys.stderr)
         raise SystemExit(2)

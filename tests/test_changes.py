@@ -14,22 +14,30 @@ from clickpulse.streaming.snapshots import BatchStore
 from tests.compare import rows_of_spark
 
 
-def test_change_log_compacts_to_the_totals(spark, small_dir, tmp_path):
-    changes = C.interval_metric_changes_job(spark, small_dir)
-    C.write_change_log(changes, str(tmp_path / "log"))
-    compacted = C.compact_change_log(spark, str(tmp_path / "log"), str(tmp_path / "compact"))
-    got = {(r["metric"], r["key"]): r["value"] for r in compacted.collect()}
+def test_compaction_replaces_the_change_log(spark, small_dir, tmp_path):
+    log = str(tmp_path / "log")
+    changes = C.interval_metric_changes_job(spark, small_dir).cache()
+    last_day = changes.agg(F.max(F.to_date("interval_start"))).first()[0]
+    C.write_change_log(changes.filter(F.to_date("interval_start") < last_day), log)
+    C.compact_change_log(spark, log)
+    rows = C.read_change_log(spark, log)
+    assert rows.count() == rows.select("metric", "key").distinct().count() > 0
+    # a later day goes on top of the compacted rows
+    C.write_change_log(changes.filter(F.to_date("interval_start") == last_day), log)
+    C.compact_change_log(spark, log)
+    got = {(r["metric"], r["key"]): r["total"] for r in C.read_change_log(spark, log).collect()}
     totals = {(r["metric"], r["key"]): r["value"] for r in D.all_metrics(spark, small_dir).collect()
               if r["value"] != 0 or r["metric"] == "keyword"}
     assert got == totals
+    changes.unpersist()
 
 
-def test_rewriting_an_interval_replaces_it(spark, small_dir, tmp_path):
+def test_rewriting_a_day_replaces_it(spark, small_dir, tmp_path):
     changes = C.interval_metric_changes_job(spark, small_dir).cache()
     path = str(tmp_path / "log")
     C.write_change_log(changes, path)
-    first = changes.agg(F.min("interval_start")).first()[0]
-    C.write_change_log(changes.filter(F.col("interval_start") == first), path)
+    first = changes.agg(F.min(F.to_date("interval_start"))).first()[0]
+    C.write_change_log(changes.filter(F.to_date("interval_start") == first), path)
     assert rows_of_spark(C.read_change_log(spark, path)) == rows_of_spark(changes)
     changes.unpersist()
 
