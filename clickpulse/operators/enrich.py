@@ -7,12 +7,12 @@ shuffle size (adaptive execution) are under the broadcast thresholds, and
 otherwise runs a sort-merge join, where adaptive execution splits skewed keys
 (one gateway address carries a large share of all events). The range segments
 come from the vendor's fixed-size table and are broadcast after checking a bound
-on their rows computed from that table.
+on their size computed from that table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -21,19 +21,22 @@ from clickpulse.functions.ipv4 import ipv4_number, ipv4_text
 from clickpulse.functions.numbers import price_or_zero
 from clickpulse.sources.topics import RECORD_KEY
 
-#: Largest lookup side, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+#: Largest lookup side, in bytes, that is shipped whole to every task.
+BROADCAST_MAX_BYTES = 256 << 20
 #: The range join groups addresses into blocks of 2**RANGE_BLOCK_BITS (a /20).
 RANGE_BLOCK_BITS = 12
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint when it has at most ``max_rows`` rows.
+def _row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of ``table`` takes once it is broadcast."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
+    return sum(texts, F.lit(64 + 8 * len(table.columns)))
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on large tables.
-    """
-    rows = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
+
+def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``lookup`` with a broadcast hint when its rows take at most ``max_bytes``."""
+    size = lookup.agg(F.coalesce(F.sum(_row_bytes(lookup)), F.lit(0))).first()[0]
+    return F.broadcast(lookup) if size <= max_bytes else lookup
 
 
 def geo_exact_join(events: DataFrame, geo_table: DataFrame) -> DataFrame:
@@ -112,34 +115,34 @@ def range_segments(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> Dat
 
 
 def segment_bound(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> int:
-    """An upper bound on the rows of :func:`range_segments`: two per range piece.
+    """An upper bound on the bytes of :func:`range_segments`.
 
-    The piece count is a plain sum over the range table, so the bound costs one
-    small aggregate instead of building the segments.
+    There are at most two segments per range piece, none longer than the longest
+    range row, so the bound costs one small aggregate instead of building the segments.
     """
     blocks = (F.shiftright("ip_to_num", block_bits) - F.shiftright("ip_from_num", block_bits)
               + 1)
-    pieces = ranges.agg(F.coalesce(F.sum(blocks), F.lit(0))).first()[0]
-    return 2 * int(pieces)
+    pieces, longest = ranges.agg(F.sum(blocks), F.max(_row_bytes(ranges))).first()
+    return 2 * int(pieces or 0) * int(longest or 0)
 
 
 def place_addresses(rows: DataFrame, ip_column: str, segments: DataFrame,
                     block_bits: int = RANGE_BLOCK_BITS,
-                    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
                     bound: int | None = None) -> DataFrame:
     """Left-join rows to the segment containing their address (null when unreadable or uncovered).
 
     The join is an equi-join on the address block plus a range condition, so it
     plans as a hash join, not a nested loop. The segments are broadcast when
-    ``bound`` (see :func:`segment_bound`), or else their counted rows, fit the limit.
+    ``bound`` (see :func:`segment_bound`), or else their measured size, fits the limit.
     """
     number = ipv4_number(F.col(ip_column))
     keyed = rows.withColumn("_ip_num", number).withColumn(
         "_block", F.shiftright("_ip_num", block_bits))
     if bound is not None:
-        seg = F.broadcast(segments) if bound <= max_broadcast_rows else segments
+        seg = F.broadcast(segments) if bound <= max_broadcast_bytes else segments
     else:
-        seg = broadcast_if_small(segments, max_broadcast_rows)
+        seg = broadcast_if_small(segments, max_broadcast_bytes)
     cond = ((keyed["_block"] == seg["block"])
             & (keyed["_ip_num"] >= seg["seg_from"]) & (keyed["_ip_num"] <= seg["seg_to"]))
     return keyed.join(seg, cond, "left").drop("_ip_num", "_block", "block", "seg_from", "seg_to")

@@ -48,8 +48,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     splits = splits.withColumn(
         "_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     # One row per split: at most (bytes read / split size) rows. It is checkpointed
-    # (so counting it does not scan the files again) and broadcast after a bounded
-    # count, instead of shuffling every line to meet it.
+    # (so measuring it does not scan the files again) and broadcast when it is small, instead of shuffling every line to meet it.
     offsets = splits.select("file_name", "block_start", "_first_id", "_before")
     offsets = broadcast_if_small(offsets.checkpoint(eager=True))
     numbered = tagged.join(offsets, ["file_name", "block_start"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickpulse.functions.ipv4 import ipv4_number, ipv4_text
@@ -40,7 +41,20 @@ def test_loader_refuses_bad_bounds(spark):
     assert refused == {5000: "bad_ip_from", 5001: "reversed", 5003: "bad_ip_from"}
 
 
-def test_range_join_matches_brute_force(spark):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def broadcast_bytes(spark, request):
+    """The broadcast limit of the range join; 0, with Spark's own limit off, shuffles both sides."""
+    if request.param == "broadcast":
+        yield J.BROADCAST_MAX_BYTES
+        return
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield 0
+    spark.conf.set(setting, before)
+
+
+def test_range_join_matches_brute_force(spark, broadcast_bytes):
     rows = made_up_ranges()
     ranges = load_ip_ranges(spark.createDataFrame(rows, IP_RANGES))
     rnd = random.Random(3)
@@ -49,7 +63,9 @@ def test_range_join_matches_brute_force(spark):
     probes = [dotted(rnd.choice([lo, hi, (lo + hi) // 2, hi + 1, lo - 1]))
               for _, lo, hi, _ in loaded] + ["10.0.0.256", "1.2.3", "abc", ""]
     events = spark.createDataFrame([(i, ip) for i, ip in enumerate(probes)], "id BIGINT, ip STRING")
-    placed = J.place_addresses(events, "ip", J.range_segments(ranges))
+    placed = J.place_addresses(events, "ip", J.range_segments(ranges), max_broadcast_bytes=broadcast_bytes)
+    plan = placed._jdf.queryExecution().executedPlan().toString()
+    assert ("BroadcastHashJoin" in plan) == (broadcast_bytes > 0)
     got = {r["id"]: r["range_id"] for r in placed.collect()}
     assert len(got) == len(probes)
     for i, ip in enumerate(probes):
