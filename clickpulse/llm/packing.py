@@ -93,7 +93,8 @@ def _sentence_end_ids(tokenizer_file: str) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 2048, end_id: int | None = None,
-                   key: str = "doc_id", text: str = "text", digests: bool = False) -> DataFrame:
+                   key: str = "doc_id", text: str = "text", digests: bool = False,
+                   special_tokens: bool = False) -> DataFrame:
     """Lay all documents' ids into sequences of at most ``width`` ids, in the order of
     the rows.
 
@@ -105,13 +106,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, width: int = 2048, end_
     Every file split is packed on its own, a few megabytes of text at a time, so
     there is no shuffle, and sequence ids are unique but not consecutive. ``end_id``,
     if given, ends every document. A null text counts as empty; a document without
-    ids has no piece. Repeated rows are packed each on its own.
+    ids has no piece. Repeated rows are packed each on its own. The strings of special
+    tokens in a text get those tokens' ids only with ``special_tokens``.
     """
     kind = docs.schema[key].dataType.simpleString()
     names = [key, "start", "length", "ids_crc32" if digests else "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sentence_end = token_encoder(tokenizer_file), _sentence_end_ids(tokenizer_file)
+        encoder, sentence_end = token_encoder(tokenizer_file, special_tokens), _sentence_end_ids(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 36
         for batch, flat, offsets in slices(batches, "text", 4 << 20):
             ids, bounds = encoder.ids(flat, offsets)

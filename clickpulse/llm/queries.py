@@ -70,14 +70,14 @@ def token_file_contents(spark: SparkSession, tables: str) -> DataFrame:
     """Write the corpus to token files in order of doc_id and list what they hold."""
     folder = new_work_dir(spark, "token-files")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    write_token_files(docs, tokenizer_file("word_bpe_49k.json"), folder, end_id=2)
+    write_token_files(docs, tokenizer_file("word_bpe_49k.json"), folder, end_id=2, special_tokens=True)
     return read_token_files(spark, folder, digests=True)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of a document lies in training sequences of 2,048 ids."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2048, end_id=1, digests=True)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), 2048, end_id=1, digests=True, special_tokens=True)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

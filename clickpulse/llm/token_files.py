@@ -122,7 +122,7 @@ def _store(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int | None = None,
-                      key: str = "doc_id", text: str = "text") -> DataFrame:
+                      key: str = "doc_id", text: str = "text", special_tokens: bool = False) -> DataFrame:
     """Write all documents' ids in ascending ``key`` order; returns the list of files.
 
     ``folder`` is one that all executors share, as a path or a URI that Arrow's file
@@ -133,10 +133,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
     A null text counts as empty; ``end_id``, if given, ends every document. Rows with
     a null key come first, under the smallest key a file can hold. Equal keys stay
-    together, in order of their texts.
+    together, in order of their texts. The strings of special tokens in a text get those
+    tokens' ids only with ``special_tokens``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (store, path) = token_encoder(tokenizer_file), _store(folder)
+        encoder, (store, path) = token_encoder(tokenizer_file, special_tokens), _store(folder)
         task = TaskContext.get()
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         number = 0

@@ -14,17 +14,24 @@ _BYTE_CHARACTERS = {b: 0x100 + n for n, b in enumerate(_SHIFTED)}
 
 
 @lru_cache(maxsize=2)
-def token_encoder(tokenizer_file: str) -> ChunkEncoder:
+def token_encoder(tokenizer_file: str, special_tokens: bool = False) -> ChunkEncoder:
     """Encoder of UTF-8 rows by a ``tokenizer.json`` with a byte-level BPE model.
 
-    Nothing is added to the ids, and the strings of special tokens in a text are
-    ordinary text. The pre-tokenizer must cut where white space starts and between
-    letters and other characters, as those of the GPT-2 and CLIP families do.
+    Nothing is added to the ids. The strings of special tokens in a text are ordinary
+    text, or with ``special_tokens`` get those tokens' ids; the file's other added tokens
+    always get theirs. Added tokens must be plain strings: those that take in white space
+    around them, count only as whole words or are looked for in normalized text raise an
+    error. The pre-tokenizer must cut where white space starts and between letters and
+    other characters, as those of the GPT-2 and CLIP families do.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    added = {i: t for i, t in tokenizer.get_added_tokens_decoder().items() if special_tokens or not t.special}
+    for token in added.values():
+        if token.lstrip or token.rstrip or token.single_word or token.normalized and tokenizer.normalizer:
+            raise ValueError(f"{tokenizer_file}: added token {token.content!r} is not a plain string")
+    own = {token.content.encode(): array("i", [i]).tobytes() for i, token in added.items()}
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     cut, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
     space = cut(normalize(" a"))[0][0][:-1]  # how a space before a word is written, if at all
@@ -32,6 +39,9 @@ def token_encoder(tokenizer_file: str) -> ChunkEncoder:
     def encode(chunks: list[bytes]) -> list[bytes]:
         out = []
         for chunk in chunks:
+            if chunk in own:
+                out.append(own[chunk])
+                continue
             text = normalize(chunk.decode())
             word = text[1:] if text[:1] == " " else text
             if word.isalpha():  # one part: the pre-tokenizer has nothing to cut
@@ -42,4 +52,4 @@ def token_encoder(tokenizer_file: str) -> ChunkEncoder:
             out.append(array("i", [token.id for part in parts for token in merge(part)]).tobytes())
         return out
 
-    return ChunkEncoder(encode, after_letters=True)
+    return ChunkEncoder(encode, after_letters=True, whole=tuple(own))

@@ -7,6 +7,7 @@ text is a small part of its length, and the layout is plain array work.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -47,19 +48,35 @@ class ChunkEncoder:
     """Ids of whole texts from an encoder of distinct chunks.
 
     ``encode`` takes a list of byte strings and returns the ids of each as int32
-    bytes. The ids of up to ``keep`` chunks are kept for later slices.
+    bytes. The ids of up to ``keep`` chunks are kept for later slices. Each string of
+    ``whole`` is a chunk of its own wherever it stands in a row; of those that overlap,
+    the leftmost counts, and then the longest.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]], after_letters: bool,
-                 alone: bytes = b"", keep: int = 200_000) -> None:
-        self.encode, self.after_letters, self.alone, self.keep = encode, after_letters, alone, keep
+                 alone: bytes = b"", keep: int = 200_000, whole: tuple[bytes, ...] = ()) -> None:
+        self.encode, self.after_letters, self.alone, self.keep, self.whole = encode, after_letters, alone, keep, whole
+        self.any_whole = re.compile(b"|".join(map(re.escape, sorted(whole, key=len, reverse=True))))
         self.known: dict[bytes, bytes] = {}
 
+    def starts(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where chunks start, those of whole strings included."""
+        starts = chunk_starts(flat, offsets, self.after_letters, self.alone)
+        data = flat.tobytes() if self.whole else b""
+        if not any(w in data for w in self.whole):
+            return starts
+        rows = zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)
+        spans = [found.span() for a, b in rows for found in self.any_whole.finditer(data, a, b)]
+        first, last = np.array(spans, np.int64).reshape(-1, 2).T
+        inside = np.searchsorted(first, starts, "left") > np.searchsorted(last, starts, "right")
+        starts = np.union1d(starts[~inside], np.concatenate((first, last)))
+        return starts[starts < len(flat)]
+
     def ids(self, flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All rows' ids as one array, and each row's offset in it (n + 1)."""
         if not len(flat):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        starts = chunk_starts(flat, offsets, self.after_letters, self.alone)
+        starts = self.starts(flat, offsets)
         bounds = np.append(starts, len(flat)).astype(np.int64)
         chunks = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(flat))]).dictionary_encode()

@@ -119,6 +119,23 @@ def test_token_files_round_trip_in_key_order(spark):
     assert read_token_files(spark, empty).count() == 0
 
 
+def test_special_tokens_in_texts_get_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    # made up for the test: texts that hold the strings of special tokens, whole, cut short and side by side
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|startoftext|><|endoftext|>  Y's \n<|endoftext|>", "é <|endof", "text|> z",
+             "<<|endoftext|>>", "<|ENDOFTEXT|>", "don<|endoftext|>'t 日本 <|endoftext|>\u3000 12", None, *odd_texts()]
+    docs, folder = documents(spark, texts).coalesce(1), new_work_dir(spark, "test-token-files")
+    whole = lambda name, end: [e.ids + [end] for e in Tokenizer.from_file(f"{TOKENIZERS}/{name}").encode_batch(
+        [t or "" for t in texts], add_special_tokens=False)]
+    write_token_files(docs, f"{TOKENIZERS}/word_bpe_49k.json", folder, end_id=2, special_tokens=True)
+    found = rows_of(read_token_files(spark, folder))
+    assert [found[k]["ids"] for k in range(len(texts))] == whole("word_bpe_49k.json", 2)
+    pieces = pack_documents(docs, f"{TOKENIZERS}/byte_bpe_50k.json", 256, end_id=1, special_tokens=True).collect()
+    packed = [[i for p in sorted(pieces, key=lambda p: p["start"]) if p["doc_id"] == k for i in p["ids"]] for k in range(len(texts))]
+    assert packed == whole("byte_bpe_50k.json", 1)
+
+
 def test_blocks_hold_any_ids_and_serve_any_span():
     import pyarrow as pa
 
