@@ -81,6 +81,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
     radius = np.array([summary[c][1] for c in used])
     blocks = np.array([-(-summary[c][0] // block) for c in used])
     close = np.array([[inner.get((c, n), np.inf) for n in range(1, k + 2)] for c in used])
+    there = np.isfinite(close)  # no bound for vectors that a cell lacks, whatever the query's length
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,7 +90,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
                 q = _matrix(part.column("vector"))
                 size = np.linalg.norm(q, axis=1)[:, None]
                 middle = q @ centres[used].T
-                sure = (middle[:, :, None] - size[:, :, None] * close[None]).reshape(len(q), -1)
+                sure = middle[:, :, None] - size[:, :, None] * np.where(there, close, 0)
+                sure = np.where(there, sure, -np.inf).reshape(len(q), -1)
                 floor = np.full(len(q), -np.inf) if sure.shape[1] <= k else -np.partition(-sure, k, axis=1)[:, k]
                 floor = floor - 1e-6 * (1 + np.where(np.isfinite(floor), np.abs(floor), 0))
                 row, cell = np.nonzero(middle + size * radius * (1 + 1e-9) + 1e-6 >= floor[:, None])

@@ -72,3 +72,9 @@ def test_audit_names_every_damaged_record(spark):
     found = {(r["archive"], r["offset"] // 40_000): r["state"] for r in audit_replicas(records, replica).collect()}
     assert found == {("w1", 7): "missing", ("w2", 11): "changed", ("w0", 399): "changed", ("new", 0): "extra"}
     assert audit_replicas(records, records.repartition(5)).count() == 0 and audit_replicas(records.limit(0), records.limit(0)).count() == 0
+
+
+def test_a_zero_vector_gets_all_rows_of_a_small_table(spark):
+    vectors = spark.createDataFrame([(1, [0, 0]), (2, [3, 4]), (3, [-1, 2])], "vec_id long, vector array<long>")
+    found = {tuple(r) for r in top_inner_products(vectors, vectors).collect()}
+    assert found == {(1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 3, 5), (2, 2, 1, 0), (3, 1, 2, 5), (3, 2, 1, 0)}
