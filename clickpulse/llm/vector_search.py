@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 CELLS = 96
 #: Vectors that one task compares with its queries at once, about.
 BLOCK = 4096
+#: Queries that one task holds, about.
+QUERY_BLOCK = 1 << 16
 
 
 def whole_components(vector: Column, scale: int) -> Column:
@@ -36,7 +38,8 @@ def _scores(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id",
-                       vector: str = "vector", cells: int = CELLS, block: int = BLOCK) -> DataFrame:
+                       vector: str = "vector", cells: int = CELLS, block: int = BLOCK,
+                       query_block: int = QUERY_BLOCK) -> DataFrame:
     """For each query its ``k`` rows of ``vectors`` with the highest inner products.
 
     Both tables hold ``key`` (long) and ``vector`` (array of whole numbers); a row never answers
@@ -49,6 +52,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
     smallest distances bound what a query can score there from both sides, so a query
     goes only to cells that can hold one of its answers. Cells are cut into blocks by
     a hash, however many vectors share one, and each block returns ``k`` rows a query at most.
+    Queries are cut into blocks by a hash too, and every block of vectors meets each of
+    these on its own, so that a task's memory does not grow with either table.
     """
     lengths = vectors.where(F.col(vector).isNotNull()).groupBy(F.size(vector).alias("n")).count()
     common = lengths.orderBy(F.desc("count"), "n").first()
@@ -125,9 +130,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
         return pa.table({n: pa.array(np.concatenate(v) if v else [], pa.int64()) for n, v in out.items()})
 
     count = F.element_at(F.create_map(*[F.lit(int(x)) for c, b in zip(used, blocks, strict=True) for x in (c, b)]), F.col("cell"))
-    cut = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), count).cast("int").alias("block"))
-    asked = asked.mapInArrow(route, "id long, vector array<long>, cell int, block int, floor double")
-    found = (cut.groupBy("cell", "block").cogroup(asked.groupBy("cell", "block"))
+    parts = max(-(-asked.count() // query_block), 1)
+    cut = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), count).cast("int").alias("block"),
+                        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+    asked = (asked.mapInArrow(route, "id long, vector array<long>, cell int, block int, floor double")
+             .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
+    group = ["cell", "block", "part"]
+    found = (cut.groupBy(*group).cogroup(asked.groupBy(*group))
              .applyInArrow(solve, "query_id long, id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

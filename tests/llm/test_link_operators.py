@@ -78,3 +78,24 @@ def test_a_zero_vector_gets_all_rows_of_a_small_table(spark):
     vectors = spark.createDataFrame([(1, [0, 0]), (2, [3, 4]), (3, [-1, 2])], "vec_id long, vector array<long>")
     found = {tuple(r) for r in top_inner_products(vectors, vectors).collect()}
     assert found == {(1, 1, 2, 0), (1, 2, 3, 0), (2, 1, 3, 5), (2, 2, 1, 0), (3, 1, 2, 5), (3, 2, 1, 0)}
+
+
+def test_no_task_holds_all_queries(spark, monkeypatch):
+    from pyspark.sql.pandas.group_ops import PandasCogroupedOps
+
+    apply = PandasCogroupedOps.applyInArrow
+
+    def watched(groups, solve, schema):
+        def limited(left, right):
+            if right.num_rows > 60:
+                raise ValueError(f"{right.num_rows} queries in one group")
+            return solve(left, right)
+
+        return apply(groups, limited, schema)
+
+    data = np.random.default_rng(6).integers(-50, 50, (300, 4))
+    vectors = spark.createDataFrame([(k, x.tolist()) for k, x in enumerate(data)], "vec_id long, vector array<long>")
+    whole = {tuple(r) for r in top_inner_products(vectors, vectors, 3, cells=2).collect()}
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", watched)
+    assert {tuple(r) for r in top_inner_products(vectors, vectors, 3, cells=2, query_block=30).collect()} == whole
+    assert len(whole) == 900
