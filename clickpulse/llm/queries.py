@@ -14,6 +14,7 @@ from clickpulse.llm.language_id import held_out, identify_languages, language_pr
 from clickpulse.llm.near_copies import near_copy_groups
 from clickpulse.llm.packing import pack_documents
 from clickpulse.llm.piece_codec import encode_pieces
+from clickpulse.llm.quality_rules import judge_quality
 from clickpulse.llm.repeated_text import remove_repeats
 from clickpulse.llm.token_files import read_token_files, write_token_files
 from clickpulse.llm.url_filter import UrlRule, alias_edges, judge_urls
@@ -86,3 +87,8 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     profiles = language_profiles(docs.where(~held_out(F.col("doc_id"))))
     found = identify_languages(docs.select("doc_id", "text"), profiles, keep_text=False)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are worth keeping, by rules on their words and their perplexity."""
+    return judge_quality(spark.read.parquet(f"{tables}/documents.parquet"))

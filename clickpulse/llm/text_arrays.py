@@ -92,9 +92,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
-def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z lower-cased) in order,
-    and for each row the index of its first word (n + 1 values)."""
+def is_white(flat: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return _WHITE[flat]
+
+
+def word_hashes(flat: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs without ASCII white space, with ``lower`` A-Z lower-cased)
+    in order, and for each row the index of its first word (n + 1 values)."""
     if not len(flat):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     edge = np.zeros(len(flat) + 1, bool)
@@ -105,7 +110,7 @@ def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     end = inside.copy()
     end[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(start), np.flatnonzero(end) + 1
-    return SpanHash(_LOWER[flat]).spans(start, end), np.searchsorted(start, offsets)
+    return SpanHash(_LOWER[flat] if lower else flat).spans(start, end), np.searchsorted(start, offsets)
 
 
 def shingle_sets(flat: np.ndarray, offsets: np.ndarray, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
