@@ -21,7 +21,7 @@ from clickpulse.session import new_work_dir
 #: Neighbouring nodes that are hashed into one.
 RUN = 3
 #: A node is sent to every task if it stands above at least 1 / WIDE of all leaves.
-WIDE = 40_000
+WIDE = 100_000
 #: Levels are counted from 0 in a group's tree and from here in the tree of subroots.
 _TOP = 64
 _LEVEL = 1 << 56  # a node's number: its level times this, and its place
@@ -30,12 +30,12 @@ _ROW_BITS = (1 << 33) - 1  # monotonically_increasing_id counts a partition's ro
 #: One row for each start row, and one for each node above it with the siblings there.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT s.leaf, s.node, s.slot, s.step, s.hash, CAST(NULL AS STRING) AS siblings
+  SELECT s.leaf, s.node, s.slot, s.step, s.hash, CAST(NULL AS BINARY) AS siblings
   FROM {start} s LEFT SEMI JOIN {nodes} n ON s.node = n.node
   UNION ALL
   SELECT c.leaf, n.parent, n.parent_slot, c.step + 1,
-         sha2(concat(array_join(slice(n.children, 1, c.slot), ''), c.hash, array_join(slice(n.children, c.slot + 2, 9), '')), 256),
-         concat(array_join(slice(n.children, 1, c.slot), ''), array_join(slice(n.children, c.slot + 2, 9), ''))
+         unhex(sha2(concat(array_join(slice(n.children, 1, c.slot), ''), lower(hex(c.hash)), array_join(slice(n.children, c.slot + 2, 9), '')), 256)),
+         unhex(concat(array_join(slice(n.children, 1, c.slot), ''), array_join(slice(n.children, c.slot + 2, 9), '')))
   FROM climb c JOIN {nodes} n ON c.node = n.node)
 SELECT * FROM climb"""
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
@@ -134,7 +134,7 @@ def write_manifest(docs: DataFrame, folder: str, columns: Sequence[str], key: st
 
 
 def _climb(start: DataFrame, folder: str, rows: int) -> DataFrame:
-    """``start`` and, for each leaf and level, the ``siblings`` there and the ``hash`` folded so far.
+    """For each leaf in ``start`` the hash of all siblings up to the root, and the hash that its own one folds to.
 
     Near the root all leaves meet in few nodes, which are sent to every task; below these, a
     node stands above fewer than ``rows`` / ``WIDE`` leaves and is joined with them.
@@ -142,18 +142,19 @@ def _climb(start: DataFrame, folder: str, rows: int) -> DataFrame:
     spark = start.sparkSession
     nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes")
     work, least = new_work_dir(spark, "manifest"), rows // WIDE
-    sides = [F.broadcast(nodes.where(F.col("leaves") >= least))]
-    if least > 1:
-        sides.insert(0, nodes.where(F.col("leaves") < least))
     limit = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")  # a climb has a row for each leaf and level
     try:
-        for number, side in enumerate(sides):
-            spark.sql(_CLIMB, start=start, nodes=side).write.parquet(f"{work}/{number}")
-            start = start.unionByName(spark.read.parquet(f"{work}/{number}"))
+        if least > 1:
+            spark.sql(_CLIMB, start=start, nodes=nodes.where(F.col("leaves") < least)).write.parquet(f"{work}/low")
+            start = start.unionByName(spark.read.parquet(f"{work}/low"))
+        steps = start.unionByName(spark.sql(_CLIMB, start=start, nodes=F.broadcast(nodes.where(F.col("leaves") >= least))))
+        siblings = F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.lower(F.hex(s["siblings"])))
+        steps.groupBy("leaf").agg(F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                                  F.lower(F.hex(F.max_by("hash", "step"))).alias("folded_root")).write.parquet(f"{work}/folded")
     finally:
         spark.conf.set(_ROW_LIMIT, limit)
-    return start
+    return spark.read.parquet(f"{work}/folded")
 
 
 def verify_rows(received: DataFrame, folder: str, columns: Sequence[str], key: str = "doc_id") -> DataFrame:
@@ -175,13 +176,10 @@ def verify_rows(received: DataFrame, folder: str, columns: Sequence[str], key: s
     found = (leaves.join(now.distinct().withColumn("same", F.lit(True)), ["name", "hash"], "left")
              .join(now.groupBy("name").agg(F.min("hash").alias("other")), "name", "left"))
     found.select("leaf", F.col("parent").alias("node"), F.col("parent_slot").alias("slot"), F.lit(0).alias("step"),
-                 F.when(F.col("same"), F.col("hash")).otherwise(F.col("other")).alias("hash"),
-                 F.lit(None).cast("string").alias("siblings")).write.parquet(f"{work}/start")
+                 F.unhex(F.when(F.col("same"), F.col("hash")).otherwise(F.col("other"))).alias("hash"),
+                 F.lit(None).cast("binary").alias("siblings")).write.parquet(f"{work}/start")
     start = spark.read.parquet(f"{work}/start")
-    steps = _climb(start, folder, start.count())
-    folded = steps.groupBy("leaf").agg(
-        F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"], ""), 256).alias("proof_sha256"),
-        F.max_by("hash", "step").alias("folded_root"))
+    folded = _climb(start, folder, start.count())
     subroots = spark.read.parquet(f"{folder}/subroots").select("tree", F.col("hash").alias("subroot"))
     return leaves.join(folded, "leaf").join(subroots, "tree").select(
         F.col("key").alias(key), F.col("hash").alias("leaf"), "subroot", F.lit(root).alias("root"), "proof_sha256", "folded_root",

@@ -90,10 +90,16 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
         "base_failed": (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")),
         "unit": F.sqrt(1 / F.greatest("n_bytes", F.lit(1)) + 1 / LONG_TEXT)})
     sound = measured.where("not base_failed")
-    middle = (sound.groupBy("language").agg(F.percentile_approx("bits", 0.5, 10_000).alias("middle"), F.count("*").alias("texts"))
-              .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+
+    def written(name: str, table: DataFrame) -> DataFrame:  # so that Spark knows how few languages there are
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    middle = written("middle", sound.groupBy("language").agg(
+        F.percentile_approx("bits", 0.5, 10_000).alias("middle"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
     apart = F.abs(F.col("bits") - F.col("middle")) / F.col("unit")
-    bands = sound.join(middle, "language").groupBy("language", "middle").agg((F.percentile_approx(apart, 0.5, 10_000) * 1.4826).alias("spread"))
+    bands = written("bands", sound.join(middle, "language").groupBy("language", "middle").agg(
+        (F.percentile_approx(apart, 0.5, 10_000) * 1.4826).alias("spread")))
     width = BAND * F.col("spread") * F.col("unit")
     judged = measured.join(bands, "language", "left").withColumns({"lowest": F.col("middle") - width, "highest": F.col("middle") + width})
     inside = F.coalesce(F.col("bits").between(F.col("lowest"), F.col("highest")), F.lit(True))
