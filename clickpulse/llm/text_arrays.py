@@ -7,6 +7,7 @@ Arrow batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,10 +35,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the machine; the allocators of a long-lived Python worker would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with at most ``size`` text bytes (one row at least), each with
-    its bytes and offsets."""
+    its bytes and offsets. Afterwards the worker's unused memory is released."""
     for batch in batches:
         flat, offsets = text_bytes(batch.column(text))
         first = 0
@@ -47,6 +56,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             yield (batch.slice(first, last - first), flat[offsets[first]:offsets[last]],
                    offsets[first:last + 1] - offsets[first])
             first = last
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -36,20 +36,21 @@ def token_encoder(tokenizer_file: str, special_tokens: bool = False) -> ChunkEnc
     cut, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
     space = cut(normalize(" a"))[0][0][:-1]  # how a space before a word is written, if at all
 
+    def normalized(texts: list[str]) -> list[str]:
+        together = normalize("\0".join(texts)).split("\0")  # one call for all; no rule reaches over a null character
+        return together if len(together) == len(texts) else [normalize(text) for text in texts]
+
     def encode(chunks: list[bytes]) -> list[bytes]:
-        out = []
-        for chunk in chunks:
-            if chunk in own:
-                out.append(own[chunk])
-                continue
-            text = normalize(chunk.decode())
+        texts = normalized([chunk.decode() for chunk in chunks])
+        ids: dict[str, bytes] = {}
+        for text in set(texts):  # chunks that differed in case alone can be the same text now
             word = text[1:] if text[:1] == " " else text
             if word.isalpha():  # one part: the pre-tokenizer has nothing to cut
                 written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
                 parts = [written if word is text else space + written]
             else:
                 parts = [part for part, _ in cut(text)]
-            out.append(array("i", [token.id for part in parts for token in merge(part)]).tobytes())
-        return out
+            ids[text] = array("i", [token.id for part in parts for token in merge(part)]).tobytes()
+        return [own.get(chunk) or ids[text] for chunk, text in zip(chunks, texts, strict=True)]
 
     return ChunkEncoder(encode, after_letters=True, whole=tuple(own))

@@ -48,16 +48,18 @@ class ChunkEncoder:
     """Ids of whole texts from an encoder of distinct chunks.
 
     ``encode`` takes a list of byte strings and returns the ids of each as int32
-    bytes. The ids of up to ``keep`` chunks are kept for later slices. Each string of
+    bytes. Ids are kept for later slices until ``keep`` chunks have come; of these, the ones
+    that come again among the next ``keep`` stay. Each string of
     ``whole`` is a chunk of its own wherever it stands in a row; of those that overlap,
     the leftmost counts, and then the longest.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[bytes]], after_letters: bool,
-                 alone: bytes = b"", keep: int = 200_000, whole: tuple[bytes, ...] = ()) -> None:
+                 alone: bytes = b"", keep: int = 150_000, whole: tuple[bytes, ...] = ()) -> None:
         self.encode, self.after_letters, self.alone, self.keep, self.whole = encode, after_letters, alone, keep, whole
         self.any_whole = re.compile(b"|".join(map(re.escape, sorted(whole, key=len, reverse=True))))
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def starts(self, flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where chunks start, those of whole strings included."""
@@ -81,11 +83,14 @@ class ChunkEncoder:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(starts), [
             None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(flat))]).dictionary_encode()
         words, codes = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), chunks.indices.to_numpy()
-        if len(self.known) > self.keep:  # the words of this slice include the frequent ones
-            self.known = {w: self.known[w] for w in words if w in self.known}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self.encode(new), strict=True))
-        each = [self.known[w] for w in words]
+        if len(self.known) > self.keep:
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        unseen = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in unseen if w in older)
+        new = [w for w in unseen if w not in known]
+        known.update(zip(new, self.encode(new), strict=True))
+        each = [known[w] for w in words]
         length = np.fromiter(map(len, each), np.int64, len(each)) // 4
         start = np.cumsum(length) - length
         table = np.frombuffer(b"".join(each), np.int32)
