@@ -227,39 +227,45 @@ def store_versions(writes: DataFrame, key: str, values: list[str],
 def as_of_join(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
     """Left-join each event to the version of its key in force at ``events[at]``.
 
-    The distinct (key, day) pairs of the events first take the versions in force on
-    that day. Events then join on key and day and compare with that day's versions alone,
-    however long the key's history is, and a hot key is spread over its days.
+    Each key has one version that still holds; events since its start find it by the key alone. Versions
+    that were replaced are spread over the days they cover, and earlier events join them on key and
+    day: an event meets one day's versions, however long the key's history is, and a hot
+    key is spread over its days. The events are read once.
     """
-    day = F.date_trunc("day", F.col(at))
-    days = events.select(key, day.alias("_day")).distinct()
-    next_day = F.col("_day") + F.expr("INTERVAL 1 DAY")
-    v = versions.join(days, key).filter(
-        (F.col("valid_from") < next_day)
-        & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_day")))).alias("_v")
-    e = events.alias("_e")
-    cond = ((F.col(f"_e.{key}") == F.col(f"_v.{key}"))
-            & (F.date_trunc("day", F.col(f"_e.{at}")) == F.col("_v._day"))
-            & (F.col("_v.valid_from") <= F.col(f"_e.{at}"))
-            & (F.col("_v.valid_to").isNull() | (F.col(f"_e.{at}") < F.col("_v.valid_to"))))
-    value_cols = [c for c in versions.columns if c not in (key, "valid_from", "valid_to")]
-    return e.join(v, cond, "left").select("_e.*", *[F.col(f"_v.{c}") for c in value_cols])
-
-
-def payments_priced_at_arrival(payments: DataFrame, goods_prices: DataFrame,
-                               versions: DataFrame | None = None) -> DataFrame:
-    """Each payment priced as the store stood when its record arrived.
+    values = [c for c in versions.columns if c not in (key, "valid_from", "valid_to")]
+    value = F.struct(*values)
+    newest = versions.filter(F.col("valid_to").isNull()).select(
+        F.col(key).alias("_key"), F.col("valid_from").alias("_since"), value.alias("_newest"))
+    last_moment = F.col("valid_to") - F.expr("INTERVAL 0.000001 SECOND")
+    replaced = versions.filter(F.col("valid_to").isNotNull()).select(
+        F.col(key).alias("_key"), F.explode(F.sequence(F.to_date("valid_from"), F.to_date(last_moment))).alias("_day"),
+        F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"), value.alias("_replaced"))
+    when = F.col(at)
+    held = events.join(newest, events[key] == newest["_key"], "left").drop("_key")
+    held = held.join(replaced, (held[key] == replaced["_key"]) & (F.to_date(when) == F.col("_day"))
+                     & (F.col("_from") <= when) & (when < F.col("_to")), "left")
+    found = F.when(F.col("_since") <= when, F.col("_newest")).otherwise(F.col("_replaced"))
+    return held.select(*events.columns, found.alias("_v")).select(*events.columns, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def with_price_at_arrival(rows: DataFrame, goods_prices: DataFrame | None,
+                          versions: DataFrame | None = None) -> DataFrame:
+    """Add the ``price`` that each row's ``goods_id`` had when its record arrived, null when it had none.
 
     ``versions`` may pass ``store_versions(goods_prices, "goods_id", ["price"])``
     built earlier.
     """
     if versions is None:
         versions = store_versions(goods_prices, "goods_id", ["price"])
-    versions = versions.withColumnRenamed("price", "_raw")
-    joined = as_of_join(payments.select(*RECORD_KEY, "goods_id", "kafka_ts"), versions,
-                        "goods_id", "kafka_ts")
-    price = F.when(F.col("write_seq").isNotNull(), price_or_zero(F.col("_raw")))
-    return joined.select(*RECORD_KEY, "goods_id", "kafka_ts", price.alias("price"))
+    versions = versions.withColumnsRenamed({"price": "_raw", "write_seq": "_write"})
+    price = F.when(F.col("_write").isNotNull(), price_or_zero(F.col("_raw")))
+    return as_of_join(rows, versions, "goods_id", "kafka_ts").withColumn("price", price).drop("_raw", "_write")
+
+
+def payments_priced_at_arrival(payments: DataFrame, goods_prices: DataFrame | None,
+                               versions: DataFrame | None = None) -> DataFrame:
+    """Each payment priced as the store stood when its record arrived (see :func:`with_price_at_arrival`)."""
+    return with_price_at_arrival(payments.select(*RECORD_KEY, "goods_id", "kafka_ts"), goods_prices, versions)
 
 
 def events_with_sex_at_arrival(events: DataFrame, user_profiles: DataFrame,

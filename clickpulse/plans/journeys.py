@@ -7,7 +7,7 @@ together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -52,32 +52,57 @@ def conversion_of(events: DataFrame, payments: DataFrame) -> DataFrame:
     return counts.withColumn("conversion", F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers")))
 
 
-def keyword_sales_of(searches: DataFrame, priced: DataFrame) -> DataFrame:
+def keyword_sales_of(actions: DataFrame) -> DataFrame:
     """Per keyword: its searches, and the payments whose user searched for it last before paying.
 
-    ``priced`` holds each payment's ``user_id``, ``ts`` and ``price``. Payments without an earlier
-    search make one row with a null keyword.
+    ``actions`` holds searches (with a ``keyword``) and payments (without one, ``paid``, and with a ``price``),
+    each with ``user_id`` and ``ts``. Payments without an earlier search make one row with a null keyword.
     """
-    asked = searches.filter(F.col("ts").isNotNull()).groupBy("user_id", "ts").agg(F.max("keyword").alias("keyword")).select(
-        "user_id", "ts", F.lit(0).alias("pays"), "keyword", F.lit(0).cast("bigint").alias("payments"), F.lit(0).cast("bigint").alias("amount"))
-    bought = priced.groupBy("user_id", "ts").agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("price"), F.lit(0)).alias("amount")).select(
-        "user_id", "ts", F.lit(1).alias("pays"), F.lit(None).cast("string").alias("keyword"), "payments", "amount")
-    # payments without a time come first, before any search
-    so_far = Window.partitionBy("user_id").orderBy(F.asc_nulls_first("ts"), "pays").rowsBetween(Window.unboundedPreceding, 0)
-    credited = asked.union(bought).withColumn("keyword", F.last("keyword", ignorenulls=True).over(so_far)).filter("pays = 1")
+    folded = actions.groupBy("user_id", "ts", "paid", "keyword").agg(
+        F.count(F.lit(1)).alias("actions"), F.coalesce(F.sum("price"), F.lit(0)).alias("amount"))
+    # of searches in one second the greatest keyword counts as the last; those without a time lead to no payment
+    so_far = (Window.partitionBy("user_id").orderBy(F.asc_nulls_first("ts"), "paid", "keyword")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    asked = F.last(F.when(F.col("ts").isNotNull(), F.col("keyword")), ignorenulls=True).over(so_far)
+    credited = folded.withColumn("keyword", F.when(F.col("paid"), asked).otherwise(F.col("keyword")))
     zero = F.lit(0).cast("bigint")
-    return (searches.groupBy("keyword").agg(F.count(F.lit(1)).alias("searches")).select("keyword", "searches", zero.alias("payments"), zero.alias("amount"))
-            .union(credited.select("keyword", zero, "payments", "amount"))
-            .groupBy("keyword").agg(*[F.sum(c).alias(c) for c in ("searches", "payments", "amount")]))
+    return credited.groupBy("keyword").agg(
+        F.coalesce(F.sum(F.when(~F.col("paid"), F.col("actions"))), zero).alias("searches"),
+        F.coalesce(F.sum(F.when(F.col("paid"), F.col("actions"))), zero).alias("payments"), F.sum("amount").alias("amount"))
 
 
-def city_sales_of(events: DataFrame, geo_table: DataFrame, priced: DataFrame) -> DataFrame:
-    """Per UTC day and city: events, distinct users, payments and the amount paid."""
-    placed = events.select(*RECORD_KEY, "user_id", "ip", F.to_date("ts").alias("day")).join(geo_table.select("ip", "city"), "ip", "left")
-    paid = priced.select(*RECORD_KEY, "price", F.lit(True).alias("paid"))
-    return placed.join(paid, RECORD_KEY, "left").groupBy("day", "city").agg(
+def city_sales_of(events: DataFrame, geo_table: DataFrame) -> DataFrame:
+    """Per UTC day and city: events, distinct users, payments and the amount paid.
+
+    ``events`` holds all events, payments (``paid``) with their ``price``.
+    """
+    placed = events.select("user_id", "ip", F.to_date("ts").alias("day"), "paid", "price").join(geo_table.select("ip", "city"), "ip", "left")
+    return placed.groupBy("day", "city").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_id").alias("visitors"),
-        F.count("paid").alias("payments"), F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("amount"))
+        F.count_if("paid").alias("payments"), F.coalesce(F.sum("price"), F.lit(0)).cast("bigint").alias("amount"))
+
+
+def retention_of(events: DataFrame) -> DataFrame:
+    """Per day on which users were first seen and number of days after it: how many of them were back that day."""
+    days = events.filter(F.col("ts").isNotNull()).select("user_id", F.to_date("ts").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    active = days.withColumn("cohort_day", first).groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("active_users"))
+    users = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_day"))
+    return active.withColumn("cohort_users", users).select(
+        "cohort_day", "days_later", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))
+
+
+def repeated_payments_of(payments: DataFrame) -> DataFrame:
+    """Payments whose log line arrived as several records, and what all but the first of these add to the amount.
+
+    ``payments`` holds ``user_id``, ``ip``, ``ts``, ``url``, ``goods_id``, ``price`` and the record's key and arrival. Lines
+    without a time can't be told apart and are left out.
+    """
+    price = F.coalesce("price", F.lit(0)).cast("bigint")
+    copies = payments.filter(F.col("ts").isNotNull()).groupBy("user_id", "ip", "ts", "url", "goods_id").agg(
+        F.count(F.lit(1)).alias("copies"), (F.sum(price) - F.min_by(price, F.struct("kafka_ts", *RECORD_KEY))).alias("excess"))
+    return copies.filter(F.col("copies") > 1)
 
 
 # Jobs over a folder of stored tables
@@ -94,15 +119,38 @@ def goods_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return conversion_of(shop.events, shop.payments)
 
 
+def _priced_events(shop: Shop, *columns: str, wanted: Column | None = None) -> DataFrame:
+    """Accepted events with ``columns``, ``paid`` and, for payments, ``goods_id`` and the ``price`` at arrival; the log is read once."""
+    paid = L.is_payment(F.col("url"))
+
+    def marked(events: DataFrame) -> DataFrame:
+        kept = events if wanted is None else events.filter(wanted | paid)
+        # other events get a key that no product has and that spreads them over the tasks of the price join
+        return kept.withColumns({"paid": paid, "keyword": F.when(L.is_search(F.col("url")), L.keyword_of(F.col("url"))),
+                                 "goods_id": F.when(paid, L.goods_id_of(F.col("url"))).otherwise(F.concat(F.lit("\0"), "user_id"))})
+
+    events = shop.distinct_events("kafka_ts", "paid", "goods_id", *columns, of=marked)
+    priced = J.with_price_at_arrival(events, shop.tables.goods_prices)
+    return priced.withColumns({c: F.when(F.col("paid"), F.col(c)) for c in ("goods_id", "price")})
+
+
 def keyword_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The payments and amounts that each searched keyword led to, priced at arrival."""
-    shop = Shop(spark, folder)
-    priced = J.payments_priced_at_arrival(shop.payments, shop.tables.goods_prices).select(*RECORD_KEY, "price")
-    return keyword_sales_of(shop.searches, shop.payments.join(priced, RECORD_KEY))
+    return keyword_sales_of(_priced_events(Shop(spark, folder), "user_id", "ts", "keyword", wanted=L.is_search(F.col("url"))))
 
 
 def daily_city_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Daily report per city: events, visitors, payments and the amount paid."""
     shop = Shop(spark, folder)
-    priced = J.payments_priced_at_arrival(shop.payments, shop.tables.goods_prices)
-    return city_sales_of(shop.events, shop.geo_table, priced)
+    return city_sales_of(_priced_events(shop, "user_id", "ip", "ts"), shop.geo_table)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the users first seen on a day come back on each later day."""
+    return retention_of(Shop(spark, folder).distinct_events("user_id", "ts"))
+
+
+def double_counted_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that the transaction amount counts more than once because their line was sent again."""
+    events = _priced_events(Shop(spark, folder), "user_id", "ip", "ts", "url", wanted=F.lit(False))
+    return repeated_payments_of(events)

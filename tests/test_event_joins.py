@@ -7,6 +7,7 @@ All rows are made up for the test: addresses from the documentation range
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +110,16 @@ def test_long_price_history(spark):
     priced = J.payments_priced_at_arrival(payments, writes)
     wrong = priced.filter(~F.col("price").eqNullSafe(F.floor(F.col("kafka_offset") / 10)))
     assert priced.count() == 50000 and wrong.count() == 0
+
+
+def test_prices_written_over_many_days(spark):
+    """Versions that hold for seconds, for days and until now, against a search through all writes."""
+    draw = random.Random(1)
+    moments = sorted(draw.sample(range(0, 90 * 86400), 400)) + [100 * 86400, 100 * 86400 + 1]
+    writes = [(k, draw.choice("78"), str(k), t) for k, t in enumerate(moments)]
+    asked = [(k, draw.choice("789"), t) for k, t in enumerate([*moments, *(t - 1 for t in moments), 0, 200 * 86400])]
+    table = spark.createDataFrame(writes, "write_seq long, goods_id string, price string, t long").withColumn("written_at", F.timestamp_seconds("t")).drop("t")
+    payments = spark.createDataFrame(asked, "kafka_offset long, goods_id string, t long").select(
+        F.lit("t").alias("topic"), F.lit(0).alias("kafka_partition"), "kafka_offset", "goods_id", F.timestamp_seconds("t").alias("kafka_ts"))
+    found = {r["kafka_offset"]: r["price"] for r in J.payments_priced_at_arrival(payments, table).collect()}
+    assert found == {k: max((w for w, g, _, at in writes if g == goods and at <= t), default=None) for k, goods, t in asked}

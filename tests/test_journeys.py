@@ -50,6 +50,29 @@ def test_daily_sales_leave_no_event_out(spark, shop_dir):
     assert found == {(day, "北京"): (5, 1, 2, 25), (day, None): (2, 1, 1, 5), (None, None): (1, 1, 1, 0)}
 
 
+def test_users_come_back_on_later_days(spark):
+    rows = [("a", 1, 9), ("a", 1, 23), ("a", 3, 0), ("b", 1, 5), ("b", 2, 5), ("", 2, 1), ("c", None, 0)]
+    events = spark.createDataFrame([(u, d and dt.datetime(2024, 1, d, h)) for u, d, h in rows], "user_id string, ts timestamp")
+    found = {(r["cohort_day"].day, r["days_later"]): tuple(r)[2:] for r in Y.retention_of(events).collect()}
+    assert found == {(1, 0): (2, 2, 1.0), (1, 1): (2, 1, 0.5), (1, 2): (2, 1, 0.5), (2, 0): (1, 1, 1.0)}
+
+
+def test_resent_payments_count_once_beside_their_excess(spark, tmp_path, odd_dir):
+    line = "a\t1.1.1.1\t2024-01-01 10:00:00\t/pay/7"
+    write_tables(spark, str(tmp_path), prices={"7": "5"}, users={}, geo={}, lines=[
+        line, line, line + "\tmore", line.replace("pay", "payment"), "a\t1.1.1.1\t\t/pay/7", "a\t1.1.1.1\t\t/pay/7", line.replace("/pay", "/item")])
+    found = [tuple(r) for r in Y.double_counted_payments(spark, str(tmp_path)).collect()]
+    assert found == [("a", "1.1.1.1", at(10, 0), "/pay/7", "7", 3, 10)]
+    copies = Y.double_counted_payments(spark, odd_dir)
+    assert copies.filter("copies < 2").count() == 0 and copies.groupBy("user_id", "ip", "ts", "url").count().filter("count > 1").count() == 0
+
+
+def test_the_log_is_read_once(spark, shop_dir):
+    for job in (Y.keyword_sales, Y.daily_city_sales, Y.double_counted_payments, D.feed_transaction_amount_live, D.feed_sex_split_live):
+        plan = job(spark, shop_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("kafka_offset#") and sum("Relation [" in line and "kafka_offset" in line for line in plan.splitlines()) == 1, job
+
+
 def test_reports_keep_their_sums_on_odd_rows(spark, odd_dir):
     amount = D.feed_transaction_amount_live(spark, odd_dir).first()["value"]
     sales, cities = rows_of_spark(Y.keyword_sales(spark, odd_dir).agg({"amount": "sum"})), Y.daily_city_sales(spark, odd_dir)
