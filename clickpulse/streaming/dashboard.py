@@ -55,6 +55,8 @@ from clickpulse.streaming.snapshots import BatchStore
 
 #: The default trigger: one micro-batch every 30 seconds of processing time.
 TRIGGER = "30 seconds"
+#: Batches whose snapshots the live job keeps: a day's.
+KEEP_BATCHES = 2880
 
 
 def add_contributions(rows: DataFrame) -> DataFrame:
@@ -74,18 +76,18 @@ class DashboardStream:
     user_profiles, geo_responses); they are re-read on every batch, so newly
     written values reach later batches without a restart. ``repeats`` says whether the
     source may deliver a record twice, as exported files do; Kafka does not, and then
-    no record keys are kept.
+    no record keys are kept. ``keep`` bounds how many batches' snapshots stay readable.
     """
 
     def __init__(self, spark: SparkSession, tables: str, output: str, live: bool = False,
                  topics: str | None = None, state: str = "totals", repeats: bool = True,
-                 interval: int | None = None):
+                 interval: int | None = None, keep: int | None = None):
         if state not in ("keys", "totals"):
             raise ValueError("state must be 'keys' or 'totals'")
         self.state = state
         self.spark = spark
         self.tables = tables
-        self.store = BatchStore(spark, output)
+        self.store = BatchStore(spark, output, keep=keep)
         self.output = output
         self.live = live or interval is not None
         self.topics = topics
@@ -210,13 +212,13 @@ class DashboardStream:
             if self.state == "totals":
                 self.write_totals(self.batch_partials(events), index, batch_id)
             else:
-                self.store.write("state", self.running_state(self.batch_partials(events)), batch_id)
+                self.store.write("state", self.running_state(self.batch_partials(events)), batch_id, batch_id)
                 state = self.store.read("state", batch_id)
-                self.store.write("totals", M.totals_table(state, None, index), batch_id)
+                self.store.write("totals", M.totals_table(state, None, index), batch_id, batch_id)
                 if not self.live:
                     self.store.write("misses", M.misses_of_partials(state, None, index),
-                                     batch_id)
-            self.store.write("search_sketch", self.running_sketch(events), batch_id)
+                                     batch_id, batch_id)
+            self.store.write("search_sketch", self.running_sketch(events), batch_id, batch_id)
             self.store.commit(batch_id)
         finally:
             batch.unpersist()
@@ -295,7 +297,8 @@ def main(argv: list[str] | None = None) -> None:
     output = spark.conf.get("spark.clickpulse.output",
                             f"{checkpoint_root(spark)}/clickpulse/dashboard")
     state = spark.conf.get("spark.clickpulse.state", "totals")
-    job = DashboardStream(spark, tables, f"{output}/store", live=live, state=state, repeats=False)
+    job = DashboardStream(spark, tables, f"{output}/store", live=live, state=state, repeats=False,
+                          keep=KEEP_BATCHES)
     records = T.read_kafka_stream(spark, brokers, topics)
     job.start(records, f"{output}/checkpoint").awaitTermination()
 

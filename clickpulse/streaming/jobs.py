@@ -14,6 +14,7 @@ from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import table_stream_path
 from clickpulse.streaming.dashboard import run_to_completion
 from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream
+from clickpulse.streaming.serve import answer_request
 
 
 def stream_dashboard_totals(spark: SparkSession, folder: str,
@@ -39,6 +40,14 @@ def stream_lookup_refresh(spark: SparkSession, folder: str, seconds: int = INTER
                              f"{work}/store", f"{work}/checkpoint", interval=seconds)
 
 
+def serve_dashboard_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All five feeds as JSON, answered from the totals that the drained live stream has stored."""
+    work = new_work_dir(spark, "dashboard-serve")
+    run_to_completion(spark, table_stream_path(folder, "log_messages"), folder,
+                      f"{work}/store", f"{work}/checkpoint", live=True)
+    return answer_request(spark, f"{work}/store")
+
+
 def file_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The file-ingest stream drained over the stored file lines; its accepted lines."""
     work = new_work_dir(spark, "file-ingest")
