@@ -57,8 +57,9 @@ def audit_replicas(original: DataFrame, replica: DataFrame) -> DataFrame:
     for name, records in (("original", original), ("replica", replica)):
         _leaves(records.dropna(subset=["archive", "offset"])).write.parquet(f"{folder}/{name}")
         levels = [spark.read.parquet(f"{folder}/{name}")]
-        for width in (*LEVELS, None):
-            levels.append(_ranges(levels[-1], width))
+        for width in (*LEVELS, None):  # written, so that each node is hashed once
+            _ranges(levels[-1], width).write.parquet(f"{folder}/{name}-{width}")
+            levels.append(spark.read.parquet(f"{folder}/{name}-{width}"))
         trees.append(levels)
 
     def differing(level: int, within: DataFrame | None) -> DataFrame:

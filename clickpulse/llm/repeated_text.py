@@ -103,9 +103,10 @@ def _ints(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int32))
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+def repeated_spans(rows: DataFrame, length: int, keep_one: bool = False) -> DataFrame:
     """For each row (``_row_a``, ``_row_b``, ``text``) with a repeated passage, its
-    ``spans``: (first, last) byte places of repeated windows, which may overlap."""
+    ``spans``: (first, last) byte places of repeated windows, which may overlap. With
+    ``keep_one`` the first of equal windows, by row hash and place, isn't among them."""
     spark, folder = rows.sparkSession, new_work_dir(rows.sparkSession, "repeated-text")
     number = count()
 
@@ -155,12 +156,23 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         a join only where no aggregate stands below it, so the groups are written first."""
         return table.join(written(f"groups-{next(number)}", groups), digit, "left_semi")
 
+    def others(table: DataFrame, groups: DataFrame, digit: str) -> DataFrame:
+        """The spans of all that have copies, with ``keep_one`` but for one of each group."""
+        groups = groups.where("copies > 1")
+        if not keep_one:
+            return table.join(groups.select(digit), digit, "left_semi").select(*_ROW, span)
+        kept = groups.select(digit, *[F.col(f"one.{c}").alias(f"kept_{c}") for c in (*_ROW, "first")])
+        same = F.lit(True)
+        for c in (*_ROW, "first"):
+            same &= F.col(c) == F.col(f"kept_{c}")
+        return table.join(kept, digit).where(~same).select(*_ROW, span)
+
     def settle(table: DataFrame, digit: str, *columns: str) -> tuple[DataFrame, DataFrame]:
         """The spans of whole copies, and one of each different row with a common digit."""
         groups = table.groupBy(digit, "whole").agg(F.count("*").alias("copies"), F.min(F.struct(*_ROW, *columns)).alias("one"))
         groups = written(f"groups-{next(number)}", groups)
         mixed = among(groups, digit, twice(groups, digit)).select("one.*")
-        return table.join(groups.where("copies > 1").select("whole"), "whole", "left_semi").select(*_ROW, span), mixed
+        return others(table, groups, "whole"), mixed
 
     runs = written("runs", rows.select(*_ROW, "text").mapInArrow(find, _RUNS))
     runs = written("anchored", among(runs, "anchor", twice(runs, "anchor")))
@@ -176,26 +188,27 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     texts = texts.withColumnRenamed("first", "start").join(mixed, [*_ROW, "start"])
     single = written("windows", texts.select(*_ROW, "at", F.col("start").alias("first"), "left", "text").mapInArrow(
         lambda b: blocks(1, b), made).select(*_ROW, "shared", "first", "n"))
-    windows = among(single, "shared", twice(single, "shared")).select(*_ROW, span)
+    equal = single.groupBy("shared").agg(F.count("*").alias("copies"), F.min(F.struct(*_ROW, "first")).alias("one"))
+    windows = others(single, written("groups-windows", equal.where("copies > 1")), "shared")
 
     together = copied_runs.union(copied_blocks).union(windows)
     return together.groupBy(*_ROW).agg(F.collect_list("span").alias("_spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", raw: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, text: str = "text", raw: bool = False, keep_one: bool = False) -> DataFrame:
     """Drop from every text the bytes covered by a ``length``-byte string that also
     starts anywhere else in the column, in the same text included.
 
     Returns the rows with the shortened text and two more columns: ``n_removed``
     (bytes) and ``n_spans`` (gaps they leave). With ``raw`` the text is returned as
     bytes; else a character that lost some of its bytes goes as a whole. Strings are judged
-    on the texts as given, so all copies of a passage go. Repeated rows repeat
-    each other. A null text stays null (empty with ``raw``) and loses nothing, as does a
+    on the texts as given, so all copies of a passage go; with ``keep_one`` one of them
+    stays. Repeated rows repeat each other, but with ``keep_one`` they count as one. A null text stays null (empty with ``raw``) and loses nothing, as does a
     text under ``length`` bytes.
     """
     docs = docs.drop("n_removed", "n_spans")
     rows = docs.withColumns({"_row_a": F.xxhash64(*docs.columns), "_row_b": F.xxhash64(F.lit(1), *reversed(docs.columns))})
-    spans = repeated_spans(rows.select(*_ROW, F.col(text).alias("text")), length)
+    spans = repeated_spans(rows.select(*_ROW, F.col(text).alias("text")), length, keep_one)
     names = docs.columns
     fields = [f"`{f.name}` {'binary' if raw and f.name == text else f.dataType.simpleString()}" for f in docs.schema]
 

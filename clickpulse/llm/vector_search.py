@@ -52,8 +52,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
     smallest distances bound what a query can score there from both sides, so a query
     goes only to cells that can hold one of its answers. Cells are cut into blocks by
     a hash, however many vectors share one, and each block returns ``k`` rows a query at most.
-    Queries are cut into blocks by a hash too, and every block of vectors meets each of
-    these on its own, so that a task's memory does not grow with either table.
+    Queries are cut into blocks by a hash too, and a block of vectors meets each of those
+    that need its cell on its own, so that a task's memory does not grow with either table.
     """
     lengths = vectors.where(F.col(vector).isNotNull()).groupBy(F.size(vector).alias("n")).count()
     common = lengths.orderBy(F.desc("count"), "n").first()
@@ -131,10 +131,11 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, key:
 
     count = F.element_at(F.create_map(*[F.lit(int(x)) for c, b in zip(used, blocks, strict=True) for x in (c, b)]), F.col("cell"))
     parts = max(-(-asked.count() // query_block), 1)
-    cut = placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), count).cast("int").alias("block"),
-                        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     asked = (asked.mapInArrow(route, "id long, vector array<long>, cell int, block int, floor double")
              .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
+    # a cell is copied to the blocks of queries that need it
+    cut = (placed.select("id", "vector", "cell", F.pmod(F.xxhash64("id"), count).cast("int").alias("block"))
+           .join(asked.select(F.col("cell").alias("cell"), F.col("part").alias("part")).distinct(), "cell"))
     group = ["cell", "block", "part"]
     found = (cut.groupBy(*group).cogroup(asked.groupBy(*group))
              .applyInArrow(solve, "query_id long, id long, score long"))
