@@ -6,6 +6,9 @@ how Spark compares strings, so ``desc(key)`` is the tie rule.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,3 +121,39 @@ def top_k_of_sketch(sketch: DataFrame, k: int, item: str, count_name: str) -> Da
     rows = sketch.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(k)})"))).select(
         F.col("item").alias(item), F.col("count").cast("bigint").alias(count_name))
     return top_k(rows, count_name, item, k)
+
+
+#: Tasks that merge weighted sketches before the last one does.
+_MERGERS = 32
+
+
+def weighted_sketch(rows: DataFrame, item: str, weight: str, tracked: int = APPROX_TRACKED) -> DataFrame:
+    """At most ``tracked`` frequent items with their summed weights, from rows that may be counts already.
+
+    A task adds up weights until it holds twice as many items as it may keep; then the largest stay,
+    less the weight of the first one that goes. Sketches merge in the same way, so no task
+    holds more, whatever the number of items. A weight is too low by the total weight / ``tracked`` at most.
+    Null items and weights don't count; weights must not be negative.
+    """
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.table({"item": pa.array([], pa.string()), "weight": pa.array([], pa.int64())})
+
+        def keep(table: pa.Table) -> pa.Table:
+            table = table.sort_by([("weight", "descending")])
+            left = table.column("weight").to_numpy()[:tracked] - table.column("weight")[tracked].as_py()
+            return pa.table({"item": table.column("item")[:tracked], "weight": left}).filter(pa.array(left > 0))
+
+        for batch in batches:
+            both = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(held.schema)]).group_by("item").aggregate([("weight", "sum")])
+            held = pa.table({"item": both.column("item"), "weight": both.column("weight_sum")})
+            if held.num_rows > 2 * tracked:
+                held = keep(held)
+        if held.num_rows > tracked:
+            held = keep(held)
+        yield from held.combine_chunks().to_batches()
+
+    schema = "item string, weight long"
+    found = rows.select(F.col(item).cast("string").alias("item"), F.col(weight).cast("long").alias("weight")).dropna()
+    for tasks in (None, _MERGERS, 1):
+        found = (found.repartition(tasks) if tasks else found).mapInArrow(fold, schema)
+    return found.select(F.col("item").alias(item), F.col("weight").alias(weight))

@@ -439,9 +439,10 @@ def approx_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_city_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate busiest-city ranking from a bounded frequent-items sketch."""
-    joined = geo_exact_join(spark, folder).filter(F.col("city").isNotNull()).select("city")
-    return R.approx_top_k(joined, "city", R.TOP_CITIES, "events")
+    """Approximate busiest-city ranking from a bounded frequent-items sketch, fed with the events of each address."""
+    shop = Shop(spark, folder)
+    counted = _address_partials(shop).withColumnRenamed("key", "ip").join(shop.geo_table.select("ip", "city"), "ip")
+    return R.top_k(R.weighted_sketch(counted, "city", "events"), "events", "city", R.TOP_CITIES)
 
 
 # ---------------------------------------------------------------------------

@@ -4,6 +4,7 @@ Each job reads stored tables from one folder and writes Parquet tables under an
 output folder, replacing what a previous run of the same job wrote there.
 
     python -m clickpulse.plans.writers lookups <tables> <out> [<previous lookups>]
+    python -m clickpulse.plans.writers addresses <tables> <out>
     python -m clickpulse.plans.writers records <tables> <out>
     python -m clickpulse.plans.writers backfill <log folder> <tables> <out>
     python -m clickpulse.plans.writers feeds <tables> <out>
@@ -25,6 +26,7 @@ from clickpulse.operators import lookups as LK
 from clickpulse.operators import metrics as M
 from clickpulse.plans import export as X
 from clickpulse.plans.changes import compact_change_log, interval_metric_changes_job, write_change_log
+from clickpulse.plans.dashboard import load_ip_list
 from clickpulse.plans.journeys import daily_city_sales
 from clickpulse.plans.shop import Shop
 from clickpulse.session import build_session
@@ -61,6 +63,11 @@ def refresh_lookup_tables(spark: SparkSession, folder: str, out: str,
         X.write_table(df, f"{out}/{name}")
 
 
+def write_ip_list(spark: SparkSession, folder: str, out: str) -> None:
+    """Write the hand-kept address list as a table."""
+    X.write_table(load_ip_list(spark, folder), f"{out}/ip_list")
+
+
 def export_records(spark: SparkSession, folder: str, out: str) -> None:
     """Write the deduplicated topic records, the quarantine, the misses and the totals."""
     shop = Shop(spark, folder)
@@ -107,7 +114,8 @@ def publish_feeds(spark: SparkSession, folder: str, out: str) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     args = sys.argv[1:] if argv is None else argv
-    jobs = {"lookups": (refresh_lookup_tables, (2, 3)), "records": (export_records, (2,)),
+    jobs = {"lookups": (refresh_lookup_tables, (2, 3)), "addresses": (write_ip_list, (2,)),
+            "records": (export_records, (2,)),
             "backfill": (backfill_from_log_folder, (3,)), "feeds": (publish_feeds, (2,)),
             "sales": (report_city_sales, (2,)), "changes": (log_changes, (2,)),
             "compact": (compact_change_log, (1,)), "ship": (ship_log_files, (2, 3))}

@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 
 #: Repeated passages from this many bytes on are cut out: less than 50 words of prose.
 PASSAGE_BYTES = 240
-#: Below this a text is as far from every language as random letters are.
-LEAST_COSINE = 0.05
+#: A text of this many characters that is less like every language is as far from them as random letters are.
+LEAST_COSINE, LONG_ENOUGH = 0.15, 500
+#: Shorter texts are too short to judge: one real word can be unlike all others.
+TOO_SHORT = 100
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language of the corpus."""
+    """Drop documents without letters and those that resemble no language of the corpus.
+
+    The least likeness rises with the length of the text; short ones only need a letter.
+    """
     found = identify_languages(docs, language_profiles(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_COSINE)).select(*docs.columns)
+    size = F.length("text")
+    least = F.when(size >= TOO_SHORT, LEAST_COSINE * F.least(size / LONG_ENOUGH, F.lit(1.0))).otherwise(0.0)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +43,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that stand in several places; a document left without text goes."""
-    left = remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Leave one copy of each long passage that stands in several places; a document left without text goes."""
+    left = remove_repeats(docs, PASSAGE_BYTES, keep_one=True).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.where((F.col("n_removed") == 0) | (F.trim("text") != "")).select(*docs.columns)
 
 

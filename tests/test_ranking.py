@@ -62,3 +62,16 @@ def test_approx_on_many_distinct_items_stays_within_bounds(spark):
     got = [(r["keyword"], r["searches"])
            for r in R.approx_top_k(items, "keyword", 7, "searches").collect()]
     check_bounds(exact, got, 7)
+
+
+def test_weighted_sketch_keeps_its_error_bound(spark):
+    # item k has weight 1000 // (k + 1), dealt over rows and tasks; half of all items are dropped
+    rows = spark.range(2000).select((F.col("id") % 200).cast("string").alias("city"), F.floor(100 / (F.col("id") % 200 + 1)).alias("events"))
+    exact = {r["city"]: r["n"] for r in rows.groupBy("city").agg(F.sum("events").alias("n")).collect()}
+    found = {r["city"]: r["events"] for r in R.weighted_sketch(rows.repartition(7), "city", "events", tracked=50).collect()}
+    slack = sum(exact.values()) / 50
+    assert len(found) <= 50 and all(exact[c] - slack <= n <= exact[c] for c, n in found.items())
+    assert all(c in found for c, n in exact.items() if n > slack)
+    whole = R.weighted_sketch(rows, "city", "events")
+    assert {r["city"]: r["events"] for r in whole.collect()} == exact
+    assert R.weighted_sketch(rows.limit(0), "city", "events").count() == 0

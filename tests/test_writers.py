@@ -81,3 +81,8 @@ def test_feed_documents_are_written(spark, small_dir, tmp_path):
 def test_cli_refuses_bad_arguments(argv):
     with pytest.raises(SystemExit):
         W.main(argv)
+
+
+def test_ip_list_becomes_a_table(spark, small_dir, tmp_path):
+    W.write_ip_list(spark, small_dir, str(tmp_path))
+    assert rows_of_spark(spark.read.parquet(f"{tmp_path}/ip_list")) == rows_of_spark(D.load_ip_list(spark, small_dir))
