@@ -21,7 +21,7 @@ from clickpulse.session import new_work_dir
 #: Neighbouring nodes that are hashed into one.
 RUN = 3
 #: A node is sent to every task if it stands above at least 1 / WIDE of all leaves.
-WIDE = 100_000
+WIDE = 10_000
 #: Levels are counted from 0 in a group's tree and from here in the tree of subroots.
 _TOP = 64
 _LEVEL = 1 << 56  # a node's number: its level times this, and its place
