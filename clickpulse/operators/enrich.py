@@ -5,9 +5,8 @@ never multiplies events. The lookup stores carry no broadcast hint: Spark
 broadcasts a side when its size statistics (planning time) or its measured
 shuffle size (adaptive execution) are under the broadcast thresholds, and
 otherwise runs a sort-merge join, where adaptive execution splits skewed keys
-(one gateway address carries a large share of all events). The range segments
-come from the vendor's fixed-size table and are broadcast after checking a bound
-on their size computed from that table.
+(one gateway address carries a large share of all events). Address ranges are cut
+into a few pieces each and broadcast if a bound on their size allows it.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from clickpulse.sources.topics import RECORD_KEY
 
 #: Largest lookup side, in bytes, that is shipped whole to every task.
 BROADCAST_MAX_BYTES = 256 << 20
-#: The range join groups addresses into blocks of 2**RANGE_BLOCK_BITS (a /20).
-RANGE_BLOCK_BITS = 12
+#: The range join groups addresses into blocks of 2**12 (a /20), 2**18 and so on; the last block holds them all.
+RANGE_LEVELS = (12, 18, 25, 33)
+_RANGE_COLUMNS = ("range_id", "city_id", "city", "province", "lng", "lat")
 
 
 def _row_bytes(table: DataFrame) -> Column:
@@ -64,139 +64,107 @@ def events_with_sex(events: DataFrame, user_table: DataFrame) -> DataFrame:
 # IPv4 ranges
 
 
-def range_pieces(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
-    """Cut each loaded range at block edges: one row per (range, block it touches)."""
-    size = 1 << block_bits
-    block = F.explode(F.sequence(F.shiftright("ip_from_num", block_bits),
-                                 F.shiftright("ip_to_num", block_bits)))
-    pieces = ranges.select("*", block.alias("block"))
-    start = F.col("block") * size
-    return pieces.select(
-        "*",
-        F.greatest(F.col("ip_from_num"), start).alias("piece_from"),
-        F.least(F.col("ip_to_num"), start + (size - 1)).alias("piece_to"))
+def range_pieces(ranges: DataFrame) -> DataFrame:
+    """Each loaded range cut into at most two pieces for each level of :data:`RANGE_LEVELS`.
 
-
-def _covering(ranges: DataFrame, block_bits: int) -> DataFrame:
-    """Disjoint segments per block, each with every range that covers it.
-
-    Segment edges are the starts and ends of the pieces in a block; between two
-    edges the set of covering ranges cannot change. The window runs per block.
+    A piece lies within one block of its level. What fills whole blocks is left to the next
+    level with its larger blocks, so that a range over all addresses is a single piece.
     """
-    size = 1 << block_bits
-    pieces = range_pieces(ranges, block_bits)
-    edges = pieces.select("block", F.col("piece_from").alias("edge")).unionByName(
-        pieces.select("block", (F.col("piece_to") + 1).alias("edge"))
-        .filter(F.col("edge") < (F.col("block") + 1) * size)).distinct()
-    in_block = Window.partitionBy("block").orderBy("edge")
-    segments = edges.select(
-        "block",
-        F.col("edge").alias("seg_from"),
-        F.coalesce(F.lead("edge").over(in_block) - 1,
-                   (F.col("block") + 1) * size - 1).alias("seg_to"))
-    covered = segments.join(pieces, "block").filter(
-        (F.col("piece_from") <= F.col("seg_from")) & (F.col("piece_to") >= F.col("seg_from")))
-    return covered
-
-
-def range_segments(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
-    """Non-overlapping address segments, each resolved to one range.
-
-    Where ranges overlap, the narrowest wins, then the least range_id. Gaps have
-    no segment. Each address falls in at most one segment, so a lookup against
-    this table never needs a per-event choice after the join.
+    found = []
+    start, stop = F.col("ip_from_num"), F.col("ip_to_num") + 1
+    for bits in RANGE_LEVELS:
+        inner_start = F.shiftleft(F.shiftright(start + ((1 << bits) - 1), bits), bits)
+        inner_stop = F.shiftleft(F.shiftright(stop, bits), bits)
+        for low, high in ((start, F.least(inner_start, stop)), (F.greatest(inner_start, inner_stop), stop)):
+            piece = F.struct(F.lit(bits).alias("level"), F.shiftright(low, bits).alias("block"),
+                             low.alias("piece_from"), (high - 1).alias("piece_to"))
+            found.append(F.when(low < high, piece))
+        start, stop = inner_start, inner_stop
+    return ranges.select("*", F.explode(F.array_compact(F.array(*found))).alias("_piece")).select(
+        *ranges.columns, "_piece.*")
+
+
+def range_segments(ranges: DataFrame) -> DataFrame:
+    """For each level, segments of addresses that don't overlap, each with its best range.
+
+    Where ranges overlap, the narrowest wins, then the least range_id. Gaps have no segment.
+    An address falls in at most one segment of a level; the best of these is its range.
     """
-    covered = _covering(ranges, block_bits)
-    rank = F.struct((F.col("ip_to_num") - F.col("ip_from_num")).alias("width"),
-                    F.col("range_id"))
-    winner = F.min_by(F.struct("range_id", "city_id", "city", "province", "lng", "lat"), rank)
-    return (covered.groupBy("block", "seg_from", "seg_to").agg(winner.alias("_r"))
-            .select("block", "seg_from", "seg_to", "_r.*"))
-
-
-def segment_bound(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> int:
-    """An upper bound on the bytes of :func:`range_segments`.
-
-    There are at most two segments per range piece, none longer than the longest
-    range row, so the bound costs one small aggregate instead of building the segments.
-    """
-    blocks = (F.shiftright("ip_to_num", block_bits) - F.shiftright("ip_from_num", block_bits)
-              + 1)
-    pieces, longest = ranges.agg(F.sum(blocks), F.max(_row_bytes(ranges))).first()
-    return 2 * int(pieces or 0) * int(longest or 0)
+    pieces = range_pieces(ranges)
+    # between two edges of a block, the set of covering ranges can't change
+    edges = pieces.select("level", "block", F.explode(F.array("piece_from", F.col("piece_to") + 1)).alias("seg_from")).distinct()
+    in_block = Window.partitionBy("level", "block").orderBy("seg_from")
+    segments = edges.withColumn("seg_to", F.lead("seg_from").over(in_block) - 1)
+    covered = segments.join(pieces, ["level", "block"]).filter(
+        (F.col("piece_from") <= F.col("seg_from")) & (F.col("piece_to") >= F.col("seg_from")))
+    found = F.struct((F.col("ip_to_num") - F.col("ip_from_num")).alias("width"), *_RANGE_COLUMNS)
+    return covered.groupBy("level", "block", "seg_from", "seg_to").agg(F.min(found).alias("found"))
 
 
-def place_addresses(rows: DataFrame, ip_column: str, segments: DataFrame,
-                    block_bits: int = RANGE_BLOCK_BITS,
-                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
-                    bound: int | None = None) -> DataFrame:
-    """Left-join rows to the segment containing their address (null when unreadable or uncovered).
+def place_addresses(rows: DataFrame, ip_column: str, ranges: DataFrame,
+                    max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Left-join rows to the range of their address (null when unreadable or uncovered).
 
-    The join is an equi-join on the address block plus a range condition, so it
-    plans as a hash join, not a nested loop. The segments are broadcast when
-    ``bound`` (see :func:`segment_bound`), or else their measured size, fits the limit.
+    There is one join for each level that holds pieces, on the address block and a range
+    condition, so it plans as a hash join. Segments are broadcast when they are bound to fit
+    the limit: a level has at most two for each piece, none longer than the longest range.
     """
-    number = ipv4_number(F.col(ip_column))
-    keyed = rows.withColumn("_ip_num", number).withColumn(
-        "_block", F.shiftright("_ip_num", block_bits))
-    if bound is not None:
-        seg = F.broadcast(segments) if bound <= max_broadcast_bytes else segments
-    else:
-        seg = broadcast_if_small(segments, max_broadcast_bytes)
-    cond = ((keyed["_block"] == seg["block"])
-            & (keyed["_ip_num"] >= seg["seg_from"]) & (keyed["_ip_num"] <= seg["seg_to"]))
-    return keyed.join(seg, cond, "left").drop("_ip_num", "_block", "block", "seg_from", "seg_to")
-
-
-def geo_range_join(events: DataFrame, ranges: DataFrame,
-                   block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
+    sizes = range_pieces(ranges).groupBy("level").agg(
+        (2 * F.count("*") * F.max(_row_bytes(ranges))).alias("bytes")).collect()  # a row a level
+    segments = range_segments(ranges)
+    placed, found = rows.withColumn("_ip_num", ipv4_number(F.col(ip_column))), []
+    for level, size in sorted(sizes) or [(RANGE_LEVELS[0], 0)]:
+        name = f"_found_{level}"
+        side = segments.filter(F.col("level") == level).select(
+            F.col("block").alias("_block"), F.col("seg_from").alias("_from"), F.col("seg_to").alias("_to"), F.col("found").alias(name))
+        inside = ((F.shiftright("_ip_num", level) == F.col("_block"))
+                  & (F.col("_ip_num") >= F.col("_from")) & (F.col("_ip_num") <= F.col("_to")))
+        placed = placed.join(F.broadcast(side) if size <= max_broadcast_bytes else side, inside, "left").drop("_block", "_from", "_to")
+        found.append(name)
+    best = F.array_min(F.array(*found))
+    return placed.withColumn("_best", best).select(*rows.columns, *[F.col("_best")[c].alias(c) for c in _RANGE_COLUMNS])
+
+
+def geo_range_join(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each accepted event with the range containing its address."""
-    placed = place_addresses(events.select(*RECORD_KEY, "ip", "ts"), "ip",
-                             range_segments(ranges, block_bits), block_bits,
-                             bound=segment_bound(ranges, block_bits))
+    placed = place_addresses(events.select(*RECORD_KEY, "ip", "ts"), "ip", ranges)
     return placed.select(*RECORD_KEY, "ip", "ts", "range_id", "city", "lng", "lat")
 
 
-def ip_range_overlaps(ranges: DataFrame, block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
+def ip_range_overlaps(ranges: DataFrame) -> DataFrame:
     """Pairs of ranges sharing an address, each pair once with its shared span.
 
     Two ranges overlap exactly when one covers the other's first address, so
-    each range's first address is looked up among the ranges covering it. Only
-    real overlaps are ever paired.
+    each range's first address is looked up among the pieces covering it.
     """
-    covered = _covering(ranges, block_bits).select(
-        "block", "seg_from",
+    covering = range_pieces(ranges).select(
+        "level", "block", "piece_from", "piece_to",
         F.col("range_id").alias("id_a"), F.col("ip_from_num").alias("from_a"),
         F.col("ip_to_num").alias("to_a"), F.col("city").alias("city_a"))
-    starts = range_pieces(ranges, block_bits).filter(
-        F.col("piece_from") == F.col("ip_from_num")).select(
-        "block", F.col("ip_from_num").alias("seg_from"),
-        F.col("range_id").alias("id_b"), F.col("ip_to_num").alias("to_b"),
-        F.col("city").alias("city_b"))
-    pairs = covered.join(starts, ["block", "seg_from"]).filter(
-        (F.col("id_a") != F.col("id_b"))
-        & ((F.col("from_a") < F.col("seg_from"))
-           | ((F.col("from_a") == F.col("seg_from")) & (F.col("id_a") < F.col("id_b")))))
+    levels = F.array(*[F.struct(F.lit(bits).alias("level"), F.shiftright("ip_from_num", bits).alias("block"))
+                       for bits in RANGE_LEVELS])
+    starts = ranges.select(
+        F.inline(levels), F.col("ip_from_num").alias("from_b"), F.col("range_id").alias("id_b"),
+        F.col("ip_to_num").alias("to_b"), F.col("city").alias("city_b"))
+    pairs = covering.join(starts, ["level", "block"]).filter(
+        F.col("from_b").between(F.col("piece_from"), F.col("piece_to"))
+        & ((F.col("from_a") < F.col("from_b"))
+           | ((F.col("from_a") == F.col("from_b")) & (F.col("id_a") < F.col("id_b")))))
     a_first = F.col("id_a") < F.col("id_b")
     return pairs.select(
         F.least("id_a", "id_b").alias("range_id_a"),
         F.greatest("id_a", "id_b").alias("range_id_b"),
-        ipv4_text(F.col("seg_from")).alias("overlap_from"),
+        ipv4_text(F.col("from_b")).alias("overlap_from"),
         ipv4_text(F.least("to_a", "to_b")).alias("overlap_to"),
         F.when(a_first, F.col("city_a")).otherwise(F.col("city_b")).alias("city_a"),
         F.when(a_first, F.col("city_b")).otherwise(F.col("city_a")).alias("city_b"))
 
 
-def geo_source_agreement(geo_table: DataFrame, ranges: DataFrame,
-                         block_bits: int = RANGE_BLOCK_BITS) -> DataFrame:
+def geo_source_agreement(geo_table: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per address of the geo table: its answer city against the range table's city."""
-    placed = place_addresses(
-        geo_table.select("ip", F.col("city").alias("answer_city")), "ip",
-        range_segments(ranges, block_bits).select(
-            "block", "seg_from", "seg_to", F.col("city").alias("range_city")),
-        block_bits, bound=segment_bound(ranges, block_bits))
-    agree = F.coalesce(F.col("answer_city") == F.col("range_city"), F.lit(False))
-    return placed.select("ip", "answer_city", "range_city", agree.alias("agree"))
+    placed = place_addresses(geo_table.select("ip", F.col("city").alias("answer_city")), "ip", ranges)
+    agree = F.coalesce(F.col("answer_city") == F.col("city"), F.lit(False))
+    return placed.select("ip", "answer_city", F.col("city").alias("range_city"), agree.alias("agree"))
 
 
 # ---------------------------------------------------------------------------

@@ -395,8 +395,7 @@ def feed_hot_searches(spark: SparkSession, folder: str) -> DataFrame:
 def _range_city_totals(shop: Shop) -> DataFrame:
     """Per range city: events and last position, with positions from the range table."""
     by_ip = _address_partials(shop).withColumnRenamed("key", "ip").drop("kind")
-    placed = J.place_addresses(by_ip, "ip", J.range_segments(shop.ranges),
-                               bound=J.segment_bound(shop.ranges))
+    placed = J.place_addresses(by_ip, "ip", shop.ranges)
     located = placed.filter(F.col("city").isNotNull())
     valid = G.valid_position(F.col("lng"), F.col("lat"))
     pos = F.when(valid, F.struct(F.col("last_ts").isNotNull().alias("has_ts"),

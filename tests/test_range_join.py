@@ -33,6 +33,27 @@ def made_up_ranges(seed: int = 7, count: int = 300):
     return rows
 
 
+WIDE = [(1, "0.0.0.0", "255.255.255.255", 1, "all", "p", 1.0, 1.0),
+        (2, "0.0.0.1", "255.255.255.254", 2, "nearly all", "p", 1.0, 1.0),
+        (3, "8.0.0.0", "15.255.255.255", 3, "whole blocks", "p", 1.0, 1.0),
+        (4, "255.255.255.255", "255.255.255.255", 4, "last", "p", 1.0, 1.0)]
+
+
+def test_wide_ranges_take_few_pieces(spark):
+    """Pieces cover their range exactly, however wide it is."""
+    ranges = load_ip_ranges(spark.createDataFrame(WIDE + made_up_ranges(), IP_RANGES))
+    pieces: dict[int, list] = {}
+    for r in J.range_pieces(ranges).collect():
+        assert r["piece_from"] >> r["level"] == r["piece_to"] >> r["level"] == r["block"]
+        pieces.setdefault(r["range_id"], []).append((r["piece_from"], r["piece_to"]))
+    for r in ranges.collect():
+        own = sorted(pieces[r["range_id"]])
+        assert own[0][0] == r["ip_from_num"] and own[-1][1] == r["ip_to_num"]
+        assert all(a[1] + 1 == b[0] for a, b in zip(own, own[1:]))
+        assert len(own) <= 2 * len(J.RANGE_LEVELS)
+    assert len(pieces[1]) == 1
+
+
 def test_loader_refuses_bad_bounds(spark):
     ranges = spark.createDataFrame(made_up_ranges(), IP_RANGES)
     loaded = {r["range_id"] for r in load_ip_ranges(ranges).collect()}
@@ -55,15 +76,14 @@ def broadcast_bytes(spark, request):
 
 
 def test_range_join_matches_brute_force(spark, broadcast_bytes):
-    rows = made_up_ranges()
-    ranges = load_ip_ranges(spark.createDataFrame(rows, IP_RANGES))
+    ranges = load_ip_ranges(spark.createDataFrame(made_up_ranges() + WIDE[2:], IP_RANGES))
     rnd = random.Random(3)
     loaded = [(r["range_id"], r["ip_from_num"], r["ip_to_num"], r["city"])
               for r in ranges.collect()]
     probes = [dotted(rnd.choice([lo, hi, (lo + hi) // 2, hi + 1, lo - 1]))
               for _, lo, hi, _ in loaded] + ["10.0.0.256", "1.2.3", "abc", ""]
     events = spark.createDataFrame([(i, ip) for i, ip in enumerate(probes)], "id BIGINT, ip STRING")
-    placed = J.place_addresses(events, "ip", J.range_segments(ranges), max_broadcast_bytes=broadcast_bytes)
+    placed = J.place_addresses(events, "ip", ranges, max_broadcast_bytes=broadcast_bytes)
     plan = placed._jdf.queryExecution().executedPlan().toString()
     assert ("BroadcastHashJoin" in plan) == (broadcast_bytes > 0)
     got = {r["id"]: r["range_id"] for r in placed.collect()}
@@ -79,7 +99,7 @@ def test_range_join_matches_brute_force(spark, broadcast_bytes):
 
 
 def test_overlaps_match_brute_force(spark):
-    ranges = load_ip_ranges(spark.createDataFrame(made_up_ranges(), IP_RANGES))
+    ranges = load_ip_ranges(spark.createDataFrame(made_up_ranges() + WIDE, IP_RANGES))
     loaded = [(r["range_id"], r["ip_from_num"], r["ip_to_num"], r["city"])
               for r in ranges.collect()]
     want = set()
