@@ -38,6 +38,15 @@ WITH RECURSIVE climb AS (
          unhex(concat(array_join(slice(n.children, 1, c.slot), ''), array_join(slice(n.children, c.slot + 2, 9), '')))
   FROM climb c JOIN {nodes} n ON c.node = n.node)
 SELECT * FROM climb"""
+#: The same without siblings; one row for each start row, with the hash at the root.
+_FOLD = """
+WITH RECURSIVE climb AS (
+  SELECT leaf, node, slot, hash FROM {start}
+  UNION ALL
+  SELECT c.leaf, n.parent, n.parent_slot,
+         unhex(sha2(concat(array_join(slice(n.children, 1, c.slot), ''), lower(hex(c.hash)), array_join(slice(n.children, c.slot + 2, 9), '')), 256))
+  FROM climb c JOIN {nodes} n ON c.node = n.node)
+SELECT leaf, lower(hex(hash)) AS folded_root FROM climb WHERE node IS NULL"""
 _ROW_LIMIT = "spark.sql.cteRecursionRowLimit"
 _NODES = "node long, parent long, parent_slot int, children array<string>, leaves long"
 
@@ -133,28 +142,45 @@ def write_manifest(docs: DataFrame, folder: str, columns: Sequence[str], key: st
     return root
 
 
+def _joined_siblings() -> Column:
+    """A climb's siblings as text, in the order of its steps."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.lower(F.hex(s["siblings"]))), "")
+
+
 def _climb(start: DataFrame, folder: str, rows: int) -> DataFrame:
     """For each leaf in ``start`` the hash of all siblings up to the root, and the hash that its own one folds to.
 
-    Near the root all leaves meet in few nodes, which are sent to every task; below these, a
-    node stands above fewer than ``rows`` / ``WIDE`` leaves and is joined with them.
+    Far from the root, a node stands above fewer than ``rows`` / ``WIDE`` leaves and is joined with
+    them. Near the root all leaves meet in few nodes, which are sent to every task with the siblings
+    above them, so that from there on a leaf carries its hash alone.
     """
     spark = start.sparkSession
     nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes")
     work, least = new_work_dir(spark, "manifest"), rows // WIDE
+    near = nodes.where(F.col("leaves") >= least)
+    none = F.lit(None).cast("binary")
     limit = spark.conf.get(_ROW_LIMIT)
     spark.conf.set(_ROW_LIMIT, "-1")  # a climb has a row for each leaf and level
     try:
+        from_node = near.select(F.col("node").alias("leaf"), F.col("parent").alias("node"), F.col("parent_slot").alias("slot"),
+                                F.lit(0).alias("step"), none.alias("hash"), none.alias("siblings"))
+        (spark.sql(_CLIMB, start=from_node, nodes=F.broadcast(near)).groupBy(F.col("leaf").alias("node"))
+         .agg(_joined_siblings().alias("above")).write.parquet(f"{work}/above"))
         if least > 1:
-            spark.sql(_CLIMB, start=start, nodes=nodes.where(F.col("leaves") < least)).write.parquet(f"{work}/low")
+            (spark.sql(_CLIMB, start=start, nodes=nodes.where(F.col("leaves") < least)).where("siblings IS NOT NULL")
+             .write.parquet(f"{work}/low"))
             start = start.unionByName(spark.read.parquet(f"{work}/low"))
-        steps = start.unionByName(spark.sql(_CLIMB, start=start, nodes=F.broadcast(nodes.where(F.col("leaves") >= least))))
-        siblings = F.transform(F.sort_array(F.collect_list(F.struct("step", "siblings"))), lambda s: F.lower(F.hex(s["siblings"])))
-        steps.groupBy("leaf").agg(F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
-                                  F.lower(F.hex(F.max_by("hash", "step"))).alias("folded_root")).write.parquet(f"{work}/folded")
+        arrived = start.groupBy("leaf").agg(F.max_by(F.struct("node", "slot", "hash"), "step").alias("at"), _joined_siblings().alias("below"))
+        met = near.select("node", "children").join(spark.read.parquet(f"{work}/above"), "node", "left")
+        here = [F.array_join(F.slice("children", 1, F.col("slot")), ""), F.array_join(F.slice("children", F.col("slot") + 2, 9), "")]
+        (arrived.select("leaf", "at.*", "below").join(F.broadcast(met), "node", "left")
+         .select("leaf", "node", "slot", "hash", F.sha2(F.array_join(F.array("below", *here, "above"), ""), 256).alias("proof_sha256"))
+         .write.parquet(f"{work}/arrived"))
+        arrived = spark.read.parquet(f"{work}/arrived")
+        spark.sql(_FOLD, start=arrived, nodes=F.broadcast(near)).write.parquet(f"{work}/folded")
     finally:
         spark.conf.set(_ROW_LIMIT, limit)
-    return spark.read.parquet(f"{work}/folded")
+    return arrived.select("leaf", "proof_sha256").join(spark.read.parquet(f"{work}/folded"), "leaf")
 
 
 def verify_rows(received: DataFrame, folder: str, columns: Sequence[str], key: str = "doc_id") -> DataFrame:
