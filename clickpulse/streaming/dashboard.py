@@ -57,6 +57,9 @@ from clickpulse.streaming.snapshots import BatchStore
 TRIGGER = "30 seconds"
 #: Batches whose snapshots the live job keeps: a day's.
 KEEP_BATCHES = 2880
+#: A store's versions are built in full again when more than this share of its writes is newer.
+FRESH_WRITES = 0.25
+_BUILT_SCHEMA = "log STRING, tag STRING, rows BIGINT, last BIGINT, full_tag STRING"
 
 
 def add_contributions(rows: DataFrame) -> DataFrame:
@@ -99,11 +102,13 @@ class DashboardStream:
         return TB.read_table(self.spark, self.tables, name)
 
     def versions(self, log: str, key: str, value: str) -> DataFrame:
-        """Validity intervals of a store's values, rebuilt only when its write log grew.
+        """Validity intervals of a store's values, brought up to date when its write log grew.
 
         A write log only grows, so its row count and greatest write_seq identify
-        its content; the intervals built for that content are written once under
-        the output folder and read back by later batches and restarts.
+        its content; what is built for that content is written once under the output
+        folder and read back by later batches and restarts. While the writes since the last
+        full table are few, only the keys that they touch are built anew, and replace
+        these keys' intervals of the full table.
         """
         writes, order = self._table(log), ("write_seq",)
         if self.interval and log == "goods_prices":
@@ -112,17 +117,33 @@ class DashboardStream:
             writes = writes.withColumn("repriced", F.lit(False)).unionByName(
                 self._table("repricer_writes").withColumn("repriced", F.lit(True)))
         rows, last = writes.agg(F.count(F.lit(1)), F.max("write_seq")).first()
-        tag = f"{log}/rows={rows}-last={last}"
-        path, done = f"{self.output}/versions/{tag}", f"{self.output}/versions/_built"
+        folder, tag = f"{self.output}/versions", f"rows={rows}-last={last}"
         try:
-            built = self.spark.read.parquet(done).filter(F.col("tag") == tag).count() > 0
+            built = self.spark.read.schema(_BUILT_SCHEMA).parquet(f"{folder}/_built").filter(F.col("log") == log)
+            done = built.filter(F.col("tag") == tag).first()
+            full = built.filter(F.col("full_tag") == F.col("tag")).orderBy(F.desc("rows")).first()
         except AnalysisException:  # nothing built yet
-            built = False
-        if not built:
+            done = full = None
+        if done is None:
+            full_tag, changed = tag, writes
+            if full is not None and full["last"] is not None:
+                fresh = writes.filter(F.col("write_seq") > full["last"])
+                count = fresh.count()
+                # a late write with an earlier number would be missed, so the others must be as many as before
+                if rows - count == full["rows"] and count <= rows * FRESH_WRITES:
+                    touched = fresh.select(F.col(key).alias("_key"))
+                    full_tag, changed = full["tag"], writes.join(touched, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
             # written first, then recorded: a half-written table is never used
-            J.store_versions(writes.filter("written_at IS NOT NULL"), key, [value], order).write.mode("overwrite").parquet(path)
-            self.spark.range(1).select(F.lit(tag).alias("tag")).write.mode("append").parquet(done)
-        return self.spark.read.parquet(path)
+            J.store_versions(changed.filter("written_at IS NOT NULL"), key, [value], order).write.mode("overwrite").parquet(f"{folder}/{log}/{tag}")
+            self.spark.createDataFrame([(log, tag, rows, last, full_tag)], _BUILT_SCHEMA).write.mode("append").parquet(f"{folder}/_built")
+        else:
+            full_tag = done["full_tag"]
+        found = self.spark.read.parquet(f"{folder}/{log}/{tag}")
+        if full_tag == tag:
+            return found
+        replaced = found.select(F.col(key).alias("_key"))
+        earlier = self.spark.read.parquet(f"{folder}/{log}/{full_tag}")
+        return earlier.join(replaced, F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(found)
 
     def lookups(self) -> M.Lookups:
         return M.Lookups(LK.load_geo_table(self._table("geo_responses")),

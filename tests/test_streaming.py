@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from clickpulse.operators import enrich as J
 from clickpulse.plans import dashboard as D
 from clickpulse.plans.reference_sql import reference_sql
 from clickpulse.plans.shop import Shop
@@ -169,6 +170,30 @@ def test_store_versions_are_rebuilt_only_when_the_log_grows(spark, small_dir, tm
         f"{folder}/goods_prices.parquet")
     grown = job.versions("goods_prices", "goods_id", "price")
     assert spark.read.parquet(str(tmp_path / "store" / "versions" / "_built")).count() == 2
-    from clickpulse.operators.enrich import store_versions
-    assert rows_of_spark(grown) == rows_of_spark(
-        store_versions(prices, "goods_id", ["price"]))
+    assert rows_of_spark(grown) == rows_of_spark(J.store_versions(prices, "goods_id", ["price"]))
+
+
+def test_few_new_writes_touch_only_their_keys(spark, tmp_path):
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    schema = "goods_id STRING, price STRING, written_at TIMESTAMP, write_seq BIGINT"
+
+    def write(seq, goods, hour):
+        return goods, str(seq), None if hour is None else start + dt.timedelta(hours=hour), seq
+
+    tables = str(tmp_path / "tables")
+    job = S.DashboardStream(spark, tables, str(tmp_path / "store"), live=True)
+    steps = [[write(k, f"g{k % 10}", k) for k in range(0, 80, 2)],
+             [write(80, "g2", 90), write(82, "g2", 5), write(84, None, 7), write(86, "new", None)],  # one is dated back
+             [write(88, "g4", 91)],
+             [write(41, "g6", 95)]]  # numbered below earlier writes: all is built again
+    log, keys = [], []
+    for rows in steps:
+        log += rows
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tables}/goods_prices.parquet")
+        found = job.versions("goods_prices", "goods_id", "price")
+        whole = spark.createDataFrame(log, schema).filter("written_at IS NOT NULL")
+        assert rows_of_spark(found) == rows_of_spark(J.store_versions(whole, "goods_id", ["price"]))
+        built = spark.read.parquet(f"{tmp_path}/store/versions/goods_prices/rows={len(log)}-last={max(r[3] for r in log)}")
+        keys.append(built.select("goods_id").distinct().count())
+    assert keys == [5, 2, 3, 6]
+
