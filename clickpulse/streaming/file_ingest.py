@@ -5,15 +5,21 @@ files in the checkpoint, so each file is read once, across restarts. Writers
 must move a finished file into the folder in one step; lines appended to a file
 already seen are never read. Each batch appends its accepted lines to the
 events table and its rejected lines, with a reason, to the quarantine.
+
+``python -m clickpulse.streaming.file_ingest <landing folder> <output> [once]`` watches a folder,
+or with ``once`` takes in what has landed since the last run and ends.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.operators import events as E
+from clickpulse.session import build_session
 from clickpulse.sources import files as FS
 from clickpulse.sources.tables import LOG_FILE_LINES
 from clickpulse.streaming.snapshots import BatchStore
@@ -81,3 +87,21 @@ class FileIngest:
 
     def quarantine(self) -> DataFrame:
         return self.store.all_batches("quarantine").drop("batch_id")
+
+
+def ingest_folder(spark: SparkSession, folder: str, output: str, available_now: bool = False) -> StreamingQuery:
+    """Take in the files of ``folder``; tables and checkpoint go under ``output``."""
+    return FileIngest(spark, f"{output}/store").start(
+        read_text_folder_stream(spark, folder), f"{output}/checkpoint", available_now)
+
+
+def main(argv: list[str] | None = None) -> None:
+    args = sys.argv[1:] if argv is None else argv
+    if len(args) not in (2, 3) or args[2:] not in ([], ["once"]):
+        print(__doc__, file=sys.stderr)
+        raise SystemExit(2)
+    ingest_folder(build_session("clickpulse-file-ingest"), args[0], args[1], args[2:] == ["once"]).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -13,8 +13,9 @@ from clickpulse.plans.reference_sql import reference_sql
 from clickpulse.plans.shop import Shop
 from clickpulse.sources import tables as TB
 from clickpulse.streaming import dashboard as S
-from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream, \
+from clickpulse.streaming.file_ingest import FileIngest, ingest_folder, read_line_export_stream, \
     read_text_folder_stream
+from clickpulse.streaming.file_ingest import main as file_ingest_command
 from clickpulse.streaming.jobs import stream_lookup_refresh
 from tests.fixture_tables import write_tables
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
@@ -155,6 +156,19 @@ def test_file_ingest_from_raw_files_numbers_lines(spark, tmp_path):
     assert ingest.events().count() == 3
 
 
+def test_file_ingest_goes_on_where_it_ended(spark, tmp_path):
+    landing, output = tmp_path / "landing", str(tmp_path / "out")
+    landing.mkdir()
+    for k in range(2):
+        (landing / f"access.log.{k}").write_text(f"{k}\t10.0.0.1\t2024-03-01 00:00:0{k}\t/item/1.html\nno fields\n")
+        ingest_folder(spark, str(landing), output, available_now=True).awaitTermination()
+        ingest = FileIngest(spark, f"{output}/store")
+        assert ingest.events().count() == ingest.quarantine().count() == k + 1
+    for args in ([], ["folder"], ["folder", "out", "twice"]):
+        with pytest.raises(SystemExit):
+            file_ingest_command(args)
+
+
 def test_store_versions_are_rebuilt_only_when_the_log_grows(spark, small_dir, tmp_path):
     folder = str(tmp_path / "tables")
     prices = TB.read_table(spark, small_dir, "goods_prices")
