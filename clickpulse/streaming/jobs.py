@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.plans.changes import INTERVAL_SECONDS
+from clickpulse.plans.shop import Shop
 from clickpulse.session import new_work_dir
 from clickpulse.sources.tables import table_stream_path
+from clickpulse.sources.topics import read_record_stream
 from clickpulse.streaming.dashboard import run_to_completion
 from clickpulse.streaming.file_ingest import FileIngest, read_line_export_stream
+from clickpulse.streaming.key_counters import KeyCounters
 from clickpulse.streaming.serve import answer_request
 
 
@@ -40,6 +43,15 @@ def stream_lookup_refresh(spark: SparkSession, folder: str, seconds: int = INTER
                              f"{work}/store", f"{work}/checkpoint", interval=seconds)
 
 
+def stream_key_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Counters kept in Spark's streaming state, drained over the stored topic records; the totals they give."""
+    work = new_work_dir(spark, "key-counters")
+    job = KeyCounters(spark, f"{work}/store")
+    records = read_record_stream(spark, table_stream_path(folder, "log_messages"))
+    job.start(records, f"{work}/checkpoint", available_now=True).awaitTermination()
+    return job.totals(Shop(spark, folder).lookups)
+
+
 def serve_dashboard_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All five feeds as JSON, answered from the totals that the drained live stream has stored."""
     work = new_work_dir(spark, "dashboard-serve")

@@ -12,10 +12,12 @@ from clickpulse.plans import dashboard as D
 from clickpulse.plans.reference_sql import reference_sql
 from clickpulse.plans.shop import Shop
 from clickpulse.sources import tables as TB
+from clickpulse.sources import topics as T
 from clickpulse.streaming import dashboard as S
 from clickpulse.streaming.file_ingest import FileIngest, ingest_folder, read_line_export_stream, \
     read_text_folder_stream
 from clickpulse.streaming.file_ingest import main as file_ingest_command
+from clickpulse.streaming.key_counters import KeyCounters
 from clickpulse.streaming.jobs import stream_lookup_refresh
 from tests.fixture_tables import write_tables
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
@@ -57,6 +59,22 @@ def test_split_and_restart_equal_batch(spark, small_dir, tmp_path, state):
     check_bounds(exact, hot, 7)
 
 
+def test_counters_in_streaming_state_equal_batch(spark, small_dir, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    lookups = Shop(spark, small_dir).lookups
+    for days in (DAYS[:6], DAYS[6:]):
+        land_days(spark, small_dir, landing, days)
+        if days == DAYS[6:]:  # after a restart, the first day's records come again
+            records = TB.read_table(spark, small_dir, "log_messages")
+            records.filter(F.col("kafka_ts") < DAYS[1]).coalesce(1).write.parquet(f"{landing}/replay")
+        job = KeyCounters(spark, f"{out}/store")
+        job.store.fold_every = 3
+        stream = T.read_record_stream(spark, f"{landing}/*", 4)
+        job.start(stream, f"{out}/checkpoint", available_now=True).awaitTermination()
+    assert job.store.last_committed() >= 4
+    assert rows_of_spark(job.totals(lookups)) == rows_of_spark(D.all_metrics(spark, small_dir))
+
+
 @pytest.mark.parametrize("state", ["keys", "totals"])
 def test_live_stream_equals_live_feeds(spark, small_dir, tmp_path, state):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
